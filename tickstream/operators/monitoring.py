@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstream.schema import RECORD_KEY
-from tickstream.session import checkpoint_root
+from tickstream.session import checkpoint_root, ship_by_value
 
 
 def committed_offsets(progress: DataFrame) -> DataFrame:
@@ -241,6 +241,7 @@ def late_arrivals(valid: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """
     spark = valid.sparkSession
     checkpoint_root(spark)
+    ship_by_value(__name__)
     lateness_us = F.expr(f"INTERVAL {lateness}")
     narrow = valid.select(
         "partition",
