@@ -33,7 +33,9 @@ _HAS_OFFSET = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]*)?)?\s*(Z|z|[+-][0-9]{2}(:
 _MIN_SECONDS = -62135596800
 _MAX_SECONDS = 253402300800
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _decimal(text: Column) -> Column:
@@ -56,7 +58,7 @@ def _iso(text: Column) -> Column:
     # Without an offset, read the wall clock as zone-free and place it at UTC,
     # so the result does not depend on the session time zone.
     wall = text.try_cast("timestamp_ntz")
-    at_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, wall))
+    at_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall))
     return F.when(text.rlike(_HAS_OFFSET), with_offset).otherwise(at_utc)
 
 

@@ -71,3 +71,60 @@ def gold_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of minutes with no gold window between consecutive windows."""
     return monitoring.gold_gaps(gold_direct(spark, folder))
 
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views
+# under their names; tests compare the queries above with it. Times are
+# given as UTC wall-clock timestamps.
+
+CONSUMER_LAG_SQL = """
+SELECT t."partition",
+       t.log_end_offset,
+       coalesce(p.committed_offset, 0) AS committed_offset,
+       t.log_end_offset - coalesce(p.committed_offset, 0) AS lag,
+       timezone('UTC', p.last_commit_at) AS last_commit_at
+FROM (SELECT "partition", max("offset") + 1 AS log_end_offset
+      FROM tick_messages GROUP BY "partition") t
+LEFT JOIN (SELECT "partition",
+                  max(CASE WHEN committed_at IS NOT NULL THEN end_offset END) AS committed_offset,
+                  max(committed_at) AS last_commit_at
+           FROM stream_progress GROUP BY "partition") p
+  ON t."partition" = p."partition"
+"""
+
+BATCH_PROGRESS_SQL = """
+SELECT batch_id,
+       timezone('UTC', max(planned_at)) AS planned_at,
+       CASE WHEN count(committed_at) = count(*) THEN timezone('UTC', max(committed_at)) END
+         AS committed_at,
+       sum(end_offset - start_offset) AS input_records,
+       count(*) FILTER (WHERE end_offset > start_offset) AS partitions_with_data
+FROM stream_progress
+GROUP BY batch_id
+"""
+
+INGEST_THROUGHPUT_SQL = """
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset",
+         date_trunc('minute', timezone('UTC', "timestamp")) AS minute_start,
+         coalesce(octet_length(value), 0) AS bytes
+  FROM tick_messages)
+SELECT "partition", minute_start, count(*) AS records, sum(bytes) AS payload_bytes
+FROM recs
+GROUP BY "partition", minute_start
+"""
+
+DUPLICATE_DELIVERY_SQL = """
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset", value, "timestamp"
+  FROM tick_messages
+  WHERE value IS NOT NULL AND octet_length(value) > 0)
+SELECT value,
+       count(*) AS copies,
+       count(DISTINCT "partition") AS partitions,
+       timezone('UTC', min("timestamp")) AS first_arrival,
+       timezone('UTC', max("timestamp")) AS last_arrival
+FROM recs
+GROUP BY value
+HAVING count(*) >= 2
+"""

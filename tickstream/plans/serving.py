@@ -52,3 +52,33 @@ def gold_spot_check(spark: SparkSession, folder: str, fraction: float = 0.01, se
         ticks.require_fields(ticks.decode_records(topic_archive(spark, folder), keep=[]))
     )
     return serve.spot_check(gold_snapshot(spark, folder), valid, fraction, seed)
+
+
+# Reference SQL (DuckDB dialect) over the stored snapshot registered as the
+# view gold_minutes; tests compare the queries above with it. Times are
+# given as UTC wall-clock timestamps.
+
+GOLD_SNAPSHOT_SQL = """
+SELECT {'start': timezone('UTC', "window"."start"), 'end': timezone('UTC', "window"."end")}
+         AS "window",
+       avg_price, total_volume
+FROM gold_minutes
+"""
+
+DASHBOARD_VIEW_SQL = """
+SELECT timezone('UTC', "window"."start") AS "timestamp", avg_price, total_volume
+FROM gold_minutes
+ORDER BY 1
+"""
+
+PRICE_SERIES_SQL = """
+SELECT timezone('UTC', "window"."start") AS "timestamp", avg_price
+FROM gold_minutes
+ORDER BY 1
+"""
+
+VOLUME_SERIES_SQL = """
+SELECT timezone('UTC', "window"."start") AS "timestamp", total_volume
+FROM gold_minutes
+ORDER BY 1
+"""
