@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickstream.functions.fence import evaluate_once
 from tickstream.schema import WIRE
 
 # A JSON number token, as the JSON grammar spells it.
@@ -69,19 +70,19 @@ def decode_ticks(df, column: str = "value", keep: list[str] | None = None):
     ``volume``; the payload column itself is dropped.
 
     ``keep`` lists input columns carried through (for example the record's
-    partition and offset); by default none are kept. The payload is parsed once.
+    partition and offset); by default none are kept. The payload is parsed
+    once per row, however many later expressions use the fields.
     """
     keep = list(keep or [])
-    text = payload_text(F.col(column))
-    staged = df.select(*keep, text.alias("_text")).select(
-        *keep, "_text", F.from_json("_text", WIRE).alias("_wire")
-    )
+    texts = evaluate_once(df, keep, _text=payload_text(F.col(column)))
+    parsed = evaluate_once(texts, keep + ["_text"], _wire=F.from_json("_text", WIRE))
     t = F.col("_text")
-    return staged.select(
-        *keep,
-        _time_text(F.col("_wire.timestamp"), t).alias("timestamp"),
-        _number_field(F.col("_wire.price"), t, "price").alias("price"),
-        _number_field(F.col("_wire.volume"), t, "volume").alias("volume"),
+    return evaluate_once(
+        parsed,
+        keep,
+        timestamp=_time_text(F.col("_wire.timestamp"), t),
+        price=_number_field(F.col("_wire.price"), t, "price"),
+        volume=_number_field(F.col("_wire.volume"), t, "volume"),
     )
 
 

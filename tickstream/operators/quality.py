@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.functions.fence import evaluate_once
 from tickstream.functions.json import payload_text
 from tickstream.operators.ticks import complete, decode_records, is_valid
 from tickstream.schema import RECORD_KEY, TICK_KEY
@@ -47,8 +48,8 @@ def quarantine(topic: DataFrame) -> DataFrame:
     de-duplication, so the shuffle carries only rejected rows (with their
     payload), which are a small share of the feed.
     """
-    decoded = decode_records(topic.withColumn("is_object", is_json_object(F.col("value"))),
-                             keep=RECORD_KEY + ["value", "is_object"])
+    checked = evaluate_once(topic, RECORD_KEY + ["value"], is_object=is_json_object(F.col("value")))
+    decoded = decode_records(checked, keep=RECORD_KEY + ["value", "is_object"])
     rejected = decoded.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
     return rejected.select(*RECORD_KEY, "value", "reason").dropDuplicates(RECORD_KEY)
 

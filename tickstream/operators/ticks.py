@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.event_time import event_time
+from tickstream.functions.fence import evaluate_once
 from tickstream.functions.json import decode_ticks
 from tickstream.schema import RECORD_KEY, TICK_KEY
 
@@ -26,7 +27,8 @@ def decode_records(topic: DataFrame, epoch_unit: str = "auto", keep=RECORD_KEY)
     of the topic archive prunes everything else.
     """
     decoded = decode_ticks(topic, "value", keep=list(keep))
-    return decoded.withColumn("event_time", event_time(F.col("timestamp"), epoch_unit))
+    cols = list(keep) + ["timestamp", "price", "volume"]
+    return evaluate_once(decoded, cols, event_time=event_time(F.col("timestamp"), epoch_unit))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
