@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.aggregate import summarize
 from tickstream.operators.ticks import dedupe
-from tickstream.session import scratch_path
+from tickstream.session import checkpoint_root, scratch_path
 
 
 def series(gold: DataFrame, *measures: str) -> DataFrame:
@@ -91,16 +91,25 @@ def spot_check(stored: DataFrame, silver_rows: DataFrame, fraction: float = 0.01
                rel: float = 1e-9) -> DataFrame:
     """Compare a Bernoulli sample of stored gold rows with a recomputation.
 
+    Each stored row is drawn independently with probability ``fraction``.
+
     Only the sampled minutes are recomputed: silver rows are semi-joined to
     the sampled window starts before the de-duplication and the aggregate,
     so the work is proportional to the sample. ``silver_rows`` are valid
     ticks not yet de-duplicated (copies share their minute).
     """
-    sample = stored.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.col("avg_price").alias("stored_avg_price"),
-        F.col("total_volume").alias("stored_total_volume"),
+    checkpoint_root(stored.sparkSession)
+    # Drawn once and checkpointed: the sample is used twice below, and a
+    # second evaluation over shuffled input could draw other rows.
+    sample = (
+        stored.sample(withReplacement=False, fraction=fraction, seed=seed)
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.col("avg_price").alias("stored_avg_price"),
+            F.col("total_volume").alias("stored_total_volume"),
+        )
+        .checkpoint()
     )
     minutes = sample.select(F.col("window_start").alias("minute")).distinct()
     rows = silver_rows.withColumn("minute", F.date_trunc("minute", "event_time")).join(
