@@ -143,3 +143,10 @@ def test_bounded_stream_queries_match_batch(spark, sf0001, query):
 def test_topic_schema_matches_archive(sf0001):
     names = pq.read_schema(table_path(sf0001, "tick_messages")).names
     assert sorted(names) == sorted(TOPIC_RECORD.fieldNames())
+
+
+def test_silver_stream_is_a_subset_of_batch_silver(spark, sf0001):
+    streamed = _core(streams.silver_transform_stream(spark, sf0001))
+    batch = _core(feed.silver_transform(spark, sf0001))
+    assert streamed.exceptAll(batch).count() == 0
+    assert streamed.count() == streamed.dropDuplicates().count()

@@ -64,3 +64,18 @@ def table_stream_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
                         trigger=jobs.AVAILABLE_NOW)
     )
     return read_table(spark, copy, layout.fmt, BRONZE)
+
+
+def silver_transform_stream(spark: SparkSession, folder: str, lateness: str = "10 minutes") -> DataFrame:
+    """Run bronze then silver as streams over the archive, as the live
+    pipeline does; return the silver table.
+
+    Unlike the batch silver, the stream drops ticks at or behind the
+    event-time watermark (newest event time seen in earlier micro-batches
+    less ``lateness``), so its rows are a subset of the batch silver's; how
+    many it drops depends on how arrivals are cut into micro-batches.
+    """
+    layout = Layout(scratch_path(spark, "silver-stream"))
+    jobs.run_to_end(jobs.start_bronze(stream_archive(spark, archive_glob(folder)), layout, jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_silver(spark, layout, lateness, trigger=jobs.AVAILABLE_NOW))
+    return read_layer(spark, layout, "silver")
