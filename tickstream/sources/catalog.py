@@ -20,6 +20,37 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Inputs up to this size, in fewer files than the session has cores, are
+# spread over the cores before parsing.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def content_summary(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(file count, total bytes) under ``path``, from file-system metadata."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(jvm_path)
+    return summary.getFileCount(), summary.getLength()
+
+
+def spread_if_small(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Round-robin a small input stored in few files over all cores.
+
+    A Parquet file splits only at row-group boundaries, so a small archive in
+    one file is decoded by a single task. When the input at ``path`` has
+    fewer files than the session has cores and is at most
+    ``SMALL_INPUT_BYTES``, a round-robin repartition of the pruned columns
+    lets every core parse. A large archive is stored in many files and scans
+    in parallel as it is, so it is left alone and pays no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    files, size = content_summary(spark, path)
+    if files >= cores or size > SMALL_INPUT_BYTES:
+        return df
+    return df.repartition(cores)
+
+
 def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The landed topic records, read with the fixed record schema."""
-    return spark.read.schema(TOPIC_RECORD).parquet(table_path(folder, TOPIC_ARCHIVE))
+    path = table_path(folder, TOPIC_ARCHIVE)
+    return spread_if_small(spark, spark.read.schema(TOPIC_RECORD).parquet(path), path)
