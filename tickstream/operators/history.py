@@ -42,34 +42,39 @@ def split_record(text: Column) -> Column:
     )
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """Non-blank data records of every file with their header: ``file_id``,
-    ``line_no``, ``line`` (as stored), ``header`` and ``values`` (arrays).
-
-    The header is each file's first line; it is found with a ``min_by``
-    aggregate (combined before its shuffle) and joined back by file.
-    """
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: ``file_id``, the header's ``header_no`` and the
+    parsed ``header``. The header is each file's first line, found with
+    ``min_by`` aggregates that Spark combines before the shuffle."""
     text = lines.withColumn("_text", record_text(F.col("line")))
-    headers = text.groupBy("file_id").agg(
+    return text.groupBy("file_id").agg(
         F.min("line_no").alias("header_no"),
         F.min_by("_text", "line_no").alias("_header_text"),
     ).select("file_id", "header_no", split_record(F.col("_header_text")).alias("header"))
-    data = text.where(F.col("_text") != "")
-    return (
-        data.join(headers, "file_id")
-        .where(F.col("line_no") > F.col("header_no"))
-        .select("file_id", "line_no", "line", "header", split_record(F.col("_text")).alias("values"))
-    )
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_id`` and its parsed ``header``."""
-    text = lines.withColumn("_text", record_text(F.col("line")))
-    return text.groupBy("file_id").agg(F.min_by("_text", "line_no").alias("_h")).select(
-        "file_id", split_record(F.col("_h")).alias("header")
+    return file_headers(lines).select("file_id", "header")
+
+
+def _attach(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Non-blank lines after each file's header, joined with the per-file
+    table (one row per file; adaptive execution broadcasts it when small)."""
+    data = lines.withColumn("_text", record_text(F.col("line"))).where(F.col("_text") != "")
+    return (
+        data.join(per_file, "file_id")
+        .where(F.col("line_no") > F.col("header_no"))
+        .withColumn("values", split_record(F.col("_text")))
     )
 
 
+def records(lines: DataFrame) -> DataFrame:
+    """Non-blank data records of every file with their header: ``file_id``,
+    ``line_no``, ``line`` (as stored), ``header`` and ``values`` (arrays)."""
+    return _attach(lines, file_headers(lines)).select("file_id", "line_no", "line", "header", "values")
+
+
 def fields_map(header: Column, values: Column) -> Column:
     """Header name to field text; null where the record is short, extra
     fields dropped, and the later position wins for a repeated name."""
@@ -107,8 +112,7 @@ def column_mapping(
     """Per file: the chosen time, price and volume columns and the fields
     with no match (``missing``, in field order, empty when none)."""
     picked = header_rows.select(
-        "file_id",
-        "header",
+        "*",
         pick_column(F.col("header"), time, TIME_ALIASES).alias("time_column"),
         pick_column(F.col("header"), price, PRICE_ALIASES).alias("price_column"),
         pick_column(F.col("header"), volume, VOLUME_ALIASES).alias("volume_column"),
@@ -151,9 +155,8 @@ def _position(header: Column, name: Column) -> Column:
 def typed_candidates(lines: DataFrame, **preferred) -> DataFrame:
     """Records of files whose mapping misses no field, with raw field texts
     (``time_text``, ``price_text``, ``volume_text``) and converted numbers."""
-    recs = records(lines)
-    mapping = column_mapping(headers(lines), **preferred).where(F.size("missing") == 0)
-    joined = recs.join(mapping.drop("header"), "file_id")
+    mapping = column_mapping(file_headers(lines), **preferred).where(F.size("missing") == 0)
+    joined = _attach(lines, mapping)
     h, v = F.col("header"), F.col("values")
 
     def field(col_name):
