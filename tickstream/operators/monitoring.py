@@ -108,32 +108,31 @@ def batch_progress(progress: DataFrame) -> DataFrame:
 def repeated_payloads(topic: DataFrame) -> DataFrame:
     """Payloads whose exact bytes occur in two or more distinct records.
 
-    Two aggregations: the first collapses landed copies per record, the
-    second groups records by payload with a partial aggregate before its
-    shuffle, so even a payload repeated across a third of the feed is
-    combined on every executor rather than in one task.
+    Three aggregations, each combined before its shuffle: landed copies
+    collapse per record, records are counted per payload and partition, and
+    those counts are summed per payload. Even a payload repeated across a
+    third of the feed, in every partition, is combined on each executor
+    rather than in one task, and no set of partitions is ever collected.
     """
     recs = (
         topic.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
         .select(*RECORD_KEY, "value", "timestamp")
         .dropDuplicates(RECORD_KEY)
     )
+    per_partition = recs.groupBy("value", "partition").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("timestamp").alias("first_arrival"),
+        F.max("timestamp").alias("last_arrival"),
+    )
     return (
-        recs.groupBy("value")
+        per_partition.groupBy("value")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.collect_set("partition").alias("_parts"),
-            F.min("timestamp").alias("first_arrival"),
-            F.max("timestamp").alias("last_arrival"),
+            F.sum("n").cast("long").alias("copies"),
+            F.count(F.lit(1)).alias("partitions"),
+            F.min("first_arrival").alias("first_arrival"),
+            F.max("last_arrival").alias("last_arrival"),
         )
         .where(F.col("copies") >= 2)
-        .select(
-            "value",
-            "copies",
-            F.size("_parts").cast("long").alias("partitions"),
-            "first_arrival",
-            "last_arrival",
-        )
     )
 
 
