@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tickstream.operators import ticks
 from tickstream.plans import feed, streams
+from tickstream.plans.layers import run_bronze, run_silver
 from tickstream.schema import BRONZE, TOPIC_RECORD
-from tickstream.sources.catalog import table_path
+from tickstream.sources.catalog import table_path, topic_archive
 from tickstream.sources.tables import Layout, append_stream, read_table, stream_table
 from tickstream.sources.topic import stream_archive
 from tickstream.streaming import jobs
@@ -112,8 +113,8 @@ def test_stream_dedupe_emits_each_tick_once_across_restarts(spark, sf0001, tmp_p
 
 def test_gold_stream_equals_batch_gold(spark, sf0001, tmp_path):
     layout = Layout(str(tmp_path / "layers"))
-    feed.run_bronze(feed.topic_archive(spark, sf0001), layout)
-    feed.run_silver(spark, layout)
+    run_bronze(topic_archive(spark, sf0001), layout)
+    run_silver(spark, layout)
     jobs.run_to_end(jobs.start_gold(spark, layout, trigger=NOW))
     jobs.run_to_end(jobs.start_gold(spark, layout, trigger=NOW))
     streamed = read_table(spark, layout.table("gold"))

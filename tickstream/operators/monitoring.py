@@ -9,7 +9,6 @@ nothing is ranked or ordered over the whole feed in one task.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.json import decode_ticks, encode_ticks
 from tickstream.operators import ticks
 from tickstream.operators.aggregate import flatten, summarize
-from tickstream.plans.layers import read_layer, run_bronze, run_gold, run_layers, run_silver
+from tickstream.plans.layers import read_layer, run_bronze, run_layers, run_silver
 from tickstream.schema import RECORD_KEY
 from tickstream.session import scratch_path
 from tickstream.sources.catalog import topic_archive
