@@ -10,7 +10,7 @@ import json
 import math
 import re
 from datetime import datetime, timedelta, timezone
-from decimal import Decimal, InvalidOperation, ROUND_FLOOR
+from decimal import ROUND_DOWN, Decimal, InvalidOperation
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _NUM = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -57,7 +57,7 @@ def decode(value: bytes | None):
 def _from_seconds(sec: Decimal):
     if not (Decimal(-62135596800) <= sec < Decimal(253402300800)):
         return None
-    micros = int((sec * 1_000_000).to_integral_value(rounding=ROUND_FLOOR))
+    micros = int((sec * 1_000_000).to_integral_value(rounding=ROUND_DOWN))
     return EPOCH + timedelta(microseconds=micros)
 
 

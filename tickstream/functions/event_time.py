@@ -7,7 +7,7 @@ text with or without a zone offset. The rule, after trimming white space:
 * a decimal number (optional sign, fraction, exponent) whose absolute value
   is below 1e11 is epoch seconds; from 1e11 to below 1e14 it is epoch
   milliseconds; anything larger is rejected. Fractions are kept, truncated
-  to the microsecond. ``epoch_unit`` forces the unit whatever the size.
+  (toward zero) to the microsecond. ``epoch_unit`` forces the unit whatever the size.
 * otherwise, text that starts with four digits, a dash and a digit is an ISO
   date or date-time (``T`` or space, optional fraction, optional ``Z`` or
   ``+hh:mm``); without an offset it is UTC; a bare date is midnight.
@@ -45,10 +45,10 @@ def _decimal(text: Column) -> Column:
 
 
 def _micros_from_seconds(seconds: Column) -> Column:
-    """Timestamp from a decimal number of seconds, floored to the microsecond;
-    null outside years 1 to 9999."""
+    """Timestamp from a decimal number of seconds, truncated (toward zero) to
+    the microsecond; null outside years 1 to 9999."""
     in_range = (seconds >= F.lit(_MIN_SECONDS)) & (seconds < F.lit(_MAX_SECONDS))
-    micros = F.floor(seconds * F.lit(1_000_000)).cast("long")
+    micros = (seconds * F.lit(1_000_000)).cast("long")
     return F.when(in_range, F.timestamp_micros(micros))
 
 
