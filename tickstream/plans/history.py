@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions.event_time import event_time
+from tickstream.functions.fence import evaluate_once
 from tickstream.functions.json import encode_ticks
 from tickstream.operators import history, ticks
 from tickstream.operators.aggregate import summarize
 from tickstream.session import scratch_path
 from tickstream.sources.catalog import HISTORY_LINES, load, topic_archive
+from tickstream.sources.history import read_lines
 from tickstream.sources.tables import Layout, append_batch, read_table, replace_batch
 from tickstream.schema import BRONZE, GOLD, SILVER
 
@@ -64,11 +66,16 @@ def history_publish(spark: SparkSession, folder: str) -> DataFrame:
     return history_messages(_lines(spark, folder))
 
 
+def timed_rows(lines: DataFrame) -> DataFrame:
+    """Typed history ticks with their event time, parsed once per row."""
+    typed = history.typed_rows(lines)
+    return evaluate_once(typed, typed.columns, event_time=event_time(F.col("timestamp")))
+
+
 def history_silver(lines: DataFrame) -> DataFrame:
     """History ticks through the bronze and silver rules, without the
     de-duplication: complete, timed and valid rows."""
-    typed = history.typed_rows(lines).withColumn("event_time", event_time(F.col("timestamp")))
-    return ticks.valid_ticks(ticks.require_fields(typed)).select(
+    return ticks.valid_ticks(ticks.require_fields(timed_rows(lines))).select(
         "timestamp", "price", "volume", "event_time"
     )
 
@@ -88,9 +95,8 @@ def backfill(spark: SparkSession, lines: DataFrame, layout: Layout, clock=None)
     for row in report.limit(20).collect():
         log.warning("history file %s lacks %s; found columns %s", row.file_id, row.missing, row.header)
 
-    typed = history.typed_rows(lines).withColumn("event_time", event_time(F.col("timestamp")))
     bronze_rows = ticks.stamp_ingest(
-        ticks.require_fields(typed).select("timestamp", "price", "volume", "event_time"), clock
+        ticks.require_fields(timed_rows(lines)).select("timestamp", "price", "volume", "event_time"), clock
     )
     append_batch(bronze_rows, layout.table("bronze"), layout.fmt)
     bronze = read_table(spark, layout.table("bronze"), layout.fmt, BRONZE)
@@ -115,3 +121,9 @@ def history_and_live_gold(spark: SparkSession, folder: str) -> DataFrame:
     )
     pooled = live.unionByName(history_silver(_lines(spark, folder)))
     return summarize(ticks.dedupe(pooled))
+
+
+def backfill_files(spark: SparkSession, path: str, layout: Layout, clock=None) -> DataFrame:
+    """Backfill bar files stored under ``path`` (plain or gzip, chosen by file
+    extension) into ``layout``; returns the missing-columns report."""
+    return backfill(spark, read_lines(spark, path), layout, clock)
