@@ -62,8 +62,9 @@ def test_typed_rows_edge_cases(spark):
 
 def test_scan_map_keeps_later_duplicate_and_nulls_short_records(spark):
     files = {1: ['a,b,a', '1,"x,""y""",3', "4"]}
-    got = {r.line_no: r.fields for r in plans.history.records(lines_df(spark, files)).select(
-        "line_no", history.fields_map(F.col("header"), F.col("values")).alias("fields")).collect()}
+    recs = history.records(lines_df(spark, files))
+    fields = history.fields_map(F.col("map_keys"), F.col("map_pos"), F.col("values"))
+    got = {r.line_no: r.fields for r in recs.select("line_no", fields.alias("fields")).collect()}
     assert got[2] == {"a": "3", "b": 'x,"y"'}
     assert got[3] == {"a": None, "b": None}
 

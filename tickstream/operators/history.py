@@ -32,25 +32,39 @@ def record_text(line: Column) -> Column:
 
 
 def split_record(text: Column) -> Column:
-    """CSV fields of one record, unquoted."""
-    return F.transform(
+    """CSV fields of one record, unquoted. Records without a double quote,
+    the common case, split on plain commas; only quoted records pay for the
+    quote-aware pattern."""
+    quoted = F.transform(
         F.split(text, _SPLIT),
         lambda f: F.when(
             f.rlike('^".*"$') & (F.length(f) >= 2),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ","))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_id``, the header's ``header_no`` and the
-    parsed ``header``. The header is each file's first line, found with
-    ``min_by`` aggregates that Spark combines before the shuffle."""
+    """One row per file: ``file_id``, the header's ``header_no``, the parsed
+    ``header``, and the header names a record map keeps (``map_keys``, a
+    repeated name kept at its last position) with their positions
+    (``map_pos``). The header is each file's first line, found with
+    ``min_by`` aggregates that Spark combines before the shuffle; everything
+    that depends only on the header is computed here, once per file."""
     text = lines.withColumn("_text", record_text(F.col("line")))
-    return text.groupBy("file_id").agg(
+    heads = text.groupBy("file_id").agg(
         F.min("line_no").alias("header_no"),
         F.min_by("_text", "line_no").alias("_header_text"),
     ).select("file_id", "header_no", split_record(F.col("_header_text")).alias("header"))
+    h = F.col("header")
+    positions = F.filter(
+        F.sequence(F.lit(0), F.size(h) - 1),
+        lambda i: ~F.array_contains(F.slice(h, i + 2, F.size(h)), F.get(h, i)),
+    )
+    return heads.withColumn("map_pos", positions).withColumn(
+        "map_keys", F.transform("map_pos", lambda i: F.get(h, i))
+    )
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -71,20 +85,17 @@ def _attach(lines: DataFrame, per_file: DataFrame) -> DataFrame:
 
 def records(lines: DataFrame) -> DataFrame:
     """Non-blank data records of every file with their header: ``file_id``,
-    ``line_no``, ``line`` (as stored), ``header`` and ``values`` (arrays)."""
-    return _attach(lines, file_headers(lines)).select("file_id", "line_no", "line", "header", "values")
+    ``line_no``, ``line`` (as stored), ``header`` and ``values`` (arrays),
+    and the per-file ``map_keys`` and ``map_pos``."""
+    return _attach(lines, file_headers(lines)).select(
+        "file_id", "line_no", "line", "header", "values", "map_keys", "map_pos"
+    )
 
 
-def fields_map(header: Column, values: Column) -> Column:
-    """Header name to field text; null where the record is short, extra
-    fields dropped, and the later position wins for a repeated name."""
-    idx = F.sequence(F.lit(0), F.size(header) - 1)
-    last = F.filter(
-        idx, lambda i: ~F.array_contains(F.slice(header, i + 2, F.size(header)), F.get(header, i))
-    )
-    keys = F.transform(last, lambda i: F.get(header, i))
-    vals = F.transform(last, lambda i: F.get(values, i))
-    return F.when(F.size(header) > 0, F.map_from_arrays(keys, vals))
+def fields_map(keys: Column, positions: Column, values: Column) -> Column:
+    """Header name to field text, from the per-file ``map_keys`` and
+    ``map_pos``: null where the record is short, extra fields dropped."""
+    return F.map_from_arrays(keys, F.transform(positions, lambda i: F.get(values, i)))
 
 
 def pick_column(header: Column, preferred: str, aliases: list[str]) -> Column:

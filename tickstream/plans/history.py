@@ -15,7 +15,7 @@ from tickstream.functions.json import encode_ticks
 from tickstream.operators import history, ticks
 from tickstream.operators.aggregate import summarize
 from tickstream.session import scratch_path
-from tickstream.sources.catalog import HISTORY_LINES, load, topic_archive
+from tickstream.sources.catalog import HISTORY_LINES, spread_if_small, table_path, topic_archive
 from tickstream.sources.history import read_lines
 from tickstream.sources.tables import Layout, append_batch, read_table, replace_batch
 from tickstream.schema import BRONZE, GOLD, SILVER
@@ -24,13 +24,16 @@ log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, HISTORY_LINES).select("file_id", "line_no", "line")
+    path = table_path(folder, HISTORY_LINES)
+    lines = spark.read.parquet(path).select("file_id", "line_no", "line")
+    return spread_if_small(spark, lines, path)
 
 
 def csv_history_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Data records of every file as a map from header name to field text."""
     recs = history.records(_lines(spark, folder))
-    return recs.select("file_id", "line_no", history.fields_map(F.col("header"), F.col("values")).alias("fields"))
+    fields = history.fields_map(F.col("map_keys"), F.col("map_pos"), F.col("values"))
+    return recs.select("file_id", "line_no", fields.alias("fields"))
 
 
 def csv_column_mapping(spark: SparkSession, folder: str) -> DataFrame:
