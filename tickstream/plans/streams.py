@@ -13,7 +13,7 @@ from tickstream.operators.ticks import decode_records, require_fields, valid_tic
 from tickstream.plans.layers import read_layer, run_bronze, run_silver
 from tickstream.schema import BRONZE
 from tickstream.session import scratch_path
-from tickstream.sources.catalog import TOPIC_ARCHIVE, topic_archive
+from tickstream.sources.catalog import TOPIC_ARCHIVE, spread_if_small, table_path, topic_archive
 from tickstream.sources.tables import Layout, read_table
 from tickstream.sources.topic import stream_archive
 from tickstream.streaming import jobs
@@ -25,10 +25,17 @@ def archive_glob(folder: str) -> str:
     return f"{folder.rstrip('/')}/{TOPIC_ARCHIVE}.parquet*"
 
 
+def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive in ``folder`` as a file stream; a small archive in few
+    files is spread over all cores before decoding, as in batch."""
+    stream = stream_archive(spark, archive_glob(folder))
+    return spread_if_small(spark, stream, table_path(folder, TOPIC_ARCHIVE))
+
+
 def bronze_ingest_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Run the bronze stream over the archive to the end; return bronze."""
     layout = Layout(scratch_path(spark, "bronze-stream"))
-    q = jobs.start_bronze(stream_archive(spark, archive_glob(folder)), layout, jobs.AVAILABLE_NOW, **options)
+    q = jobs.start_bronze(archive_stream(spark, folder), layout, jobs.AVAILABLE_NOW, **options)
     jobs.run_to_end(q)
     return read_layer(spark, layout, "bronze")
 
@@ -46,7 +53,7 @@ def gold_aggregate_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Run the tick de-duplication stream over valid ticks to the end."""
     base = scratch_path(spark, "dedupe-stream")
-    rows = valid_ticks(require_fields(decode_records(stream_archive(spark, archive_glob(folder)), keep=[])))
+    rows = valid_ticks(require_fields(decode_records(archive_stream(spark, folder), keep=[])))
     jobs.run_to_end(jobs.start_dedupe(rows, f"{base}/ticks", f"{base}/_checkpoints/ticks", trigger=jobs.AVAILABLE_NOW))
     return spark.read.parquet(f"{base}/ticks")
 
@@ -56,7 +63,7 @@ def table_stream_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     table, and return the second table."""
     layout = Layout(scratch_path(spark, "roundtrip"))
     jobs.run_to_end(
-        jobs.start_bronze(stream_archive(spark, archive_glob(folder)), layout, jobs.AVAILABLE_NOW)
+        jobs.start_bronze(archive_stream(spark, folder), layout, jobs.AVAILABLE_NOW)
     )
     copy = layout.table("bronze_copy")
     jobs.run_to_end(
@@ -76,6 +83,6 @@ def silver_transform_stream(spark: SparkSession, folder: str, lateness: str = "1
     many it drops depends on how arrivals are cut into micro-batches.
     """
     layout = Layout(scratch_path(spark, "silver-stream"))
-    jobs.run_to_end(jobs.start_bronze(stream_archive(spark, archive_glob(folder)), layout, jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_bronze(archive_stream(spark, folder), layout, jobs.AVAILABLE_NOW))
     jobs.run_to_end(jobs.start_silver(spark, layout, lateness, trigger=jobs.AVAILABLE_NOW))
     return read_layer(spark, layout, "silver")
