@@ -135,3 +135,28 @@ def test_gaps_match_bruteforce(spark, sf001):
             want[end] = (b, int((b - end).total_seconds() // 60))
     got = {r.gap_start: (r.gap_end, r.missing_minutes) for r in monitoring.gold_gaps(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "query, column",
+    [
+        (monitoring.ingest_throughput, "minute_start"),
+        (monitoring.arrival_delay_percentiles, "hour_start"),
+        (monitoring.window_quality_counts, "minute_start"),
+        (monitoring.gold_gaps, "gap_start"),
+    ],
+)
+def test_buckets_are_utc_whatever_the_session_zone(spark, sf0001, query, column):
+    def buckets():
+        df = query(spark, sf0001)
+        return sorted(r[0] for r in df.select(F.unix_micros(column)).collect())
+
+    in_utc = buckets()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        elsewhere = buckets()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert in_utc == elsewhere
+    step = 3_600_000_000 if column == "hour_start" else 60_000_000
+    assert all(us % step == 0 for us in in_utc)

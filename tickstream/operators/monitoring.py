@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickstream.functions.time import utc_floor
 from tickstream.schema import RECORD_KEY
 from tickstream.session import checkpoint_root, ship_by_value
 
@@ -58,7 +59,7 @@ def throughput(topic: DataFrame, unit: str = "minute") -> DataFrame:
     """
     recs = topic.select(
         *RECORD_KEY,
-        F.date_trunc(unit, "timestamp").alias("minute_start"),
+        utc_floor("timestamp", unit).alias("minute_start"),
         F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("bytes"),
     ).dropDuplicates(RECORD_KEY)
     return recs.groupBy("partition", "minute_start").agg(
@@ -77,7 +78,7 @@ def arrival_delays(records: DataFrame, accuracy: int = 10000) -> DataFrame:
     delay = (F.unix_micros("arrived") - F.unix_micros("event_time")) / F.lit(1e6)
     q = F.percentile_approx(delay, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)), accuracy)
     return (
-        records.groupBy(F.date_trunc("hour", "arrived").alias("hour_start"))
+        records.groupBy(utc_floor("arrived", "hour").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
         .select(
             "hour_start",
@@ -164,7 +165,7 @@ def gold_gaps(gold: DataFrame) -> DataFrame:
     w = gold.select(
         F.col("window.start").alias("start"),
         F.col("window.end").alias("end"),
-        F.date_trunc("day", F.col("window.start")).alias("day"),
+        utc_floor(F.col("window.start"), "day").alias("day"),
     ).dropDuplicates(["start", "end"])
     in_day = w.withColumn("next_start", F.lead("start").over(Window.partitionBy("day").orderBy("start")))
     days = w.groupBy("day").agg(F.min("start").alias("first_start"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.fence import evaluate_once
 from tickstream.functions.json import payload_text
+from tickstream.functions.time import utc_floor
 from tickstream.operators.ticks import complete, decode_records, is_valid
 from tickstream.schema import RECORD_KEY, TICK_KEY
 from tickstream.session import checkpoint_root
@@ -69,7 +70,7 @@ def quality_by_arrival_minute(topic: DataFrame) -> DataFrame:
     """
     rows = decode_ticks_with_arrival(topic)
     per_record = rows.dropDuplicates(RECORD_KEY).withColumn(
-        "minute_start", F.date_trunc("minute", F.col("arrived"))
+        "minute_start", utc_floor("arrived", "minute")
     )
     per_record = per_record.withColumn("is_complete", complete(per_record)).withColumn(
         "is_valid", F.col("is_complete") & F.coalesce(is_valid(), F.lit(False))
@@ -88,7 +89,7 @@ def quality_by_arrival_minute(topic: DataFrame) -> DataFrame:
         per_record.where("is_valid")
         .groupBy(*TICK_KEY)
         .agg(F.min(F.struct("arrived", "partition", "offset")).alias("first"))
-        .groupBy(F.date_trunc("minute", F.col("first.arrived")).alias("minute_start"))
+        .groupBy(utc_floor(F.col("first.arrived"), "minute").alias("minute_start"))
         .agg(F.count(F.lit(1)).alias("kept"))
     )
     return (

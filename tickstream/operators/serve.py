@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.functions.time import utc_date, utc_floor
 from tickstream.operators.aggregate import summarize
 from tickstream.operators.ticks import dedupe
 from tickstream.session import checkpoint_root, scratch_path
@@ -33,7 +34,7 @@ def timeline(flat: DataFrame, last: int | None = None) -> DataFrame:
 
 
 def _day(window: Column) -> Column:
-    return F.to_date(window["start"])
+    return utc_date(window["start"])
 
 
 def merge_gold(source: DataFrame, target_path: str, fmt: str = "parquet") -> None:
@@ -112,7 +113,7 @@ def spot_check(stored: DataFrame, silver_rows: DataFrame, fraction: float = 0.01
         .checkpoint()
     )
     minutes = sample.select(F.col("window_start").alias("minute")).distinct()
-    rows = silver_rows.withColumn("minute", F.date_trunc("minute", "event_time")).join(
+    rows = silver_rows.withColumn("minute", utc_floor("event_time", "minute")).join(
         minutes, "minute", "left_semi"
     )
     fresh = summarize(dedupe(rows.drop("minute"))).select(
