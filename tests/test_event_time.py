@@ -17,6 +17,8 @@ CASES = [
     ("  1700000000  ", datetime(2023, 11, 14, 22, 13, 20)),
     ("99999999999", datetime(5138, 11, 16, 9, 46, 39)),
     ("100000000000", datetime(1973, 3, 3, 9, 46, 40)),
+    ("99999999999999.992188", datetime(5138, 11, 16, 9, 46, 39, 999992)),
+    ("100000000000000", None),
     ("2024", datetime(1970, 1, 1, 0, 33, 44)),
     ("-1", datetime(1969, 12, 31, 23, 59, 59)),
     ("1700000000123456", None),

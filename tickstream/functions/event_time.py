@@ -44,10 +44,14 @@ def _decimal(text: Column) -> Column:
     return text.try_cast("decimal(38,12)")
 
 
+def _exact(n: int) -> Column:
+    return F.lit(n).cast("decimal(38,12)")
+
+
 def _micros_from_seconds(seconds: Column) -> Column:
     """Timestamp from a decimal number of seconds, truncated (toward zero) to
     the microsecond; null outside years 1 to 9999."""
-    in_range = (seconds >= F.lit(_MIN_SECONDS)) & (seconds < F.lit(_MAX_SECONDS))
+    in_range = (seconds >= _exact(_MIN_SECONDS)) & (seconds < _exact(_MAX_SECONDS))
     micros = (seconds * F.lit(1_000_000)).cast("long")
     return F.when(in_range, F.timestamp_micros(micros))
 
@@ -73,9 +77,11 @@ def event_time(raw: Column, epoch_unit: str = "auto") -> Column:
     text = F.trim(raw)
     number = _decimal(text)
     if epoch_unit == "auto":
+        # Exact decimal bounds: as doubles, numbers just below 1e14 round up
+        # to it.
         size = F.abs(number)
-        seconds = F.when(size < F.lit(1e11), number).when(
-            size < F.lit(1e14), number / F.lit(1000)
+        seconds = F.when(size < _exact(10**11), number).when(
+            size < _exact(10**14), number / F.lit(1000)
         )
     elif epoch_unit == "s":
         seconds = number

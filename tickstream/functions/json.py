@@ -43,7 +43,14 @@ def _time_text(parsed: Column, text: Column) -> Column:
     """Correct the decoded time text where Spark's rendering differs from the
     contract: a JSON number keeps its literal spelling, and booleans, objects
     and arrays give null. Plain strings, the common case, skip the regex."""
-    suspicious = parsed.rlike(r"^(-?[0-9.][0-9.eE+-]*|true|false|[\[{].*)$")
+    # Spark renders a JSON integer exactly (but "-0" as "0") and a fraction
+    # or exponent as a Java double; only those, and non-string values,
+    # can differ from the literal.
+    suspicious = (
+        (parsed.rlike(r"^-?[0-9.]") & parsed.rlike(r"[.eE]"))
+        | parsed.isin("true", "false", "0")
+        | parsed.rlike(r"^[\[{]")
+    )
     tok = _raw_token(text, "timestamp")
     is_number = tok.rlike("^" + _NUMBER + "$")
     same_number = is_number & (tok.try_cast("double") == parsed.try_cast("double"))
