@@ -1,3 +1,6 @@
+import csv
+import io
+import json
 import math
 from datetime import datetime, timezone
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 import bruteforce as bf
 from tickstream.functions.event_time import event_time
 from tickstream.functions.json import decode_ticks, encode_ticks
+from tickstream.operators.history import split_record
 
 texts = st.one_of(st.none(), st.text(max_size=30))
 doubles = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True))
@@ -48,3 +52,53 @@ def test_event_time_agrees_with_plain_python(spark, values):
         want = bf.event_time(v)
         want = want.astimezone(timezone.utc).replace(tzinfo=None) if want else None
         assert g == want, v
+
+
+field = st.text(alphabet=st.sampled_from(list('ab1 ,"x.')), max_size=6)
+
+
+def _csv_line(fields):
+    out = io.StringIO()
+    csv.writer(out, lineterminator="").writerow(fields)
+    return out.getvalue()
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(field, min_size=1, max_size=5), min_size=1, max_size=20))
+def test_csv_split_agrees_with_python_csv(spark, records):
+    lines = [_csv_line(r) for r in records]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", split_record(F.col("line")).alias("f")).collect()}
+    for i, line in enumerate(lines):
+        want = next(csv.reader([line])) if line else [""]
+        assert got[i] == want, line
+
+
+json_value = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-10**18, max_value=10**18),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=8),
+    st.lists(st.integers(), max_size=2),
+    st.dictionaries(st.text(max_size=3), st.integers(), max_size=2),
+)
+payload = st.fixed_dictionaries(
+    {},
+    optional={"timestamp": json_value, "price": json_value, "volume": json_value, "Price": json_value,
+              "note": st.text(max_size=20)},
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(payload, st.sampled_from(["", " ", "\n  "])), min_size=1, max_size=20))
+def test_decode_agrees_with_python_json(spark, items):
+    texts = []
+    for obj, space in items:
+        text = json.dumps(obj, separators=("," + space, ":" + space))
+        texts.append(text)
+    df = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "i int, value binary")
+    got = {r.i: (r.timestamp, r.price, r.volume) for r in decode_ticks(df, keep=["i"]).collect()}
+    for i, text in enumerate(texts):
+        want = bf.decode(text.encode())
+        assert got[i] == want, text
