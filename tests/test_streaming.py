@@ -151,3 +151,23 @@ def test_silver_stream_is_a_subset_of_batch_silver(spark, sf0001):
     batch = _core(feed.silver_transform(spark, sf0001))
     assert streamed.exceptAll(batch).count() == 0
     assert streamed.count() == streamed.dropDuplicates().count()
+
+
+def test_incremental_gold_stream_equals_batch_gold(spark, sf0001, tmp_path):
+    # Silver appended in three micro-batches; each merges only touched days.
+    layout = Layout(str(tmp_path / "layers"))
+    run_bronze(topic_archive(spark, sf0001), layout)
+    bronze = read_table(spark, layout.table("bronze"), "parquet", BRONZE)
+    silver = ticks.silver(bronze).withColumn("_k", F.abs(F.xxhash64("timestamp")) % 3)
+    for k in range(3):
+        silver.where(F.col("_k") == k).drop("_k").write.mode("append").parquet(layout.table("silver"))
+        jobs.run_to_end(jobs.start_gold_incremental(spark, layout, trigger=NOW))
+    streamed = spark.read.parquet(layout.table("gold")).select("window", "avg_price", "total_volume")
+    batch = feed.gold_direct(spark, sf0001)
+    joined = streamed.alias("s").join(batch.alias("b"), "window", "full")
+    assert streamed.count() == batch.count() == joined.count()
+    close = (F.abs(F.col("s.total_volume") - F.col("b.total_volume")) <= 1e-9 * F.abs("b.total_volume")) | (
+        F.isnan("s.total_volume") & F.isnan("b.total_volume"))
+    same_avg = (F.abs(F.col("s.avg_price") - F.col("b.avg_price")) <= 1e-9 * F.abs("b.avg_price")) | (
+        F.isnan("s.avg_price") & F.isnan("b.avg_price"))
+    assert joined.where(~F.coalesce(close & same_avg, F.lit(False))).count() == 0

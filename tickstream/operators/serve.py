@@ -45,10 +45,13 @@ def merge_gold(source: DataFrame, target_path: str, fmt: str = "parquet") -> Non
     touches are rewritten (dynamic partition overwrite); the new content of
     those days is staged in the checkpoint folder first, because a table
     cannot be overwritten by a job that reads it. Merging the same source
-    again leaves the table unchanged.
+    again leaves the table unchanged. A missing table is created.
     """
     spark = source.sparkSession
     src = source.select("window", "avg_price", "total_volume").withColumn("day", _day(F.col("window")))
+    if not path_exists(spark, target_path):
+        src.write.format(fmt).partitionBy("day").save(target_path)
+        return
     touched = src.select("day").distinct()
     current = spark.read.format(fmt).load(target_path).join(touched, "day", "left_semi")
     keys = src.select(
@@ -74,6 +77,11 @@ def merge_gold(source: DataFrame, target_path: str, fmt: str = "parquet") -> Non
     )
 
 
+def path_exists(spark, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def write_partitioned_gold(gold: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a gold table partitioned by the day of its windows."""
     gold.withColumn("day", _day(F.col("window"))).write.format(fmt).mode("overwrite").partitionBy(

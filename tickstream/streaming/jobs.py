@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators.aggregate import summarize
+from tickstream.operators.serve import merge_gold
 from tickstream.operators.ticks import decode_records, dedupe, require_fields, stamp_ingest, valid_ticks
 from tickstream.schema import BRONZE, RECORD_KEY, SILVER, TICK_KEY
 from tickstream.sources.tables import Layout, append_stream, replace_stream, stream_table
@@ -98,6 +99,36 @@ def start_gold(spark: SparkSession, layout: Layout, duration: str = "1 minute",
     )
 
 
+def start_gold_incremental(spark: SparkSession, layout: Layout, duration: str = "1 minute",
+                           lateness: str | None = None, trigger=None):
+    """Start the gold job in update mode: each micro-batch emits only the
+    windows it changed, with their full running values, and merges them into
+    the day-partitioned gold table, so a batch rewrites only the days it
+    touched rather than the whole table.
+
+    Without ``lateness`` every window stays in state and no tick is dropped,
+    so the final table equals the batch aggregate, as in complete mode. With
+    it, windows older than the event-time watermark leave the state (bounded
+    state) and ticks arriving for them are dropped as late.
+    """
+    silver = stream_table(spark, layout.table("silver"), SILVER, layout.fmt)
+    if lateness:
+        silver = silver.withWatermark("event_time", lateness)
+    target = layout.table("gold")
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        merge_gold(batch, target, layout.fmt)
+
+    return (
+        summarize(silver, duration)
+        .writeStream.outputMode("update")
+        .foreachBatch(merge_batch)
+        .option("checkpointLocation", layout.checkpoint("gold"))
+        .trigger(**(trigger or EVERY_10_SECONDS))
+        .start()
+    )
+
+
 def start_dedupe(ticks_stream: DataFrame, path: str, checkpoint: str, fmt="parquet", trigger=None):
     """Start a de-duplication stream with no lateness limit: each tick key is
     emitted once, in the first micro-batch holding it; the keys seen are
