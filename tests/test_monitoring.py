@@ -160,3 +160,71 @@ def test_buckets_are_utc_whatever_the_session_zone(spark, sf0001, query, column)
     assert in_utc == elsewhere
     step = 3_600_000_000 if column == "hour_start" else 60_000_000
     assert all(us % step == 0 for us in in_utc)
+
+
+def _is_object(value):
+    import json
+
+    if value is None:
+        return False
+    try:
+        return isinstance(json.loads(bytes(value).decode("utf-8", errors="replace")), dict)
+    except ValueError:
+        return False
+
+
+def _classify(path):
+    """Per record: (arrival, reason or None, tick key if valid)."""
+    table = pq.read_table(table_path(path, "tick_messages"), columns=["partition", "offset", "value", "timestamp"])
+    out = {}
+    for r in table.to_pylist():
+        key = (r["partition"], r["offset"])
+        ts, p, v = bf.decode(r["value"])
+        et = bf.event_time(ts)
+        if not _is_object(r["value"]):
+            reason = "not_json"
+        elif p is None:
+            reason = "no_price"
+        elif v is None:
+            reason = "no_volume"
+        elif et is None:
+            reason = "no_event_time"
+        elif not (p > 0 or math.isnan(p)):
+            reason = "bad_price"
+        elif v < 0:
+            reason = "bad_volume"
+        else:
+            reason = None
+        tick = None if reason else (ts, "nan" if math.isnan(p) else p, "nan" if math.isnan(v) else v, et)
+        out[key] = (r["timestamp"].replace(tzinfo=None), reason, tick)
+    return out
+
+
+def test_quarantine_reasons_match_bruteforce(spark, odd):
+    want = {k: reason for k, (_, reason, _) in _classify(odd).items() if reason}
+    got = {(r.partition, r.offset): r.reason for r in monitoring.bronze_quarantine(spark, odd).collect()}
+    assert got == want
+
+
+def test_quality_counts_match_bruteforce(spark, odd):
+    recs = _classify(odd)
+    first = {}
+    for key, (arrived, reason, tick) in sorted(recs.items(), key=lambda kv: (kv[1][0], kv[0])):
+        if tick is not None:
+            first.setdefault(tick, key)
+    want = {}
+    for key, (arrived, reason, tick) in recs.items():
+        minute = arrived.replace(second=0, microsecond=0)
+        row = want.setdefault(minute, [0, 0, 0, 0, 0])
+        row[0] += 1
+        if reason in ("not_json", "no_price", "no_volume", "no_event_time"):
+            row[1] += 1
+        elif reason:
+            row[2] += 1
+        elif first[tick] != key:
+            row[3] += 1
+        else:
+            row[4] += 1
+    got = {r.minute_start: [r.records, r.incomplete, r.invalid, r.duplicates, r.kept]
+           for r in monitoring.window_quality_counts(spark, odd).collect()}
+    assert got == want
