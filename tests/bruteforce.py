@@ -30,7 +30,7 @@ def _token(s):
 
 
 def decode(value: bytes | None):
-    """(timestamp, price, volume) of a payload under the wire contract."""
+    """(timestamp, price, volume) of a payload under the wire format."""
     if value is None:
         return (None, None, None)
     text = bytes(value).decode("utf-8", errors="replace")

@@ -23,7 +23,7 @@ from tickstream.sources.catalog import table_path
         (monitoring.duplicate_delivery_report, monitoring.DUPLICATE_DELIVERY_SQL, ["tick_messages"]),
     ],
 )
-def test_matches_reference_sql(spark, data_dir, folder, query, sql, tables):
+def test_matches_expected_sql(spark, data_dir, folder, query, sql, tables):
     path = f"{data_dir}/{folder}"
     only_spark, only_sql = same_rows(query(spark, path), path, sql, tables)
     assert not only_spark and not only_sql

@@ -8,7 +8,7 @@ from tickstream.plans import feed, serving
 from tickstream.session import scratch_path
 
 
-def test_views_match_reference_sql(spark, sf001):
+def test_views_match_expected_sql(spark, sf001):
     for query, sql in [
         (serving.gold_snapshot, serving.GOLD_SNAPSHOT_SQL),
         (serving.dashboard_gold_view, serving.DASHBOARD_VIEW_SQL),

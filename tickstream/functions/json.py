@@ -1,6 +1,6 @@
 """JSON codec of tick payloads, as column expressions.
 
-Decoding follows the wire contract of the topic: the payload is UTF-8 text
+Decoding follows the wire format of the topic: the payload is UTF-8 text
 (invalid bytes replaced) holding one JSON object. Field names are matched
 case-sensitively and other fields are ignored. ``timestamp`` keeps a JSON
 string as is and a JSON number as its literal text; ``price`` and ``volume``
@@ -41,7 +41,7 @@ def _raw_token(text: Column, field: str) -> Column:
 
 def _time_text(parsed: Column, text: Column) -> Column:
     """Correct the decoded time text where Spark's rendering differs from the
-    contract: a JSON number keeps its literal spelling, and booleans, objects
+    wire format: a JSON number keeps its literal spelling, and booleans, objects
     and arrays give null. Plain strings, the common case, skip the regex."""
     # Spark renders a JSON integer exactly (but "-0" as "0") and a fraction
     # or exponent as a Java double; only those, and non-string values,

@@ -73,7 +73,7 @@ def gold_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) over the input tables registered as views
+# Expected-result SQL (DuckDB dialect) over the input tables registered as views
 # under their names; tests compare the queries above with it. Times are
 # given as UTC wall-clock timestamps.
 

@@ -54,7 +54,7 @@ def gold_spot_check(spark: SparkSession, folder: str, fraction: float = 0.01, se
     return serve.spot_check(gold_snapshot(spark, folder), valid, fraction, seed)
 
 
-# Reference SQL (DuckDB dialect) over the stored snapshot registered as the
+# Expected-result SQL (DuckDB dialect) over the stored snapshot registered as the
 # view gold_minutes; tests compare the queries above with it. Times are
 # given as UTC wall-clock timestamps.
 
