@@ -171,3 +171,15 @@ def test_incremental_gold_stream_equals_batch_gold(spark, sf0001, tmp_path):
     same_avg = (F.abs(F.col("s.avg_price") - F.col("b.avg_price")) <= 1e-9 * F.abs("b.avg_price")) | (
         F.isnan("s.avg_price") & F.isnan("b.avg_price"))
     assert joined.where(~F.coalesce(close & same_avg, F.lit(False))).count() == 0
+
+
+def test_copy_stream_restart_repeats_nothing(spark, sf0001, tmp_path):
+    layout = Layout(str(tmp_path / "layers"))
+    run_bronze(topic_archive(spark, sf0001), layout)
+    copy, cp = str(tmp_path / "copy"), str(tmp_path / "cp")
+    for _ in range(2):
+        jobs.run_to_end(jobs.start_copy(spark, layout.table("bronze"), BRONZE, copy, cp, trigger=NOW))
+    source = read_table(spark, layout.table("bronze"), "parquet", BRONZE)
+    copied = read_table(spark, copy, "parquet", BRONZE)
+    assert copied.count() == source.count()
+    assert copied.exceptAll(source).count() == 0
