@@ -86,7 +86,7 @@ def test_bronze_stream_restart_loses_and_repeats_nothing(spark, sf0001, tmp_path
     jobs.run_to_end(jobs.start_bronze(topic(), layout, NOW))
     jobs.run_to_end(jobs.start_bronze(topic(), layout, NOW))
     streamed = _core(read_table(spark, layout.table("bronze"), "parquet", BRONZE))
-    batch = _core(feed.bronze_ingest(spark, sf0001))
+    batch = _core(ticks.bronze(topic_archive(spark, sf0001)))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
     stamps = read_table(spark, layout.table("bronze"), "parquet", BRONZE).select("ingest_ts").distinct().count()
@@ -128,7 +128,7 @@ def test_gold_stream_equals_batch_gold(spark, sf0001, tmp_path):
 
 def test_table_roundtrip_copies_every_row(spark, sf0001):
     copy = streams.table_stream_roundtrip(spark, sf0001)
-    bronze = _core(feed.bronze_ingest(spark, sf0001))
+    bronze = _core(ticks.bronze(topic_archive(spark, sf0001)))
     assert copy.count() == bronze.count()
     assert _core(copy).exceptAll(bronze).count() == 0
 
@@ -136,7 +136,10 @@ def test_table_roundtrip_copies_every_row(spark, sf0001):
 @pytest.mark.parametrize("query", [streams.bronze_ingest_stream, streams.stream_dedupe])
 def test_bounded_stream_queries_match_batch(spark, sf0001, query):
     got = query(spark, sf0001)
-    want = feed.bronze_ingest(spark, sf0001) if query is streams.bronze_ingest_stream else feed.dedupe_ticks(spark, sf0001)
+    if query is streams.bronze_ingest_stream:
+        want = ticks.bronze(topic_archive(spark, sf0001))
+    else:
+        want = feed.dedupe_ticks(spark, sf0001)
     assert _core(got).exceptAll(_core(want)).count() == 0
     assert got.count() == want.count()
 

@@ -18,6 +18,7 @@ from tickstream.functions.json import decode_ticks, encode_ticks
 from tickstream.operators import ticks
 from tickstream.operators.aggregate import flatten, summarize
 from tickstream.plans.layers import read_layer, run_bronze, run_layers, run_silver
+from tickstream.plans.streams import bronze_ingest_stream
 from tickstream.schema import RECORD_KEY
 from tickstream.session import scratch_path
 from tickstream.sources.catalog import topic_archive
@@ -96,11 +97,14 @@ def json_encode_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return encode_ticks(required_fields(spark, folder), keep=RECORD_KEY)
 
 
-def bronze_ingest(spark: SparkSession, folder: str, clock=None) -> DataFrame:
-    """Run the bronze job over the feed; return the bronze table."""
-    layout = fresh_layout(spark, "bronze")
-    run_bronze(topic_archive(spark, folder), layout, clock)
-    return read_layer(spark, layout, "bronze")
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the bronze job over the feed and return the bronze table.
+
+    The job runs as a bounded streaming query over the archive, so it keeps
+    a checkpoint: run again on the same layout it appends only records it
+    has not seen, and an interrupted run resumes without loss or repeats.
+    """
+    return bronze_ingest_stream(spark, folder)
 
 
 def silver_transform(spark: SparkSession, folder: str, clock=None) -> DataFrame:
