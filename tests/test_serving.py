@@ -14,6 +14,7 @@ def test_views_match_expected_sql(spark, sf001):
         (serving.dashboard_gold_view, serving.DASHBOARD_VIEW_SQL),
         (serving.price_series, serving.PRICE_SERIES_SQL),
         (serving.volume_series, serving.VOLUME_SERIES_SQL),
+        (serving.latest_windows, serving.LATEST_WINDOWS_SQL),
     ]:
         only_spark, only_sql = same_rows(query(spark, sf001), sf001, sql, ["gold_minutes"])
         assert not only_spark and not only_sql

@@ -82,3 +82,15 @@ SELECT timezone('UTC', "window"."start") AS "timestamp", total_volume
 FROM gold_minutes
 ORDER BY 1
 """
+
+# The ten newest rows, oldest first. Rows tied at the cut-off may be taken in
+# any combination, so this states the result exactly when the tenth-newest
+# window start is not repeated.
+LATEST_WINDOWS_SQL = """
+SELECT "timestamp", avg_price, total_volume
+FROM (SELECT timezone('UTC', "window"."start") AS "timestamp", avg_price, total_volume
+      FROM gold_minutes
+      ORDER BY "window"."start" DESC
+      LIMIT 10)
+ORDER BY "timestamp"
+"""
