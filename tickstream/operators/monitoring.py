@@ -8,14 +8,12 @@ nothing is ranked or ordered over the whole feed in one task.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickstream.functions.time import utc_floor
 from tickstream.schema import RECORD_KEY
-from tickstream.session import checkpoint_root, ship_by_value
+from tickstream.session import scratch_path
 
 
 def committed_offsets(progress: DataFrame) -> DataFrame:
@@ -182,88 +180,53 @@ def gold_gaps(gold: DataFrame) -> DataFrame:
     )
 
 
-_SCAN_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("e_us", T.LongType()),
-        T.StructField("a_us", T.LongType()),
-        T.StructField("pid", T.IntegerType()),
-        T.StructField("local_hw", T.LongType()),
-    ]
-)
-
-_NONE = np.iinfo(np.int64).min
-
-
-def _strictly_earlier_max(batches):
-    """Within one arrival-ordered partition: for every row, the largest event
-    time among rows with a strictly earlier arrival (``local_hw``; the
-    int64 minimum when there is none). Ties in arrival never see each other,
-    including ties split across Arrow batches."""
-    run_max = _NONE
-    last_a = None
-    max_before_last = _NONE
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        a = pdf["a_us"].to_numpy()
-        e = pdf["e_us"].to_numpy()
-        cm = np.maximum.accumulate(e)
-        first = np.searchsorted(a, a, side="left")
-        prior = np.where(first > 0, cm[np.maximum(first - 1, 0)], _NONE)
-        base = np.full(len(a), run_max, dtype=np.int64)
-        if last_a is not None:
-            base[a == last_a] = max_before_last
-        local = np.maximum(prior, base)
-        tail_first = first[-1]
-        if last_a is None or a[-1] != last_a:
-            inside = cm[tail_first - 1] if tail_first > 0 else _NONE
-            max_before_last = max(run_max, inside)
-        last_a = a[-1]
-        run_max = max(run_max, cm[-1])
-        out = pdf[["partition", "offset", "e_us", "a_us", "pid"]].copy()
-        out["local_hw"] = local
-        yield out
-
-
 def late_arrivals(valid: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Valid records that arrive behind the feed's high-water mark by more
     than ``lateness``.
 
     A record's high-water mark is the largest event time among records with a
-    strictly earlier arrival: a prefix maximum over arrival order. It runs as
-    a distributed scan: records are range-partitioned by arrival (equal
-    arrivals share a partition) and written to the checkpoint folder, each
-    partition is scanned in order with Arrow batches, and the maximum of all
-    earlier partitions (one row per partition) is added from a small table.
+    strictly earlier arrival: a prefix maximum over arrival order, computed
+    as a distributed scan. Records are range-partitioned by arrival (equal
+    arrivals share a partition, partition ids ascend with arrival) and
+    written once, narrow and compressed, to the checkpoint folder, which
+    cuts the lineage and fixes the partitioning for the two reads below.
+    Within each range partition a window with the frame ``RANGE BETWEEN
+    UNBOUNDED PRECEDING AND 1 PRECEDING`` on arrival microseconds gives the
+    largest event time strictly earlier; the largest event time of all
+    earlier partitions comes from a table of one row per partition.
     """
     spark = valid.sparkSession
-    checkpoint_root(spark)
-    ship_by_value(__name__)
-    lateness_us = F.expr(f"INTERVAL {lateness}")
-    narrow = valid.select(
-        "partition",
-        "offset",
-        F.unix_micros("event_time").alias("e_us"),
-        F.unix_micros("arrived").alias("a_us"),
+    path = scratch_path(spark, "arrival-order")
+    (
+        valid.select(
+            "partition",
+            "offset",
+            F.unix_micros("event_time").alias("e_us"),
+            F.unix_micros("arrived").alias("a_us"),
+        )
+        .repartitionByRange("a_us")
+        .withColumn("pid", F.spark_partition_id())
+        .write.parquet(path)
+    )
+    ordered = spark.read.parquet(path)
+    # One row per range partition: a bound fixed by the partition count.
+    carry = (
+        ordered.groupBy("pid")
+        .agg(F.max("e_us").alias("part_max"))
+        .withColumn(
+            "carry",
+            F.max("part_max").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        .select("pid", "carry")
     )
-    ranged = narrow.repartitionByRange("a_us").sortWithinPartitions("a_us").checkpoint()
-    with_pid = ranged.withColumn("pid", F.spark_partition_id())
-    per_part = with_pid.groupBy("pid").agg(F.max("e_us").alias("part_max"))
-    # One row per partition, a bound fixed by the partition count.
-    carry = per_part.withColumn(
-        "carry",
-        F.max("part_max").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("pid", "carry")
-    scanned = with_pid.mapInPandas(_strictly_earlier_max, _SCAN_SCHEMA)
-    hw = F.greatest(
-        F.when(F.col("local_hw") != F.lit(_NONE), F.col("local_hw")), F.col("carry")
+    earlier = Window.partitionBy("pid").orderBy("a_us").rangeBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("local_hw", F.max("e_us").over(earlier))
+    out = local.join(F.broadcast(carry), "pid", "left").withColumn(
+        "hw_us", F.greatest("local_hw", "carry")
     )
-    out = scanned.join(F.broadcast(carry), "pid", "left").withColumn("hw_us", hw)
     out = out.where(
         F.col("hw_us").isNotNull()
-        & (F.timestamp_micros("e_us") <= F.timestamp_micros("hw_us") - lateness_us)
+        & (F.timestamp_micros("e_us") <= F.timestamp_micros("hw_us") - F.expr(f"INTERVAL {lateness}"))
     )
     return out.select(
         "partition",
