@@ -10,7 +10,7 @@ from tickstream.functions.json import payload_text
 from tickstream.functions.time import utc_floor
 from tickstream.operators.ticks import complete, decode_records, is_valid
 from tickstream.schema import RECORD_KEY, TICK_KEY
-from tickstream.session import checkpoint_root
+from tickstream.session import scratch_path
 
 # Structure-only view of a payload: every field as text, so a field of the
 # wrong type never marks the record corrupt; only malformed JSON or a payload
@@ -75,10 +75,13 @@ def quality_by_arrival_minute(topic: DataFrame) -> DataFrame:
     per_record = per_record.withColumn("is_complete", complete(per_record)).withColumn(
         "is_valid", F.col("is_complete") & F.coalesce(is_valid(), F.lit(False))
     )
-    # Both counts below read the narrow per-record rows; writing them once to
-    # the checkpoint folder saves decoding and shuffling the feed twice.
-    checkpoint_root(topic.sparkSession)
-    per_record = per_record.checkpoint()
+    # Both counts below read the narrow per-record rows; writing them once,
+    # compressed, to the checkpoint folder saves decoding and shuffling the
+    # feed twice and cuts the lineage.
+    spark = topic.sparkSession
+    path = scratch_path(spark, "record-quality")
+    per_record.write.parquet(path)
+    per_record = spark.read.parquet(path)
     counts = per_record.groupBy("minute_start").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(~F.col("is_complete")).alias("incomplete"),
