@@ -228,3 +228,19 @@ def test_quality_counts_match_bruteforce(spark, odd):
     got = {r.minute_start: [r.records, r.incomplete, r.invalid, r.duplicates, r.kept]
            for r in monitoring.window_quality_counts(spark, odd).collect()}
     assert got == want
+
+
+def test_resume_job_appends_only_uncommitted_records(spark, sf0001):
+    from tickstream.plans.layers import read_layer, resume_bronze
+    from tickstream.session import scratch_path
+    from tickstream.sources.catalog import topic_archive
+    from tickstream.sources.tables import Layout
+
+    layout = Layout(scratch_path(spark, "resume-test"))
+    progress = spark.read.parquet(table_path(sf0001, "stream_progress"))
+    resume_bronze(topic_archive(spark, sf0001), progress, layout)
+    appended = read_layer(spark, layout, "bronze").select("timestamp", "price", "volume", "event_time")
+    pending = monitoring.bronze_resume_after_stop(spark, sf0001).select(
+        "timestamp", "price", "volume", "event_time")
+    assert appended.count() == pending.count()
+    assert appended.exceptAll(pending).count() == 0

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.operators.aggregate import summarize
+from tickstream.operators.monitoring import resume_point
 from tickstream.operators.ticks import bronze, silver
 from tickstream.schema import BRONZE, GOLD, SILVER
 from tickstream.sources.tables import Layout, append_batch, read_table, replace_batch
@@ -48,3 +49,12 @@ def run_layers(topic: DataFrame, layout: Layout, clock=None, duration: str = "1
 def read_layer(spark: SparkSession, layout: Layout, layer: str) -> DataFrame:
     schema = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}[layer]
     return read_table(spark, layout.table(layer), layout.fmt, schema)
+
+
+def resume_bronze(topic: DataFrame, offsets_log: DataFrame, layout: Layout, clock=None) -> None:
+    """Append to the bronze table the records a stopped bronze query had not
+    committed: per partition, from the end offset of its last committed batch
+    (the planned but uncommitted batch is re-run with its recorded offsets),
+    from offset 0 for partitions the log does not know."""
+    pending = resume_point(topic, offsets_log)
+    append_batch(bronze(pending, clock), layout.table("bronze"), layout.fmt)
