@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstream.operators.aggregate import summarize
 from tickstream.operators.monitoring import resume_point
 from tickstream.operators.ticks import bronze, silver
-from tickstream.schema import BRONZE, GOLD, SILVER
-from tickstream.sources.tables import Layout, append_batch, read_table, replace_batch
+from tickstream.schema import BRONZE, SILVER
+from tickstream.sources.tables import LAYER_SCHEMAS, Layout, append_batch, read_table, replace_batch
 
 
 def run_bronze(topic: DataFrame, layout: Layout, clock=None, epoch_unit: str = "auto") -> None:
@@ -47,8 +47,8 @@ def run_layers(topic: DataFrame, layout: Layout, clock=None, duration: str = "1
 
 
 def read_layer(spark: SparkSession, layout: Layout, layer: str) -> DataFrame:
-    schema = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}[layer]
-    return read_table(spark, layout.table(layer), layout.fmt, schema)
+    """Batch read of one layer table of ``layout`` with its schema."""
+    return read_table(spark, layout.table(layer), layout.fmt, LAYER_SCHEMAS[layer])
 
 
 def resume_bronze(topic: DataFrame, offsets_log: DataFrame, layout: Layout, clock=None) -> None:
