@@ -179,3 +179,14 @@ def test_history_and_live_counts_shared_ticks_once(spark, sf0001):
     pooled = plans.history_and_live_gold(spark, sf0001)
     total = pooled.agg(F.sum("total_volume")).collect()[0][0]
     assert total is not None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_column_mapping_matches_expected_sql(spark, data_dir, folder):
+    from sqlcheck import same_rows
+
+    path = f"{data_dir}/{folder}"
+    only_spark, only_sql = same_rows(
+        plans.csv_column_mapping(spark, path), path, plans.COLUMN_MAPPING_SQL, ["history_lines"]
+    )
+    assert not only_spark and not only_sql

@@ -130,3 +130,35 @@ def backfill_files(spark: SparkSession, path: str, layout: Layout, clock=None) -
     """Backfill bar files stored under ``path`` (plain or gzip, chosen by file
     extension) into ``layout``; returns the missing-columns report."""
     return backfill(spark, read_lines(spark, path), layout, clock)
+
+
+# Expected-result SQL (DuckDB dialect) for the column mapping over the view
+# history_lines. It splits the header on plain commas, so it states the
+# result for headers without quoted fields.
+COLUMN_MAPPING_SQL = """
+WITH h AS (
+  SELECT file_id, string_split(regexp_replace(line, '\\r$', ''), ',') AS header
+  FROM history_lines
+  WHERE line_no = 1),
+p AS (
+  SELECT file_id,
+    CASE WHEN list_contains(header, 'timestamp') THEN 'timestamp' ELSE coalesce(
+      list_filter(header, lambda x: lower(x) = 'open time')[-1],
+      list_filter(header, lambda x: lower(x) = 'open_time')[-1],
+      list_filter(header, lambda x: lower(x) = 'timestamp')[-1],
+      list_filter(header, lambda x: lower(x) = 'time')[-1]) END AS time_column,
+    CASE WHEN list_contains(header, 'price') THEN 'price' ELSE coalesce(
+      list_filter(header, lambda x: lower(x) = 'close')[-1],
+      list_filter(header, lambda x: lower(x) = 'price')[-1]) END AS price_column,
+    CASE WHEN list_contains(header, 'volume') THEN 'volume' ELSE coalesce(
+      list_filter(header, lambda x: lower(x) = 'volume')[-1],
+      list_filter(header, lambda x: lower(x) = 'basevolume')[-1],
+      list_filter(header, lambda x: lower(x) = 'base_volume')[-1],
+      list_filter(header, lambda x: lower(x) = 'taker_buy_base_asset_volume')[-1]) END AS volume_column
+  FROM h)
+SELECT file_id, time_column, price_column, volume_column,
+       list_filter([CASE WHEN time_column IS NULL THEN 'timestamp' END,
+                    CASE WHEN price_column IS NULL THEN 'price' END,
+                    CASE WHEN volume_column IS NULL THEN 'volume' END], lambda x: x IS NOT NULL) AS missing
+FROM p
+"""
