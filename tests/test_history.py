@@ -181,12 +181,18 @@ def test_history_and_live_counts_shared_ticks_once(spark, sf0001):
     assert total is not None
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_column_mapping_matches_expected_sql(spark, data_dir, folder):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (plans.csv_column_mapping, plans.COLUMN_MAPPING_SQL),
+        (plans.csv_typed_rows, plans.TYPED_ROWS_SQL),
+        (plans.history_rejected_rows, plans.REJECTED_ROWS_SQL),
+    ],
+)
+def test_matches_expected_sql(spark, data_dir, folder, query, sql):
     from sqlcheck import same_rows
 
     path = f"{data_dir}/{folder}"
-    only_spark, only_sql = same_rows(
-        plans.csv_column_mapping(spark, path), path, plans.COLUMN_MAPPING_SQL, ["history_lines"]
-    )
+    only_spark, only_sql = same_rows(query(spark, path), path, sql, ["history_lines"])
     assert not only_spark and not only_sql

@@ -162,3 +162,73 @@ SELECT file_id, time_column, price_column, volume_column,
                     CASE WHEN volume_column IS NULL THEN 'volume' END], lambda x: x IS NOT NULL) AS missing
 FROM p
 """
+
+
+# Expected-result SQL (DuckDB dialect) for typed rows and rejected rows over
+# the view history_lines. Records split on plain commas and lose enclosing
+# quotes, so it states the result for files whose fields hold no commas.
+_TYPED_CANDIDATES_SQL = """
+WITH lines AS (
+  SELECT file_id, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM history_lines),
+split AS (
+  SELECT file_id, line_no, line, text,
+         list_transform(string_split(text, ','), lambda f:
+           CASE WHEN length(f) >= 2 AND f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END)
+           AS fields
+  FROM lines),
+mapping AS (
+  SELECT file_id, fields AS header,
+    CASE WHEN list_contains(fields, 'timestamp') THEN 'timestamp' ELSE coalesce(
+      list_filter(fields, lambda x: lower(x) = 'open time')[-1],
+      list_filter(fields, lambda x: lower(x) = 'open_time')[-1],
+      list_filter(fields, lambda x: lower(x) = 'timestamp')[-1],
+      list_filter(fields, lambda x: lower(x) = 'time')[-1]) END AS t,
+    CASE WHEN list_contains(fields, 'price') THEN 'price' ELSE coalesce(
+      list_filter(fields, lambda x: lower(x) = 'close')[-1],
+      list_filter(fields, lambda x: lower(x) = 'price')[-1]) END AS p,
+    CASE WHEN list_contains(fields, 'volume') THEN 'volume' ELSE coalesce(
+      list_filter(fields, lambda x: lower(x) = 'volume')[-1],
+      list_filter(fields, lambda x: lower(x) = 'basevolume')[-1],
+      list_filter(fields, lambda x: lower(x) = 'base_volume')[-1],
+      list_filter(fields, lambda x: lower(x) = 'taker_buy_base_asset_volume')[-1]) END AS v
+  FROM split WHERE line_no = 1),
+recs AS (
+  SELECT s.file_id, s.line_no, s.line,
+         s.fields[len(m.header) - list_position(list_reverse(m.header), m.t) + 1] AS time_text,
+         s.fields[len(m.header) - list_position(list_reverse(m.header), m.p) + 1] AS price_text,
+         s.fields[len(m.header) - list_position(list_reverse(m.header), m.v) + 1] AS volume_text
+  FROM split s JOIN mapping m ON s.file_id = m.file_id
+  WHERE s.line_no > 1 AND s.text <> ''
+    AND m.t IS NOT NULL AND m.p IS NOT NULL AND m.v IS NOT NULL),
+trimmed AS (
+  SELECT *, regexp_replace(price_text, '^\\s+|\\s+$', '', 'g') AS pt,
+            regexp_replace(volume_text, '^\\s+|\\s+$', '', 'g') AS vt
+  FROM recs),
+typed AS (
+  SELECT file_id, line_no, line, time_text,
+    CASE WHEN regexp_full_match(pt, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(pt AS DOUBLE)
+         WHEN lower(regexp_replace(pt, '^[+-]', '')) = 'nan' THEN 'NaN'::DOUBLE
+         WHEN lower(regexp_replace(pt, '^[+-]', '')) IN ('inf', 'infinity')
+           THEN CASE WHEN pt LIKE '-%' THEN '-Infinity'::DOUBLE ELSE 'Infinity'::DOUBLE END
+    END AS price,
+    CASE WHEN regexp_full_match(vt, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(vt AS DOUBLE)
+         WHEN lower(regexp_replace(vt, '^[+-]', '')) = 'nan' THEN 'NaN'::DOUBLE
+         WHEN lower(regexp_replace(vt, '^[+-]', '')) IN ('inf', 'infinity')
+           THEN CASE WHEN vt LIKE '-%' THEN '-Infinity'::DOUBLE ELSE 'Infinity'::DOUBLE END
+    END AS volume
+  FROM trimmed)
+"""
+
+TYPED_ROWS_SQL = _TYPED_CANDIDATES_SQL + """
+SELECT file_id, line_no, time_text AS "timestamp", price, volume
+FROM typed
+WHERE price IS NOT NULL AND volume IS NOT NULL
+"""
+
+REJECTED_ROWS_SQL = _TYPED_CANDIDATES_SQL + """
+SELECT file_id, line_no, line, CASE WHEN price IS NULL THEN 'price' ELSE 'volume' END AS reason
+FROM typed
+WHERE price IS NULL OR volume IS NULL
+"""
