@@ -140,3 +140,16 @@ def test_ingest_stamp_uses_clock(spark, sf0001):
     assert stamped.select("ingest_ts").distinct().collect()[0][0] == clock
     live = feed.ingest_stamp(spark, sf0001)
     assert live.select("ingest_ts").distinct().count() == 1
+
+
+def test_live_layers_are_partitioned_by_utc_event_date(spark, sf0001):
+    layout = Layout(scratch_path(spark, "partitioned"))
+    run_layers(feed.topic_archive(spark, sf0001), layout)
+    silver = spark.read.parquet(layout.table("silver"))
+    assert "event_date" in silver.columns
+    day = silver.select(F.min("event_date")).collect()[0][0]
+    pruned = silver.where(F.col("event_date") == F.lit(day))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert pruned.where(F.to_date(F.col("event_time")) != F.col("event_date")).count() == 0
+    assert read_layer(spark, layout, "silver").columns == ["timestamp", "price", "volume", "event_time", "ingest_ts"]

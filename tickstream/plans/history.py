@@ -111,7 +111,8 @@ def backfill(spark: SparkSession, lines: DataFrame, layout: Layout, clock=None)
 
 def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the history into a fresh layout; return its gold table."""
-    layout = Layout(scratch_path(spark, "history"))
+    # Years of one-minute bars: no date partitions, to avoid many small files.
+    layout = Layout(scratch_path(spark, "history"), partition_by=())
     backfill(spark, _lines(spark, folder), layout)
     return read_table(spark, layout.table("gold"), layout.fmt, GOLD)
 

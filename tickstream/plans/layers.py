@@ -20,7 +20,7 @@ from tickstream.sources.tables import LAYER_SCHEMAS, Layout, append_batch, read_
 
 def run_bronze(topic: DataFrame, layout: Layout, clock=None, epoch_unit: str = "auto") -> None:
     """Append bronze rows of the topic records to the bronze table."""
-    append_batch(bronze(topic, clock, epoch_unit), layout.table("bronze"), layout.fmt)
+    append_batch(bronze(topic, clock, epoch_unit), layout.table("bronze"), layout.fmt, layout.partition_by)
 
 
 def run_silver(spark: SparkSession, layout: Layout, finite_only: bool = False) -> None:
@@ -29,7 +29,7 @@ def run_silver(spark: SparkSession, layout: Layout, finite_only: bool = False) -
     The batch form has no lateness cut-off: out-of-order ticks all stay.
     """
     rows = read_table(spark, layout.table("bronze"), layout.fmt, BRONZE)
-    append_batch(silver(rows, finite_only), layout.table("silver"), layout.fmt)
+    append_batch(silver(rows, finite_only), layout.table("silver"), layout.fmt, layout.partition_by)
 
 
 def run_gold(spark: SparkSession, layout: Layout, duration: str = "1 minute") -> None:
@@ -57,4 +57,4 @@ def resume_bronze(topic: DataFrame, offsets_log: DataFrame, layout: Layout, cloc
     (the planned but uncommitted batch is re-run with its recorded offsets),
     from offset 0 for partitions the log does not know."""
     pending = resume_point(topic, offsets_log)
-    append_batch(bronze(pending, clock), layout.table("bronze"), layout.fmt)
+    append_batch(bronze(pending, clock), layout.table("bronze"), layout.fmt, layout.partition_by)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tickstream.functions.time import utc_date
 from tickstream.schema import BRONZE, GOLD, SILVER
 from tickstream.session import join_path
 
@@ -23,11 +24,19 @@ LAYER_SCHEMAS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 
 @dataclass(frozen=True)
 class Layout:
-    """Paths and format of one set of layer tables."""
+    """Paths, format and partitioning of one set of layer tables.
+
+    ``partition_by`` names the columns that partition the append-only layers
+    (bronze and silver); by default the UTC event date, so a reader of some
+    days prunes the others and a rebuild can replace single days. A layout
+    covering years of one-minute bars may prefer none, to avoid many small
+    files.
+    """
 
     base: str
     checkpoint_base: str | None = None
     fmt: str = "parquet"
+    partition_by: tuple[str, ...] = ("event_date",)
 
     def table(self, layer: str) -> str:
         return join_path(self.base, layer)
@@ -36,12 +45,23 @@ class Layout:
         return join_path(self.checkpoint_base or join_path(self.base, "_checkpoints"), layer)
 
 
+def with_partition_columns(df: DataFrame, partition_by) -> DataFrame:
+    """Add the derived partition columns a layout names (``event_date``: the
+    UTC date of ``event_time``)."""
+    if "event_date" in partition_by and "event_date" not in df.columns:
+        df = df.withColumn("event_date", utc_date("event_time"))
+    return df
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None):
     """Batch read of a layer table."""
     reader = spark.read.format(fmt)
     if schema is not None and fmt != "delta":
         reader = reader.schema(schema)
-    return reader.load(path)
+    df = reader.load(path)
+    # Partition columns come back from the folder names; the layer's own
+    # columns are the schema's.
+    return df.select(*schema.fieldNames()) if schema is not None else df
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options):
@@ -53,12 +73,15 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, fmt: str =
     reader = spark.readStream.format(fmt).options(**options)
     if fmt != "delta":
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(path).select(*schema.fieldNames())
 
 
-def append_batch(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append a batch DataFrame to a table."""
-    df.write.format(fmt).mode("append").save(path)
+def append_batch(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
+    """Append a batch DataFrame to a table, partitioned by ``partition_by``."""
+    writer = with_partition_columns(df, partition_by).write.format(fmt).mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
 
 
 def replace_batch(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -69,18 +92,23 @@ def replace_batch(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
-def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger=None):
-    """Start a streaming query appending each micro-batch to a table.
+def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger=None,
+                  partition_by=()):
+    """Start a streaming query appending each micro-batch to a table,
+    partitioned by ``partition_by``.
 
     ``trigger`` is a mapping for ``DataStreamWriter.trigger``, for example
     ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``.
     """
     writer = (
-        df.writeStream.format(fmt)
+        with_partition_columns(df, partition_by)
+        .writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer.start(path)
 
 

@@ -56,6 +56,7 @@ def start_bronze(topic_stream: DataFrame, layout: Layout, trigger=None, **option
         layout.checkpoint("bronze"),
         layout.fmt,
         trigger or EVERY_10_SECONDS,
+        layout.partition_by,
     )
 
 
@@ -78,6 +79,7 @@ def start_silver(spark: SparkSession, layout: Layout, lateness: str = "10 minute
         layout.checkpoint("silver"),
         layout.fmt,
         trigger or EVERY_10_SECONDS,
+        layout.partition_by,
     )
 
 
