@@ -176,9 +176,35 @@ def test_backfill_reports_missing_columns_and_counts_bars_once(spark, sf001):
 
 
 def test_history_and_live_counts_shared_ticks_once(spark, sf0001):
-    pooled = plans.history_and_live_gold(spark, sf0001)
-    total = pooled.agg(F.sum("total_volume")).collect()[0][0]
-    assert total is not None
+    from tickstream.plans import feed
+
+    pooled = plans.history_and_live_gold(spark, sf0001).alias("p")
+    live = feed.gold_direct(spark, sf0001).alias("l")
+    hist = plans.history_backfill(spark, sf0001).alias("h")
+    only_live = pooled.join(live, "window").join(hist, "window", "left_anti")
+    only_hist = pooled.join(hist, "window").join(live, "window", "left_anti")
+
+    def differ(a, b):
+        return ~F.coalesce(
+            (F.abs(F.col(f"{a}.total_volume") - F.col(f"{b}.total_volume"))
+             <= 1e-9 * F.abs(F.col(f"{b}.total_volume")))
+            | (F.isnan(f"{a}.total_volume") & F.isnan(f"{b}.total_volume")),
+            F.lit(False),
+        )
+
+    assert only_live.count() > 0 and only_hist.count() > 0
+    assert only_live.where(differ("p", "l")).count() == 0
+    assert only_hist.where(differ("p", "h")).count() == 0
+    windows = pooled.select("window").distinct().count()
+    assert windows == live.select("window").union(hist.select("window")).distinct().count()
+    # Windows fed by both: shared ticks count once, none is lost.
+    both = pooled.join(live, "window").join(hist, "window").select(
+        F.col("p.total_volume").alias("p"), F.col("l.total_volume").alias("l"),
+        F.col("h.total_volume").alias("h"))
+    finite = both.where(~F.isnan("p") & ~F.isnan("l") & ~F.isnan("h") & (F.abs("p") != float("inf")))
+    for p_, l_, h_ in finite.collect():
+        assert max(l_, h_) - 1e-9 * abs(p_) <= p_ <= l_ + h_ + 1e-9 * abs(p_)
+
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
