@@ -211,6 +211,7 @@ def test_history_and_live_counts_shared_ticks_once(spark, sf0001):
 @pytest.mark.parametrize(
     "query, sql",
     [
+        (plans.csv_history_scan, plans.HISTORY_SCAN_SQL),
         (plans.csv_column_mapping, plans.COLUMN_MAPPING_SQL),
         (plans.csv_typed_rows, plans.TYPED_ROWS_SQL),
         (plans.history_rejected_rows, plans.REJECTED_ROWS_SQL),

@@ -233,3 +233,25 @@ SELECT file_id, line_no, line, CASE WHEN price IS NULL THEN 'price' ELSE 'volume
 FROM typed
 WHERE price IS NULL OR volume IS NULL
 """
+
+# The records of every file as header-name maps, split as above.
+HISTORY_SCAN_SQL = """
+WITH lines AS (
+  SELECT file_id, line_no, regexp_replace(line, '\\r$', '') AS text FROM history_lines),
+split AS (
+  SELECT file_id, line_no, text,
+         list_transform(string_split(text, ','), lambda f:
+           CASE WHEN length(f) >= 2 AND f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END)
+           AS fields
+  FROM lines),
+heads AS (
+  SELECT file_id, fields AS header,
+         list_filter(range(1, len(fields) + 1),
+                     lambda i: NOT list_contains(fields[i + 1:], fields[i])) AS keep
+  FROM split WHERE line_no = 1)
+SELECT s.file_id, s.line_no,
+       map(list_transform(h.keep, lambda i: h.header[i]),
+           list_transform(h.keep, lambda i: s.fields[i])) AS fields
+FROM split s JOIN heads h ON s.file_id = h.file_id
+WHERE s.line_no > 1 AND s.text <> ''
+"""
