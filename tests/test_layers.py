@@ -142,8 +142,8 @@ def test_ingest_stamp_uses_clock(spark, sf0001):
     assert live.select("ingest_ts").distinct().count() == 1
 
 
-def test_live_layers_are_partitioned_by_utc_event_date(spark, sf0001):
-    layout = Layout(scratch_path(spark, "partitioned"))
+def test_layers_can_be_partitioned_by_utc_event_date(spark, sf0001):
+    layout = Layout(scratch_path(spark, "partitioned"), partition_by=("event_date",))
     run_layers(feed.topic_archive(spark, sf0001), layout)
     silver = spark.read.parquet(layout.table("silver"))
     assert "event_date" in silver.columns

@@ -27,16 +27,17 @@ class Layout:
     """Paths, format and partitioning of one set of layer tables.
 
     ``partition_by`` names the columns that partition the append-only layers
-    (bronze and silver); by default the UTC event date, so a reader of some
-    days prunes the others and a rebuild can replace single days. A layout
-    covering years of one-minute bars may prefer none, to avoid many small
-    files.
+    (bronze and silver). ``("event_date",)``, the UTC event date, lets a
+    reader of some days prune the others and a rebuild replace single days;
+    it costs a sort by day in every writing task and a file per task and
+    day, so it pays off for large deployments with many days, not for small
+    or short runs, and the default is none.
     """
 
     base: str
     checkpoint_base: str | None = None
     fmt: str = "parquet"
-    partition_by: tuple[str, ...] = ("event_date",)
+    partition_by: tuple[str, ...] = ()
 
     def table(self, layer: str) -> str:
         return join_path(self.base, layer)
