@@ -81,3 +81,19 @@ def test_spot_check_sample_size_and_matches(spark, sf001):
     self_check = serve.spot_check(fresh, valid, fraction=0.2, seed=3)
     assert self_check.count() > 0
     assert self_check.where(~F.col("matches")).count() == 0
+
+
+def test_empty_folder_is_no_data_but_a_corrupt_table_fails(spark, tmp_path):
+    import pytest
+
+    from tickstream.sources.tables import read_gold
+
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    assert read_gold(spark, str(empty)).count() == 0
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    # Made-up bytes that are not a Parquet file.
+    (broken / "part-00000.parquet").write_bytes(b"not parquet at all")
+    with pytest.raises(Exception):
+        read_gold(spark, str(broken)).count()
