@@ -1,6 +1,7 @@
 import math
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
@@ -64,11 +65,13 @@ def test_encode_roundtrip_keeps_non_finite(spark):
         assert all(_same(a, b) for a, b in zip(want, (got.timestamp, got.price, got.volume)))
 
 
-def test_decode_matches_python_json(spark, sf001):
-    table = pq.read_table(table_path(sf001, "tick_messages"), columns=["partition", "offset", "value"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_python_json(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    table = pq.read_table(table_path(path, "tick_messages"), columns=["partition", "offset", "value"])
     want = {(r["partition"], r["offset"]): bf.decode(r["value"]) for r in table.to_pylist()}
     got = {(r.partition, r.offset): (r.timestamp, r.price, r.volume)
-           for r in feed.json_decode(spark, sf001).collect()}
+           for r in feed.json_decode(spark, path).collect()}
     assert got.keys() == want.keys()
     bad = [k for k in want if not all(_same(a, b) for a, b in zip(got[k], want[k]))]
     assert not bad

@@ -153,3 +153,13 @@ def test_layers_can_be_partitioned_by_utc_event_date(spark, sf0001):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert pruned.where(F.to_date(F.col("event_time")) != F.col("event_date")).count() == 0
     assert read_layer(spark, layout, "silver").columns == ["timestamp", "price", "volume", "event_time", "ingest_ts"]
+
+
+def test_future_guard_on_feed_drops_only_ticks_past_the_bound(spark, sf001):
+    valid = feed.valid_ticks(spark, sf001)
+    kept = feed.future_tick_guard(spark, sf001)
+    bound = datetime(2024, 3, 11, 1, 0)
+    dropped = valid.join(kept.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    assert dropped.count() >= 1
+    assert dropped.where(F.col("event_time") <= F.lit(bound)).count() == 0
+    assert kept.where(F.col("event_time") > F.lit(bound)).count() == 0
