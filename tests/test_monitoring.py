@@ -244,3 +244,20 @@ def test_resume_job_appends_only_uncommitted_records(spark, sf0001):
         "timestamp", "price", "volume", "event_time")
     assert appended.count() == pending.count()
     assert appended.exceptAll(pending).count() == 0
+
+
+def test_burst_minute_shows_in_every_partition(spark, sf001):
+    rows = monitoring.ingest_throughput(spark, sf001)
+    per_minute = rows.groupBy("minute_start").agg(F.sum("records").alias("n"), F.count("*").alias("parts"))
+    burst = per_minute.orderBy(F.col("n").desc()).first()
+    partitions = rows.select("partition").distinct().count()
+    assert burst.parts == partitions
+    assert rows.agg(F.sum("records")).collect()[0][0] == feed.ingest_stamp(spark, sf001).count()
+
+
+def test_batch_records_sum_to_last_end_offsets(spark, sf001):
+    report = monitoring.batch_progress_report(spark, sf001)
+    progress = spark.read.parquet(table_path(sf001, "stream_progress"))
+    last_ends = progress.groupBy("partition").agg(F.max("end_offset").alias("e")).agg(F.sum("e")).collect()[0][0]
+    assert report.agg(F.sum("input_records")).collect()[0][0] == last_ends
+    assert report.count() == progress.select("batch_id").distinct().count()
