@@ -163,3 +163,17 @@ def test_future_guard_on_feed_drops_only_ticks_past_the_bound(spark, sf001):
     assert dropped.count() >= 1
     assert dropped.where(F.col("event_time") <= F.lit(bound)).count() == 0
     assert kept.where(F.col("event_time") > F.lit(bound)).count() == 0
+
+
+def test_flagship_laws_and_gold_replacement(spark, sf0001):
+    from tickstream.plans.layers import run_gold
+
+    layout = Layout(scratch_path(spark, "laws"))
+    run_layers(feed.topic_archive(spark, sf0001), layout)
+    silver = read_layer(spark, layout, "silver")
+    gold = flatten(read_layer(spark, layout, "gold"))
+    minutes = silver.select(F.date_trunc("minute", "event_time")).distinct().count()
+    assert gold.count() == minutes
+    assert _close(gold.agg(F.sum("total_volume")).collect()[0][0], silver.agg(F.sum("volume")).collect()[0][0])
+    run_gold(spark, layout)
+    assert read_layer(spark, layout, "gold").count() == minutes
