@@ -223,3 +223,28 @@ def test_matches_expected_sql(spark, data_dir, folder, query, sql):
     path = f"{data_dir}/{folder}"
     only_spark, only_sql = same_rows(query(spark, path), path, sql, ["history_lines"])
     assert not only_spark and not only_sql
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_gold_matches_python(spark, data_dir, folder):
+    import bruteforce as bf
+
+    path = f"{data_dir}/{folder}"
+    typed, _ = _python_typed(pq.read_table(table_path(path, "history_lines")).to_pylist())
+    silver = {}
+    for ts, price, volume in typed.values():
+        et = bf.event_time(ts)
+        if et is None or not ((price > 0 or math.isnan(price)) and (volume >= 0 or math.isnan(volume))):
+            continue
+        key = (ts, "nan" if math.isnan(price) else price, "nan" if math.isnan(volume) else volume, et)
+        silver.setdefault(key, (price, volume, et))
+    sums = {}
+    for price, volume, et in silver.values():
+        start = et.replace(second=0, microsecond=0, tzinfo=None)
+        n, ps, vs = sums.get(start, (0, 0.0, 0.0))
+        sums[start] = (n + 1, ps + price, vs + volume)
+    got = {r.window.start: (r.avg_price, r.total_volume) for r in plans.history_backfill(spark, path).collect()}
+    assert got.keys() == sums.keys()
+    for k, (n, ps, vs) in sums.items():
+        for a, b in zip(got[k], (ps / n, vs)):
+            assert (math.isnan(a) and math.isnan(b)) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
