@@ -186,3 +186,16 @@ def test_copy_stream_restart_repeats_nothing(spark, sf0001, tmp_path):
     copied = read_table(spark, copy, "parquet", BRONZE)
     assert copied.count() == source.count()
     assert copied.exceptAll(source).count() == 0
+
+
+def test_complete_mode_gold_keeps_late_rows(spark, tmp_path):
+    batches = [
+        [("12:00:00", "a"), ("12:00:00", "a"), ("12:30:00", "b")],
+        [("12:05:00", "late1"), ("12:30:00", "b"), ("12:00:00", "a")],
+        [("12:06:00", "late2"), ("12:20:00", "edge"), ("12:20:01", "in"), ("12:31:00", "c")],
+    ]
+    layout = Layout(str(tmp_path / "layers"))
+    _write_batches(layout.table("silver"), [_bronze_table(b) for b in batches])
+    jobs.run_to_end(jobs.start_gold(spark, layout, trigger=NOW))
+    got = {r.window.start.strftime("%H:%M"): r.total_volume for r in read_table(spark, layout.table("gold")).collect()}
+    assert got == {"12:00": 3.0, "12:05": 1.0, "12:06": 1.0, "12:20": 2.0, "12:30": 2.0, "12:31": 1.0}
