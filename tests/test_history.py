@@ -248,3 +248,8 @@ def test_backfill_gold_matches_python(spark, data_dir, folder):
     for k, (n, ps, vs) in sums.items():
         for a, b in zip(got[k], (ps / n, vs)):
             assert (math.isnan(a) and math.isnan(b)) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
+
+
+def test_publish_is_in_file_and_line_order(spark, sf001):
+    keys = [(r.file_id, r.line_no) for r in plans.history_publish(spark, sf001).select("file_id", "line_no").collect()]
+    assert keys == sorted(keys) and len(keys) == len(set(keys))
