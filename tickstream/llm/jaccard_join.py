@@ -213,44 +213,40 @@ def jaccard_groups(
             )
 
     small = broadcast_up_to(wanted.withColumnRenamed("doc_id", "own_id"), BROADCAST_ROWS)
-    dealt = stored(
-        texts.join(small, F.col("doc_id").eqNullSafe(F.col("own_id")))
-        .mapInArrow(ordered_sets, "cluster long, blocks long, block long, node long, grams array<long>")
-        .groupBy("cluster", "blocks", "block")
-        .agg(F.collect_list("node").alias("nodes"), F.collect_list("grams").alias("sets")),
-        "blocks",
-    )
-    other = dealt.select(
-        "cluster", F.col("block").alias("with"), F.col("nodes").alias("nodes2"), F.col("sets").alias("sets2")
+    dealt = texts.join(small, F.col("doc_id").eqNullSafe(F.col("own_id"))).mapInArrow(
+        ordered_sets, "cluster long, blocks long, block long, node long, grams array<long>"
     )
+    # One row for each pair of blocks in a cluster; most clusters are a single block.
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     pairs = (
-        dealt.where("block + 1 < blocks")
-        .withColumn("with", F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)))
-        .join(other, ["cluster", "with"])
-        .select("nodes", "sets", "nodes2", "sets2")
+        dealt.withColumn("other", other)
+        .groupBy("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.collect_list("block").alias("block"), F.collect_list("node").alias("nodes"), F.collect_list("grams").alias("sets"))
     )
-    alone = dealt.select("nodes", "sets", F.lit(None).alias("nodes2"), F.lit(None).alias("sets2"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple[int, int, int]] = []
             for row in range(batch.num_rows):
-                nodes, sets_, nodes2, sets2 = (batch.column(c)[row] for c in range(4))
-                a = nodes.values.to_pylist()
-                left = [s.values.to_numpy() for s in sets_]
-                if nodes2.is_valid:
-                    b, right = nodes2.values.to_pylist(), [s.values.to_numpy() for s in sets2]
-                    linked = _linked(left, right, percent)
-                    found += [(y, y, n) for y, n in zip(b, linked.sum(axis=0).tolist()) if n]
-                else:
-                    b, linked = a, _linked(left, left, percent)
+                low, high = batch.column("low")[row].as_py(), batch.column("high")[row].as_py()
+                block, nodes = (batch.column(c)[row].values.to_numpy() for c in ("block", "nodes"))
+                sets_ = [s.values.to_numpy() for s in batch.column("sets")[row]]
+                sides = [np.flatnonzero(block == side) for side in (low, high)]
+                left, right = ([sets_[i] for i in side] for side in sides)
+                a, b = (nodes[side].tolist() for side in sides)
+                if not (left and right):
+                    continue
+                linked = _linked(left, right, percent)
+                if low == high:
                     np.fill_diagonal(linked, False)
+                else:
+                    found += [(y, y, n) for y, n in zip(b, linked.sum(axis=0).tolist()) if n]
                 found += [(x, x, n) for x, n in zip(a, linked.sum(axis=1).tolist()) if n]
                 found += [(a[x], b[y], 0) for x, y in _spanning(linked)]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "n"])
 
-    links = stored(alone.union(pairs).mapInArrow(link, "a long, b long, n long"), "links")
+    links = stored(pairs.mapInArrow(link, "a long, b long, n long"), "links")
     groups = connected_components(links)
     similar = links.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_similar"))
     grouped = stored(
