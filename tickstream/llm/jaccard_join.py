@@ -1,11 +1,12 @@
 """Similarity join of texts on the Jaccard measure of their word n-grams.
 
-All n-grams have one global order: rare ones first, by how many documents
-hold them, then by hash. Two sets that are similar enough must share an n-gram
-among the first few of both, so only those few are shuffled and compared; this
-gives clusters that hold every possible link. Inside a cluster the global
-order is cut into fragments. Each fragment gives a partial overlap for every
-pair of sets, and the sum over the fragments is the exact overlap.
+The global n-gram order is cut into fragments, and every fragment gets its part
+of all sets. N-grams that only one set holds can't be part of an overlap, so
+they end there. The rest have a second order, rare ones first: two sets that
+are similar enough must share an n-gram among the first few of both. Sets that
+do form clusters, which hold every possible link. In a cluster, each fragment
+of its n-grams gives a partial overlap for every pair of sets, and the sum over
+the fragments is the exact overlap.
 
 Equal sets are one node throughout, so copies cost one row each. A large
 cluster is dealt out in blocks, and a pair of blocks returns only as many
@@ -14,7 +15,6 @@ links as connect what it found to be linked, never all pairs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickstream.llm.components import connected_components
-from tickstream.llm.text import broadcast_up_to, stored, word_hashes
+from tickstream.llm.text import stored, word_hashes
 
-# Document counts are kept for this many groups of n-grams (a power of two).
-# Two megabytes at any size; they steer the order, not the result.
-COUNTED_GROUPS = 1 << 18
-# Sets in a block, and n-grams in a fragment of the global order.
+# N-grams in a fragment of the order, about, and the fewest fragments.
+FRAGMENT_NGRAMS = 4_000_000
+LEAST_FRAGMENTS = 64
+# Sets in a block of a cluster, and n-grams of a cluster compared at once.
 BLOCK_SETS = 128
-FRAGMENT_NGRAMS = 4096
-# Rows up to which the table of clustered documents is broadcast (16 bytes each).
-BROADCAST_ROWS = 1_000_000
+COMPARED_NGRAMS = 4096
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -59,33 +57,6 @@ def ngram_sets(words: pa.ListArray, size: int) -> Iterator[np.ndarray]:
         yield np.unique(grams)
 
 
-def _group(grams: np.ndarray) -> np.ndarray:
-    return (grams % np.uint64(COUNTED_GROUPS)).astype(np.int64)
-
-
-def _ordered(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """N-grams as keys that sort by the global order: six bits of rank, then the hash."""
-    return np.sort((ranks[_group(grams)] << np.uint64(58)) | (grams >> np.uint64(6)))
-
-
-def _document_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents hold an n-gram of each group, over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTED_GROUPS, dtype=np.int64)
-        for batch in batches:
-            for grams in ngram_sets(batch.column("words"), size):
-                np.add.at(total, _group(grams), 1)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["part", "held"])
-
-    counted = docs.select("words").mapInArrow(count, "part long, held long")
-    rows = counted.groupBy("part").agg(F.sum("held").alias("held")).toPandas()
-    total = np.zeros(COUNTED_GROUPS, dtype=np.int64)
-    total[rows["part"].to_numpy(dtype=np.int64)] = rows["held"].to_numpy()
-    return total
-
-
 def _node(grams: np.ndarray) -> int:
     """One number for a set of n-grams; equal sets have equal numbers."""
     mixed = grams * np.uint64(0xD6E8FEB86659FD93)
@@ -94,14 +65,17 @@ def _node(grams: np.ndarray) -> int:
     return (low ^ (len(grams) * 0x165667B19E3779F9)) % 2**64 - 2**63
 
 
-def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets of ``left`` and ``right`` are similar, from summed partial overlaps."""
+def _linked(left: list, right: list, sizes: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``left`` and ``right`` are similar, from summed partial overlaps.
+
+    ``sizes`` are those of the whole sets; n-grams that no other set holds may be missing.
+    """
     grams = [np.concatenate(side) for side in (left, right)]
     owners = [np.repeat(np.arange(len(side)), [len(s) for s in side]) for side in (left, right)]
-    shared = np.intersect1d(np.unique(grams[0]), np.unique(grams[1]), assume_unique=True)
-    overlap = np.zeros((len(left), len(right)), dtype=np.float64)
-    for at in range(0, len(shared), FRAGMENT_NGRAMS):
-        fragment = shared[at : at + FRAGMENT_NGRAMS]
+    shared = np.intersect1d(grams[0], grams[1])
+    overlap = np.zeros((len(left), len(right)))
+    for at in range(0, len(shared), COMPARED_NGRAMS):
+        fragment = shared[at : at + COMPARED_NGRAMS]
         held = []
         for side, own, owner in zip((left, right), grams, owners):
             column = np.minimum(np.searchsorted(fragment, own), len(fragment) - 1)
@@ -110,7 +84,6 @@ def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np
             matrix[owner[inside], column[inside]] = 1
             held.append(matrix)
         overlap += held[0] @ held[1].T
-    sizes = [np.array([len(s) for s in side]) for side in (left, right)]
     return 100 * overlap >= percent * (sizes[0][:, None] + sizes[1][None, :] - overlap)
 
 
@@ -132,6 +105,71 @@ def _spanning(linked: np.ndarray) -> Iterator[tuple[int, int]]:
             yield row, column
 
 
+def _fragments(texts: DataFrame, size: int, fragments: int) -> DataFrame:
+    """Every fragment's part of the sets, as runs of n-grams with the node they belong to."""
+    shift = np.uint64(65 - fragments.bit_length())
+
+    def cut(nodes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        grams = np.concatenate(sets) if sets else np.empty(0, np.uint64)
+        owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        fragment = (grams >> shift).astype(np.int64)
+        order = np.argsort(fragment, kind="stable")
+        grams, owners = grams[order], owners[order]
+        cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
+        known, rows = np.array(nodes, np.int64), []
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if b > a:
+                starts = np.flatnonzero(np.diff(owners[a:b], prepend=-1))
+                lengths = np.diff(np.append(starts, b - a)).astype(np.uint32)
+                rows.append((i, known[owners[a:b][starts]].tobytes(), lengths.tobytes(), grams[a:b].tobytes()))
+        columns = list(zip(*rows)) or [()] * 4
+        kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds)], ["fragment", "nodes", "lengths", "grams"]
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        nodes, sets, held = [], [], 0
+        for batch in batches:
+            for grams in ngram_sets(batch.column("words"), size):
+                node = _node(grams)
+                if len(grams) and node not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    sets.append(grams)
+                    held += len(grams)
+                if held > FRAGMENT_NGRAMS:
+                    yield cut(nodes, sets)
+                    nodes, sets, held = [], [], 0
+        yield cut(nodes, sets)
+
+    return texts.select("words").mapInArrow(run, "fragment long, nodes binary, lengths binary, grams binary")
+
+
+def _shared_ngrams(parts: pa.Table) -> pa.Table:
+    """``node``, ``gram`` and ``held`` (by how many nodes) of a fragment's n-grams in two nodes or more."""
+    nodes, lengths, grams = (
+        np.frombuffer(b"".join(parts[c].to_pylist()), kind)
+        for c, kind in (("nodes", np.int64), ("lengths", np.uint32), ("grams", np.int64))
+    )
+    nodes = np.repeat(nodes, lengths)
+    order = np.argsort(grams)
+    ordered = grams[order]
+    same = ordered[1:] == ordered[:-1]
+    several = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    nodes, grams = nodes[several], grams[several]
+    order = np.lexsort((nodes, grams))
+    nodes, grams = nodes[order], grams[order]
+    if len(order):  # a text copied in several tasks has sent its set more than once
+        new = np.insert((grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1]), 0, True)
+        nodes, grams = nodes[new], grams[new]
+    _, inverse, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    held = counts[inverse]
+    kept = held > 1
+    return pa.table({"node": nodes[kept], "gram": grams[kept], "held": held[kept]})
+
+
 def jaccard_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -149,37 +187,37 @@ def jaccard_groups(
     ``component_id`` while its group has another one. Other columns of
     ``docs`` are not read.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
-    counts = _document_counts(texts, size)
-    ranks = spark.sparkContext.broadcast(
-        np.minimum(63, 2 * np.log2(np.maximum(counts, 1))).astype(np.uint64)
-    )
 
-    def first_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+    def nodes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, firsts = [], [], []
-            for grams in ngram_sets(batch.column("words"), size):
-                node, n = _node(grams), len(grams)
-                # A similar set shares at least this part, so it has one of the rest too.
-                rest = n - math.ceil(percent * n / 100) + 1 if n and node not in seen else 0
-                seen.add(node)
-                nodes.append(node)
-                sizes.append(n)
-                firsts.append(_ordered(grams, ranks.value)[:rest].view(np.int64))
+            found = [(_node(grams), len(grams)) for grams in ngram_sets(batch.column("words"), size)]
+            columns = list(zip(*found)) or [(), ()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(firsts, pa.list_(pa.int64()))],
-                ["doc_id", "node", "n", "firsts"],
-            )
+                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "node", "n"]
+            )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    members = stored(texts.mapInArrow(nodes_of, f"doc_id {id_type}, node long, n long"), "members")
+    total = members.agg(F.sum("n")).first()[0] or 0
+    fragments = max(LEAST_FRAGMENTS, 1 << (total // FRAGMENT_NGRAMS).bit_length())
+    shared = (
+        _fragments(texts, size, fragments)
+        .groupBy("fragment")
+        .applyInArrow(_shared_ngrams, "node long, gram long, held long")
+        .groupBy("node")
+        .agg(F.array_sort(F.collect_list(F.struct("held", "gram"))).alias("grams"))
+        .select("node", F.col("grams.gram").alias("grams"))
+    )
+    # A similar set holds at least this many of a set's n-grams. In the order
+    # by rarity, those of one set alone come first and take up the rest.
+    least = F.ceil(F.col("n") * percent / 100)
     sets = stored(
-        texts.mapInArrow(first_ngrams, f"doc_id {id_type}, node long, n long, firsts array<long>"),
-        "ngram-sets",
+        shared.join(members.groupBy("node").agg(F.max("n").alias("n")), "node")
+        .where(F.size("grams") >= least)
+        .select("node", "n", "grams", F.slice("grams", 1, (F.size("grams") - least + 1).cast("int")).alias("firsts")),
+        "sets",
     )
-    members = sets.select("doc_id", "node", "n")
 
     # Sets that share a first n-gram, in order of size: where neighbours are
     # too unlike in size to be similar, all before are too unlike all after.
@@ -187,41 +225,21 @@ def jaccard_groups(
     near = (
         sets.select("node", "n", F.explode("firsts").alias("gram"))
         .select("node", "n", F.lag("node").over(by_size).alias("a"), F.lag("n").over(by_size).alias("m"))
-        .where((F.col("a") != F.col("node")) & (100 * F.col("m") >= percent * F.col("n")))
+        .where(100 * F.col("m") >= percent * F.col("n"))
         .select("a", F.col("node").alias("b"))
         .distinct()
     )
     clusters = connected_components(near).withColumnRenamed("component", "cluster")
-    blocks = clusters.groupBy("cluster").agg(
-        F.ceil(F.count("*") / BLOCK_SETS).cast("long").alias("blocks")
-    )
-    one_each = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = stored(
-        clusters.join(blocks, "cluster")
-        .join(one_each, "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")),
-        "clustered",
-    )
-
-    def ordered_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [_ordered(g, ranks.value).view(np.int64) for g in ngram_sets(batch.column("words"), size)]
-            columns = [batch.column(c) for c in ("cluster", "blocks", "block", "node")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(grams, pa.list_(pa.int64()))],
-                ["cluster", "blocks", "block", "node", "grams"],
-            )
-
-    small = broadcast_up_to(wanted.withColumnRenamed("doc_id", "own_id"), BROADCAST_ROWS)
-    dealt = texts.join(small, F.col("doc_id").eqNullSafe(F.col("own_id"))).mapInArrow(
-        ordered_sets, "cluster long, blocks long, block long, node long, grams array<long>"
-    )
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("long").alias("blocks"))
     # One row for each pair of blocks in a cluster; most clusters are a single block.
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     pairs = (
-        dealt.withColumn("other", other)
+        clusters.join(blocks, "cluster")
+        .join(sets.select("node", "n", "grams"), "node")
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", other)
         .groupBy("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .agg(F.collect_list("block").alias("block"), F.collect_list("node").alias("nodes"), F.collect_list("grams").alias("sets"))
+        .agg(*[F.collect_list(c).alias(c) for c in ("block", "node", "n", "grams")])
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,14 +247,14 @@ def jaccard_groups(
             found: list[tuple[int, int, int]] = []
             for row in range(batch.num_rows):
                 low, high = batch.column("low")[row].as_py(), batch.column("high")[row].as_py()
-                block, nodes = (batch.column(c)[row].values.to_numpy() for c in ("block", "nodes"))
-                sets_ = [s.values.to_numpy() for s in batch.column("sets")[row]]
+                block, nodes, sizes = (batch.column(c)[row].values.to_numpy() for c in ("block", "node", "n"))
+                grams = [s.values.to_numpy() for s in batch.column("grams")[row]]
                 sides = [np.flatnonzero(block == side) for side in (low, high)]
-                left, right = ([sets_[i] for i in side] for side in sides)
-                a, b = (nodes[side].tolist() for side in sides)
+                left, right = ([grams[i] for i in side] for side in sides)
                 if not (left and right):
                     continue
-                linked = _linked(left, right, percent)
+                a, b = (nodes[side].tolist() for side in sides)
+                linked = _linked(left, right, [sizes[side] for side in sides], percent)
                 if low == high:
                     np.fill_diagonal(linked, False)
                 else:
