@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickstream.llm.text import limit_batches
+
 # Stands for the end-of-word suffix inside the automaton; byte-level
 # alphabets spell the line feed with another character.
 WORD_END = "\n"
@@ -182,6 +184,7 @@ class BpeCodec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
+        limit_batches(spark)
         with open(tokenizer_file, encoding="utf-8") as file:
             definition = spark.sparkContext.broadcast(file.read())
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickstream.llm.components import connected_components
-from tickstream.llm.text import stored, word_hashes
+from tickstream.llm.text import limit_batches, stored, word_hashes
 
 # N-grams in a fragment of the order, about, and the fewest fragments.
 FRAGMENT_NGRAMS = 4_000_000
@@ -187,6 +187,7 @@ def jaccard_groups(
     ``component_id`` while its group has another one. Other columns of
     ``docs`` are not read.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
 
     def nodes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

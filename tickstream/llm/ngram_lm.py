@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.arrays import read_array, write_array
-from tickstream.llm.text import word_hashes
+from tickstream.llm.text import limit_batches, word_hashes
 from tickstream.session import scratch_path
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
@@ -322,4 +322,5 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
 
 def with_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``words``: one hash for each word of the text, none for null."""
+    limit_batches(docs.sparkSession)
     return docs.withColumn("words", word_hashes(F.col(text)))

@@ -15,9 +15,11 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.llm.text import limit_batches
+
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII,
@@ -102,6 +104,8 @@ def find_secrets(text: Column) -> Column:
     """
 
 
+    limit_batches(SparkSession.active())
+
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
     def spans(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t)])

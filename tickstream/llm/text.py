@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.session import scratch_path
@@ -32,6 +32,18 @@ def fold_of(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(F.encode(key.cast("string"), "UTF-8")), F.lit(0)) % folds
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send Python workers at most 1,000 rows at once.
+
+    The usual 10,000 suit numbers. With whole texts or their hashes, a batch
+    that size takes hundreds of megabytes on both sides.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(setting))
+    if not 0 < now <= 1000:
+        spark.conf.set(setting, "1000")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the session's shared scratch area and read back.
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.llm.text import limit_batches
+
 # Weights in the model, a power of two: four megabytes at any size of corpus.
 FEATURES = 1 << 20
 NEXT, AFTER_NEXT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -107,6 +109,7 @@ def score_toxicity(
     base rate. Without usable labels every text gets 0.25.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     labelled = _labelled(
         docs.select(F.col(key).alias("doc_id"), term_hashes(F.col(text)).alias("terms")),
         labels.select("doc_id", F.col("toxic").cast("int")),
