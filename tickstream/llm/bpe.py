@@ -33,6 +33,8 @@ WORD_END = "\n"
 
 # Encodings kept per Python worker before the store is emptied.
 CACHED_CHUNKS = 400_000
+# Pairs of tokens kept with whether they can stand side by side.
+CACHED_PAIRS = 300_000
 
 
 class PrefixEncoder:
@@ -107,7 +109,7 @@ class PrefixEncoder:
     def _can_follow(self, left: str, right: str) -> bool:
         known = self.beside.get((left, right))
         if known is None:
-            if len(self.beside) > 4 * CACHED_CHUNKS:
+            if len(self.beside) > CACHED_PAIRS:
                 self.beside.clear()
             known = self.beside[left, right] = self._first_merge(left, right) is None
         return known
