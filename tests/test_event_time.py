@@ -72,3 +72,11 @@ def test_forced_units(spark):
 def test_rejects_unknown_unit():
     with pytest.raises(ValueError):
         event_time(F.col("t"), "us")
+
+
+def test_unknown_zones_are_null_and_white_space_is_trimmed(spark):
+    texts = ["2024-03-04 10:00:00" + z for z in ("+5:30", " PST", " Europe/Paris", " UTC+3")]
+    texts += ["\t1700000000\n", "1700000000.9999999999999"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(event_time(F.col("t")).cast("string")).collect()]
+    assert got == [None] * 4 + ["2023-11-14 22:13:20", "2023-11-14 22:13:20.999999"]

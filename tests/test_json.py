@@ -89,3 +89,20 @@ def test_encode_roundtrip_on_feed(spark, sf0001):
     )
     assert joined.count() == required.count()
     assert joined.where(~same).count() == 0
+
+
+@pytest.mark.parametrize(
+    "payload, wanted",
+    [
+        ('{"timestamp":"1","price":1,"volume":2} trailing', (None, None, None)),
+        ('{"timestamp":"1","price":1,"volume":2}{"a":1}', (None, None, None)),
+        ('{"timestamp":"1","price":1,"volume":2}]', (None, None, None)),
+        ('{"timestamp":"1","price":1,"volume":2}}', (None, None, None)),
+        ("{'timestamp':'1','price':1,'volume':2}", (None, None, None)),
+        ('{"x":{"timestamp":5},"timestamp":1700000000.0,"price":1,"volume":2}', ("1700000000.0", 1.0, 2.0)),
+        ('{"x":[{"price":"NaN"}],"timestamp":"1","price":Infinity,"volume":2}', ("1", math.inf, 2.0)),
+    ],
+)
+def test_only_one_object_and_only_its_own_fields_count(spark, payload, wanted):
+    df = spark.createDataFrame([(bytearray(payload.encode()),)], "value binary")
+    assert tuple(decode_ticks(df).first()) == wanted

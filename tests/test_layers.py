@@ -177,3 +177,12 @@ def test_flagship_laws_and_gold_replacement(spark, sf0001):
     assert _close(gold.agg(F.sum("total_volume")).collect()[0][0], silver.agg(F.sum("volume")).collect()[0][0])
     run_gold(spark, layout)
     assert read_layer(spark, layout, "gold").count() == minutes
+
+
+def test_running_the_layers_again_leaves_the_same_rows(spark, sf0001, tmp_path):
+    layout = Layout(str(tmp_path / "layers"))
+    counts = []
+    for _ in range(2):
+        run_layers(feed.topic_archive(spark, sf0001), layout)
+        counts.append([read_layer(spark, layout, layer).count() for layer in ("bronze", "silver", "gold")])
+    assert counts[0] == counts[1]

@@ -97,3 +97,10 @@ def test_empty_folder_is_no_data_but_a_corrupt_table_fails(spark, tmp_path):
     (broken / "part-00000.parquet").write_bytes(b"not parquet at all")
     with pytest.raises(Exception):
         read_gold(spark, str(broken)).count()
+
+
+def test_spot_check_never_takes_a_non_finite_value_for_a_finite_one(spark):
+    values = [(math.nan, 5.0), (math.inf, 5.0), (5.0, math.inf), (5.0, 5.0 + 1e-12), (math.nan, math.nan), (math.inf, math.inf)]
+    df = spark.createDataFrame(values, "a double, b double")
+    same = [r[0] for r in df.select(serve._same(F.col("a"), F.col("b"), 1e-9)).collect()]
+    assert same == [False, False, False, True, True, True]

@@ -1,5 +1,5 @@
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -199,3 +199,31 @@ def test_complete_mode_gold_keeps_late_rows(spark, tmp_path):
     jobs.run_to_end(jobs.start_gold(spark, layout, trigger=NOW))
     got = {r.window.start.strftime("%H:%M"): r.total_volume for r in read_table(spark, layout.table("gold")).collect()}
     assert got == {"12:00": 3.0, "12:05": 1.0, "12:06": 1.0, "12:20": 2.0, "12:30": 2.0, "12:31": 1.0}
+
+
+def test_bronze_stream_keeps_records_that_arrive_hours_behind(spark, tmp_path):
+    """Five files, each three hours older than the one before, with landed copies and a restart."""
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    start = datetime(2024, 3, 4, 20)
+
+    def land(number: int, offsets: list[int]) -> None:
+        rows = [
+            (None, b'{"timestamp":"%d","price":1,"volume":1}' % (1_709_000_000 + o), "ticks", 0, o, start - timedelta(hours=3 * number), 1)
+            for o in offsets
+        ]
+        out = str(tmp_path / f"landed-{number}")
+        spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.parquet(out)
+        part = next(p for p in os.listdir(out) if p.endswith(".parquet"))
+        target = archive / f"{number}.parquet"
+        os.replace(os.path.join(out, part), target)
+        os.utime(target, (1_700_000_000 + number, 1_700_000_000 + number))
+
+    layout = Layout(str(tmp_path / "layers"))
+    for files in ([(0, [8, 9, 9]), (1, [6, 7, 8])], [(2, [4, 5]), (3, [2, 3, 9]), (4, [0, 1])]):
+        for number, offsets in files:
+            land(number, offsets)
+        stream = stream_archive(spark, str(archive), maxFilesPerTrigger=1)
+        jobs.run_to_end(jobs.start_bronze(stream, layout, NOW))
+    bronze = read_table(spark, layout.table("bronze"), "parquet", BRONZE)
+    assert sorted(int(r.timestamp) - 1_709_000_000 for r in bronze.collect()) == list(range(10))

@@ -23,7 +23,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERIC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_ISO_START = r"^[0-9]{4}-[0-9]"
+# A date, or a date and a time of day with an optional zone offset.
+_ISO = (
+    r"^[0-9]{4}-[0-9]{1,2}(-[0-9]{1,2}([T ]+[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]*)?)?"
+    r"\s*(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?)?)?$"
+)
 # A zone offset can only follow a time of day; "2024-01-01" ends in "-01" but
 # has none.
 _HAS_OFFSET = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]*)?)?\s*(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
@@ -41,7 +45,9 @@ def _epoch_ntz() -> Column:
 def _decimal(text: Column) -> Column:
     # 26 integer digits and 12 fraction digits: exact for every number a feed
     # sends, null (not an error) for anything wider.
-    return text.try_cast("decimal(38,12)")
+    # More fraction digits are cut off first, since a cast would round them.
+    cut = F.regexp_replace(text, r"(\.[0-9]{12})[0-9]+$", "$1")
+    return cut.try_cast("decimal(38,12)")
 
 
 def _exact(n: int) -> Column:
@@ -74,7 +80,7 @@ def event_time(raw: Column, epoch_unit: str = "auto") -> Column:
     """
     if epoch_unit not in ("auto", "s", "ms"):
         raise ValueError(f"epoch_unit must be 'auto', 's' or 'ms', not {epoch_unit!r}")
-    text = F.trim(raw)
+    text = F.btrim(raw, F.lit(" \t\n\r\v\f"))
     number = _decimal(text)
     if epoch_unit == "auto":
         # Exact decimal bounds: as doubles, numbers just below 1e14 round up
@@ -89,6 +95,6 @@ def event_time(raw: Column, epoch_unit: str = "auto") -> Column:
         seconds = number / F.lit(1000)
     return (
         F.when(text.rlike(_NUMERIC), _micros_from_seconds(seconds))
-        .when(text.rlike(_ISO_START), _iso(text))
+        .when(text.rlike(_ISO), _iso(text))
         .otherwise(F.lit(None).cast("timestamp"))
     )

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tickstream.functions.fence import evaluate_once
 from tickstream.schema import WIRE
 
+_WIRE_FIELDS = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in WIRE.fields)
+
 # A JSON number token, as the JSON grammar spells it.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -32,10 +34,21 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _value(depth: int) -> str:
+    """Pattern of a JSON value with objects and arrays nested up to ``depth``."""
+    nested = "" if depth == 0 else r"|[\[{](?:[^\[\]{}\"]++|" + _value(depth - 1) + r")*+[\]}]"
+    return r'(?:"(?:[^"\\]++|\\.)*+"' + (nested or "|(?!)") + ")"
+
+
+# Everything before a top-level field: an opening brace, then whole fields.
+_BEFORE = r'(?s)^\s*\{(?:[^\[\]{}",]*+"(?:[^"\\]++|\\.)*+"\s*:\s*(?:[^\[\]{}",\s]++|' + _value(4) + r")\s*,)*?\s*"
+
+
 def _raw_token(text: Column, field: str) -> Column:
-    """First raw value token of ``field`` in the JSON text: a number, a literal,
-    an opening quote, bracket or brace; empty when the field is absent."""
-    pattern = r'"' + field + r'"\s*:\s*(' + _NUMBER + r'|true|false|null|NaN|-?Infinity|"|\[|\{)'
+    """Raw value token of a top-level ``field`` of the JSON text: a number, a
+    literal, an opening quote, bracket or brace; empty when the field is
+    absent or follows values nested more than four deep."""
+    pattern = _BEFORE + r'"' + field + r'"\s*:\s*(' + _NUMBER + r'|true|false|null|NaN|-?Infinity|"|\[|\{)'
     return F.regexp_extract(text, pattern, 1)
 
 
@@ -72,6 +85,22 @@ def _number_field(parsed: Column, text: Column, field: str) -> Column:
     )
 
 
+def parse_object(text: Column, fields: str) -> Column:
+    """The fields of a text that is one JSON object, else null.
+
+    Spark's parser stops at the end of the first value and ignores the rest.
+    Here the text stands inside an outer object, between which and a last
+    field nothing else fits.
+    """
+    outer = F.from_json(
+        F.concat(F.lit('[{"payload":'), text, F.lit(',"end":1}]')),
+        f"array<struct<payload:struct<{fields}>,end:int>>",
+        {"allowSingleQuotes": "false"},
+    )
+    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(outer) == 1) & (F.get(outer, F.lit(0))["end"] == 1)
+    return F.when(whole, F.get(outer, F.lit(0))["payload"])
+
+
 def decode_ticks(df, column: str = "value", keep: list[str] | None = None):
     """Decode the JSON payload in ``column`` into ``timestamp``, ``price`` and
     ``volume``; the payload column itself is dropped.
@@ -82,7 +111,7 @@ def decode_ticks(df, column: str = "value", keep: list[str] | None = None):
     """
     keep = list(keep or [])
     texts = evaluate_once(df, keep, _text=payload_text(F.col(column)))
-    parsed = evaluate_once(texts, keep + ["_text"], _wire=F.from_json("_text", WIRE))
+    parsed = evaluate_once(texts, keep + ["_text"], _wire=parse_object(F.col("_text"), _WIRE_FIELDS))
     t = F.col("_text")
     return evaluate_once(
         parsed,

@@ -21,8 +21,9 @@ VOLUME_ALIASES = ["Volume", "volume", "BaseVolume", "base_volume", "taker_buy_ba
 
 FIELDS = ("timestamp", "price", "volume")
 
-# A comma outside double quotes: an even number of quotes follows it.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: plain text and quoted parts, each taken once.
+# An unclosed quote runs to the end of the line.
+_FIELD = r',((?:[^",]++|"(?:[^"]++|"")*+(?:"|$))*+)'
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -36,7 +37,7 @@ def split_record(text: Column) -> Column:
     the common case, split on plain commas; only quoted records pay for the
     quote-aware pattern."""
     quoted = F.transform(
-        F.split(text, _SPLIT),
+        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1)),
         lambda f: F.when(
             f.rlike('^".*"$') & (F.length(f) >= 2),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.fence import evaluate_once
-from tickstream.functions.json import payload_text
+from tickstream.functions.json import parse_object, payload_text
 from tickstream.functions.time import utc_floor
 from tickstream.operators.ticks import complete, decode_records, is_valid
 from tickstream.schema import RECORD_KEY, TICK_KEY
@@ -15,15 +15,14 @@ from tickstream.session import scratch_path
 # Structure-only view of a payload: every field as text, so a field of the
 # wrong type never marks the record corrupt; only malformed JSON or a payload
 # that is not one object does.
-_STRUCTURE = "timestamp string, price string, volume string, _corrupt_record string"
+_STRUCTURE = "timestamp:string,price:string,volume:string"
 
 REASONS = ["not_json", "no_price", "no_volume", "no_event_time", "bad_price", "bad_volume"]
 
 
 def is_json_object(value) -> F.Column:
     """True when the binary payload holds one JSON object."""
-    parsed = F.from_json(payload_text(value), _STRUCTURE)
-    return value.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return F.coalesce(parse_object(payload_text(value), _STRUCTURE).isNotNull(), F.lit(False))
 
 
 def rejection_reason() -> F.Column:

@@ -92,7 +92,9 @@ def write_partitioned_gold(gold: DataFrame, path: str, fmt: str = "parquet") ->
 def _same(a: Column, b: Column, rel: float) -> Column:
     both_nan = F.isnan(a) & F.isnan(b)
     exact = a == b
-    close = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
+    # With an infinite value the allowed difference is infinite as well, and NaN sorts above all numbers.
+    finite = (F.abs(a) < float("inf")) & (F.abs(b) < float("inf"))
+    close = finite & (F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b)))
     return F.coalesce(both_nan | exact | close, F.lit(False))
 
 

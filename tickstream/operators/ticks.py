@@ -34,12 +34,12 @@ def decode_records(topic: DataFrame, epoch_unit: str = "auto", keep=RECORD_KEY)
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per topic record, a record being a distinct (partition, offset).
 
-    An at-least-once sink can land a record twice as identical rows. Spark
-    plans this as a partial then final aggregate on the record key, so copies
-    in the same input split collapse before the shuffle; callers should
-    narrow ``df`` to the columns they need first.
+    An at-least-once sink can land a record twice as identical rows, so all
+    columns take part: that gives a hash aggregate before and after the
+    shuffle, where the key alone would sort the feed. Callers should narrow
+    ``df`` to the columns they need first.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
 
 
 def complete(df: DataFrame) -> Column:

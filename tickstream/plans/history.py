@@ -15,18 +15,16 @@ from tickstream.functions.json import encode_ticks
 from tickstream.operators import history, ticks
 from tickstream.operators.aggregate import summarize
 from tickstream.session import scratch_path
-from tickstream.sources.catalog import HISTORY_LINES, spread_if_small, table_path, topic_archive
+from tickstream.sources.catalog import HISTORY_LINES, load, topic_archive
 from tickstream.sources.history import read_lines
-from tickstream.sources.tables import Layout, append_batch, read_table, replace_batch
+from tickstream.sources.tables import Layout, read_table, replace_batch
 from tickstream.schema import BRONZE, GOLD, SILVER
 
 log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    path = table_path(folder, HISTORY_LINES)
-    lines = spark.read.parquet(path).select("file_id", "line_no", "line")
-    return spread_if_small(spark, lines, path)
+    return load(spark, folder, HISTORY_LINES).select("file_id", "line_no", "line")
 
 
 def csv_history_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +47,11 @@ def csv_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """History records typed conversion skips, with the failing field."""
-    return history.rejected_rows(_lines(spark, folder))
+    """History records that typed conversion skips, with the failing field,
+    written to a side table and read back."""
+    layout = Layout(scratch_path(spark, "history-rejected"))
+    replace_batch(history.rejected_rows(_lines(spark, folder)), layout.table("rejected"), layout.fmt)
+    return read_table(spark, layout.table("rejected"), layout.fmt)
 
 
 def history_messages(lines: DataFrame) -> DataFrame:
@@ -88,22 +89,24 @@ def backfill(spark: SparkSession, lines: DataFrame, layout: Layout, clock=None)
     a ``missing_columns`` report of files whose header lacks a field.
 
     There is no lateness cut-off: out-of-order bars are all kept. Bars
-    repeated within or across files count once in silver. Returns the
+    repeated within or across files count once in silver. The tables are
+    built anew each time, so a second run leaves the same rows. Returns the
     missing-columns report.
     """
     mapping = history.column_mapping(history.headers(lines))
     missing = mapping.where(F.size("missing") > 0).select("file_id", "header", "missing")
     replace_batch(missing, layout.table("missing_columns"), layout.fmt)
     report = read_table(spark, layout.table("missing_columns"), layout.fmt)
-    for row in report.limit(20).collect():
-        log.warning("history file %s lacks %s; found columns %s", row.file_id, row.missing, row.header)
+    lacking = report.count()
+    if lacking:
+        log.warning("%d history files lack a column; see %s", lacking, layout.table("missing_columns"))
 
     bronze_rows = ticks.stamp_ingest(
         ticks.require_fields(timed_rows(lines)).select("timestamp", "price", "volume", "event_time"), clock
     )
-    append_batch(bronze_rows, layout.table("bronze"), layout.fmt)
+    replace_batch(bronze_rows, layout.table("bronze"), layout.fmt)
     bronze = read_table(spark, layout.table("bronze"), layout.fmt, BRONZE)
-    append_batch(ticks.silver(bronze), layout.table("silver"), layout.fmt)
+    replace_batch(ticks.silver(bronze), layout.table("silver"), layout.fmt)
     silver = read_table(spark, layout.table("silver"), layout.fmt, SILVER)
     replace_batch(summarize(silver), layout.table("gold"), layout.fmt)
     return report

@@ -3,8 +3,8 @@
 Each job reads its input table (the topic archive for bronze), applies the
 layer's transforms and writes its own table in the layout. Run in order,
 they give the same tables as the streaming jobs do after all input is
-processed; they are the bounded, re-runnable form used for backfills and
-for rebuilding a layout from scratch.
+processed. Each job replaces its table, so running them again on the same
+input leaves the same rows.
 """
 
 from __future__ import annotations
@@ -19,17 +19,17 @@ from tickstream.sources.tables import LAYER_SCHEMAS, Layout, append_batch, read_
 
 
 def run_bronze(topic: DataFrame, layout: Layout, clock=None, epoch_unit: str = "auto") -> None:
-    """Append bronze rows of the topic records to the bronze table."""
-    append_batch(bronze(topic, clock, epoch_unit), layout.table("bronze"), layout.fmt, layout.partition_by)
+    """Build the bronze table from all records of the topic archive."""
+    replace_batch(bronze(topic, clock, epoch_unit), layout.table("bronze"), layout.fmt, layout.partition_by)
 
 
 def run_silver(spark: SparkSession, layout: Layout, finite_only: bool = False) -> None:
-    """Append valid, de-duplicated bronze ticks to the silver table.
+    """Build the silver table from valid, de-duplicated bronze ticks.
 
     The batch form has no lateness cut-off: out-of-order ticks all stay.
     """
     rows = read_table(spark, layout.table("bronze"), layout.fmt, BRONZE)
-    append_batch(silver(rows, finite_only), layout.table("silver"), layout.fmt, layout.partition_by)
+    replace_batch(silver(rows, finite_only), layout.table("silver"), layout.fmt, layout.partition_by)
 
 
 def run_gold(spark: SparkSession, layout: Layout, duration: str = "1 minute") -> None:

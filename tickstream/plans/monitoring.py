@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.operators import monitoring, quality, ticks
 from tickstream.plans.feed import gold_direct
+from tickstream.session import scratch_path
 from tickstream.sources.catalog import OFFSETS_LOG, load, topic_archive
+from tickstream.sources.tables import Layout, append_batch, read_table, replace_batch
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +48,10 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows of the records a stopped bronze query has not committed."""
     pending = monitoring.resume_point(topic_archive(spark, folder), load(spark, folder, OFFSETS_LOG))
-    rows = ticks.require_fields(ticks.decode_records(pending))
-    return ticks.distinct_records(rows)
+    rows = ticks.distinct_records(ticks.require_fields(ticks.decode_records(pending)))
+    path = Layout(scratch_path(spark, "resumed")).table("bronze")
+    append_batch(rows, path)
+    return read_table(spark, path)
 
 
 def late_arrival_audit(spark: SparkSession, folder: str, lateness: str = "10 minutes") -> DataFrame:
@@ -63,8 +67,10 @@ def window_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every record the bronze and silver rules reject, with its raw payload
-    and first reason: the dead-letter table's rows."""
-    return quality.quarantine(topic_archive(spark, folder))
+    and first reason, written to a dead-letter table and read back."""
+    path = Layout(scratch_path(spark, "quarantine")).table("dead_letters")
+    replace_batch(quality.quarantine(topic_archive(spark, folder)), path)
+    return read_table(spark, path)
 
 
 def gold_gaps(spark: SparkSession, folder: str) -> DataFrame:

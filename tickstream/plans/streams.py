@@ -13,7 +13,7 @@ from tickstream.operators.ticks import decode_records, require_fields, valid_tic
 from tickstream.plans.layers import read_layer, run_bronze, run_silver
 from tickstream.schema import BRONZE
 from tickstream.session import scratch_path
-from tickstream.sources.catalog import TOPIC_ARCHIVE, spread_if_small, table_path, topic_archive
+from tickstream.sources.catalog import TOPIC_ARCHIVE, topic_archive
 from tickstream.sources.tables import Layout, read_table
 from tickstream.sources.topic import stream_archive
 from tickstream.streaming import jobs
@@ -21,15 +21,13 @@ from tickstream.streaming import jobs
 
 def archive_glob(folder: str) -> str:
     """File-stream path of the topic archive in ``folder`` (a file stream
-    needs a folder or a glob, not a single file path)."""
-    return f"{folder.rstrip('/')}/{TOPIC_ARCHIVE}.parquet*"
+    needs a folder or a glob, not a single file path); it matches nothing else."""
+    return f"{folder.rstrip('/')}/{TOPIC_ARCHIVE}.parque[t]"
 
 
 def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive in ``folder`` as a file stream; a small archive in few
-    files is spread over all cores before decoding, as in batch."""
-    stream = stream_archive(spark, archive_glob(folder))
-    return spread_if_small(spark, stream, table_path(folder, TOPIC_ARCHIVE))
+    """The archive in ``folder`` as a file stream."""
+    return stream_archive(spark, archive_glob(folder))
 
 
 def bronze_ingest_stream(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -27,6 +27,17 @@ BRONZE = T.StructType(
 )
 SILVER = BRONZE
 
+# Bronze rows as the streaming job stores them: with the record they came
+# from and the micro-batch that brought them.
+BRONZE_RECORD = T.StructType(
+    BRONZE.fields
+    + [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 WINDOW = T.StructType(
     [T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType())]
 )

@@ -17,7 +17,6 @@ from pyspark.sql.utils import AnalysisException
 
 from tickstream.functions.time import utc_date
 from tickstream.schema import BRONZE, GOLD, SILVER
-from tickstream.session import join_path
 
 LAYER_SCHEMAS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 
@@ -40,10 +39,11 @@ class Layout:
     partition_by: tuple[str, ...] = ()
 
     def table(self, layer: str) -> str:
-        return join_path(self.base, layer)
+        return f"{self.base.rstrip('/')}/{layer}"
 
     def checkpoint(self, layer: str) -> str:
-        return join_path(self.checkpoint_base or join_path(self.base, "_checkpoints"), layer)
+        folder = self.checkpoint_base or self.table("_checkpoints")
+        return f"{folder.rstrip('/')}/{layer}"
 
 
 def with_partition_columns(df: DataFrame, partition_by) -> DataFrame:
@@ -85,14 +85,22 @@ def append_batch(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()
     writer.save(path)
 
 
-def replace_batch(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def replace_batch(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
     """Replace a table's rows and schema with ``df``."""
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = with_partition_columns(df, partition_by).write.format(fmt).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
     writer.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, columns: list[str], fmt: str = "parquet") -> None:
+    """Write ``df`` into a table partitioned by ``columns``, replacing the partitions it has rows for."""
+    writer = with_partition_columns(df, columns).write.format(fmt).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).save(path)
+
+
 def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger=None,
                   partition_by=()):
     """Start a streaming query appending each micro-batch to a table,

@@ -17,46 +17,71 @@ that processes all available input and stops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators.aggregate import summarize
 from tickstream.operators.serve import merge_gold
 from tickstream.operators.ticks import decode_records, dedupe, require_fields, stamp_ingest, valid_ticks
-from tickstream.schema import BRONZE, RECORD_KEY, SILVER, TICK_KEY
-from tickstream.sources.tables import Layout, append_stream, replace_stream, stream_table
+from tickstream.schema import BRONZE, BRONZE_RECORD, RECORD_KEY, SILVER, TICK_KEY
+from tickstream.sources.tables import (
+    Layout,
+    append_stream,
+    read_table,
+    replace_partitions,
+    replace_stream,
+    stream_table,
+)
 
 EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def bronze_rows(topic_stream: DataFrame, record_copies_within: str | None = "1 hour", clock=None):
-    """Bronze rows of a stream of topic records.
+def bronze_rows(topic_stream: DataFrame) -> DataFrame:
+    """Complete ticks of a stream of topic records, with the record's key."""
+    return require_fields(decode_records(topic_stream, keep=RECORD_KEY))
 
-    A Kafka source never repeats a record, but an archive landed by an
-    at-least-once sink can hold a record twice. With
-    ``record_copies_within`` set, copies are dropped with state that keeps
-    each record key only while the arrival-time watermark is within that
-    delay, so the state stays bounded; an archive streamed in arrival order
-    never has rows behind that watermark. ``None`` skips the step.
-    """
-    rows = topic_stream.withColumnRenamed("timestamp", "arrived")
-    if record_copies_within:
-        rows = rows.withWatermark("arrived", record_copies_within)
-    decoded = require_fields(decode_records(rows, keep=RECORD_KEY + ["arrived"]))
-    if record_copies_within:
-        decoded = decoded.dropDuplicatesWithinWatermark(RECORD_KEY)
-    return stamp_ingest(decoded.select("timestamp", "price", "volume", "event_time"), clock)
 
+def start_bronze(
+    topic_stream: DataFrame, layout: Layout, trigger=None, clock=None, landed_copies: bool = True
+) -> StreamingQuery:
+    """Start the bronze job: topic records appended to the bronze table.
 
-def start_bronze(topic_stream: DataFrame, layout: Layout, trigger=None, **options) -> StreamingQuery:
-    """Start the bronze job: topic records appended to the bronze table."""
-    return append_stream(
-        bronze_rows(topic_stream, **options),
-        layout.table("bronze"),
-        layout.checkpoint("bronze"),
-        layout.fmt,
-        trigger or EVERY_10_SECONDS,
-        layout.partition_by,
+    An archive landed by an at-least-once sink can hold a record twice. With
+    ``landed_copies``, copies in a micro-batch are dropped, and so are records
+    that the table already holds; the table keeps the record keys for that.
+    Nothing is dropped for being late and no state grows with the archive.
+    Each micro-batch has its own partition, which a repeated batch replaces.
+    A Kafka source never repeats a record and can do without.
+    """
+    rows = bronze_rows(topic_stream)
+    path = layout.table("bronze")
+    if not landed_copies:
+        return append_stream(
+            stamp_ingest(rows.drop(*RECORD_KEY), clock),
+            path,
+            layout.checkpoint("bronze"),
+            layout.fmt,
+            trigger or EVERY_10_SECONDS,
+            layout.partition_by,
+        )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct()
+        first, last = batch.agg(F.min("offset"), F.max("offset")).first()
+        if batch_id > 0 and first is not None:
+            # Only the files that overlap the batch's offsets are read.
+            held = read_table(batch.sparkSession, path, layout.fmt, BRONZE_RECORD)
+            held = held.where(F.col("offset").between(first, last) & (F.col("batch_id") < batch_id))
+            new = new.join(held.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        stamped = stamp_ingest(new, clock).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        replace_partitions(stamped, path, ["batch_id", *layout.partition_by], layout.fmt)
+
+    return (
+        rows.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", layout.checkpoint("bronze"))
+        .trigger(**(trigger or EVERY_10_SECONDS))
+        .start()
     )
 
 
