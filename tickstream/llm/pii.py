@@ -100,13 +100,16 @@ def revealing_terms(texts: DataFrame, threshold: float, support: int) -> DataFra
     lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).where("text <> ''")
     # Every pattern needs a digit or an @; the rest of the lines can't hold an entity.
     found = _entities(lines.where(F.col("text").rlike("[0-9@]")))
+    spans = F.flatten(F.array(*map(of_kind, PATTERNS)))
+    # The parts of an address are no words of their own.
+    around = F.aggregate(spans, F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(" ")))
     values = F.transform(
-        F.flatten(F.array(*map(of_kind, PATTERNS))), lambda s: F.xxhash64(s["kind"], fold_case(s["value"]))
+        spans, lambda s: F.xxhash64(s["kind"], fold_case(s["value"]))
     )
     entity_lines = stored(
-        evaluate_once(found, ["text"], entities=F.array_distinct(values))
+        evaluate_once(found, ["text"], entities=F.array_distinct(values), terms=_terms(around))
         .where(F.size("entities") > 0)
-        .select(F.xxhash64("text").alias("line"), "entities", _terms(F.col("text")).alias("terms"))
+        .select(F.xxhash64("text").alias("line"), "entities", "terms")
         .dropDuplicates(["line"]),
         "entity-lines",
     )
