@@ -29,6 +29,8 @@ from tickstream.llm.text import limit_batches, stored, word_hashes
 # N-grams in a fragment of the order, about, and the fewest fragments.
 FRAGMENT_NGRAMS = 4_000_000
 LEAST_FRAGMENTS = 64
+# N-grams that a task holds before it cuts them up.
+HELD_NGRAMS = 500_000
 # Sets in a block of a cluster, and n-grams of a cluster compared at once.
 BLOCK_SETS = 128
 COMPARED_NGRAMS = 4096
@@ -139,7 +141,7 @@ def _fragments(texts: DataFrame, size: int, fragments: int) -> DataFrame:
                     nodes.append(node)
                     sets.append(grams)
                     held += len(grams)
-                if held > FRAGMENT_NGRAMS:
+                if held > HELD_NGRAMS:
                     yield cut(nodes, sets)
                     nodes, sets, held = [], [], 0
         yield cut(nodes, sets)

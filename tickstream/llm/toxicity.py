@@ -130,6 +130,8 @@ def score_toxicity(
             marks += batch.column("toxic").to_pylist()
         weights, intercept = fit(texts, marks, settings)
         used = np.flatnonzero(weights)
+        texts.clear()
+        pa.default_memory_pool().release_unused()  # the worker lives on
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(used, -1)), pa.array(np.append(weights[used], intercept))],
             ["at", "weight"],
