@@ -200,7 +200,13 @@ class BpeCodec:
             encoder = _encoder(definition.value)
             return ids.map(lambda x: "" if x is None else encoder.decode(x))
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("token_ids array<int>, decoded_text string")
+        def roundtrip(texts: pd.Series) -> pd.DataFrame:
+            encoder = _encoder(definition.value)
+            ids = texts.map(encoder.encode)
+            return pd.DataFrame({"token_ids": ids, "decoded_text": ids.map(encoder.decode)})
+
+        self._encode, self._decode, self._roundtrip = encode, decode, roundtrip
 
     def encode(self, text: Column) -> Column:
         return self._encode(F.coalesce(text, F.lit("")))
@@ -208,9 +214,17 @@ class BpeCodec:
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)
 
+    def roundtrip(self, text: Column) -> Column:
+        """A struct of ``token_ids`` and, decoded from these again, ``decoded_text``.
+
+        One worker does both, so a task holds one automaton, not two.
+        """
+        return self._roundtrip(F.coalesce(text, F.lit("")))
+
 
 def tokenize(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and, decoded from these again, ``decoded_text``."""
     codec = BpeCodec(docs.sparkSession, tokenizer_file)
-    encoded = docs.withColumn("token_ids", codec.encode(F.col(text)))
-    return encoded.withColumn("decoded_text", codec.decode(F.col("token_ids")))
+    coded = docs.withColumn("_coded", codec.roundtrip(F.col(text)))
+    parts = {name: F.col(f"_coded.{name}") for name in ("token_ids", "decoded_text")}
+    return coded.withColumns(parts).drop("_coded")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickstream.llm.components import connected_components
-from tickstream.llm.text import limit_batches, stored, word_hashes
+from tickstream.llm.text import free_memory, limit_batches, stored, word_hashes
 
 # N-grams in a fragment of the order, about, and the fewest fragments.
 FRAGMENT_NGRAMS = 4_000_000
@@ -145,6 +145,9 @@ def _fragments(texts: DataFrame, size: int, fragments: int) -> DataFrame:
                     yield cut(nodes, sets)
                     nodes, sets, held = [], [], 0
         yield cut(nodes, sets)
+        seen.clear()
+        nodes, sets = [], []
+        free_memory()
 
     return texts.select("words").mapInArrow(run, "fragment long, nodes binary, lengths binary, grams binary")
 
@@ -169,7 +172,6 @@ def _shared_ngrams(parts: pa.Table) -> pa.Table:
     _, inverse, counts = np.unique(grams, return_inverse=True, return_counts=True)
     held = counts[inverse]
     kept = held > 1
-    pa.default_memory_pool().release_unused()  # the worker lives on
     return pa.table({"node": nodes[kept], "gram": grams[kept], "held": held[kept]})
 
 
@@ -200,6 +202,12 @@ def jaccard_groups(
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "node", "n"]
             )
+        free_memory()
+
+    def shared_ngrams(parts: pa.Table) -> pa.Table:
+        found = _shared_ngrams(parts)
+        free_memory()
+        return found
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     members = stored(texts.mapInArrow(nodes_of, f"doc_id {id_type}, node long, n long"), "members")
@@ -208,7 +216,7 @@ def jaccard_groups(
     shared = (
         _fragments(texts, size, fragments)
         .groupBy("fragment")
-        .applyInArrow(_shared_ngrams, "node long, gram long, held long")
+        .applyInArrow(shared_ngrams, "node long, gram long, held long")
         .groupBy("node")
         .agg(F.array_sort(F.collect_list(F.struct("held", "gram"))).alias("grams"))
         .select("node", F.col("grams.gram").alias("grams"))
@@ -267,6 +275,7 @@ def jaccard_groups(
                 found += [(a[x], b[y], 0) for x, y in _spanning(linked)]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "n"])
+        free_memory()
 
     links = stored(pairs.mapInArrow(link, "a long, b long, n long"), "links")
     groups = connected_components(links)

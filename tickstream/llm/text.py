@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,17 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, "1000")
 
 
+def free_memory() -> None:
+    """Give memory that a Python worker no longer uses back to the system.
+
+    Workers outlive their tasks, so what they keep is missing in later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the session's shared scratch area and read back.
 

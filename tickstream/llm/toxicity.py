@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.text import limit_batches
+from tickstream.llm.text import free_memory, limit_batches
 
 # Weights in the model, a power of two: four megabytes at any size of corpus.
 FEATURES = 1 << 20
@@ -122,6 +122,7 @@ def score_toxicity(
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.list_(pa.int32())), batch.column("toxic")], ["at", "toxic"]
             )
+        free_memory()
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, marks = [], []
@@ -131,11 +132,11 @@ def score_toxicity(
         weights, intercept = fit(texts, marks, settings)
         used = np.flatnonzero(weights)
         texts.clear()
-        pa.default_memory_pool().release_unused()  # the worker lives on
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(used, -1)), pa.array(np.append(weights[used], intercept))],
             ["at", "weight"],
         )
+        free_memory()
 
     rows = (
         labelled.mapInArrow(positions, "at array<int>, toxic int")
