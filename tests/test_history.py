@@ -274,3 +274,13 @@ def test_backfill_again_leaves_the_same_rows(spark, sf0001, tmp_path):
         plans.backfill(spark, lines, layout)
         counts.append([spark.read.parquet(layout.table(t)).count() for t in ("bronze", "silver", "gold")])
     assert counts[0] == counts[1]
+
+
+def test_backfill_takes_preferred_column_names(spark, tmp_path):
+    text = ["when,last,amount", "1709510400,2.5,4"]
+    lines = spark.createDataFrame([(1, i, t) for i, t in enumerate(text, 1)], "file_id int, line_no int, line string")
+    layout = Layout(str(tmp_path / "named"))
+    report = plans.backfill(spark, lines, layout, time="when", price="last", volume="amount")
+    assert report.count() == 0
+    gold = spark.read.parquet(layout.table("gold")).collect()
+    assert [(r.avg_price, r.total_volume) for r in gold] == [(2.5, 4.0)]

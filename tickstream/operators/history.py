@@ -50,10 +50,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_id``, the header's ``header_no``, the parsed
     ``header``, and the header names a record map keeps (``map_keys``, a
     repeated name kept at its last position) with their positions
-    (``map_pos``). The header is each file's first line, found with
-    ``min_by`` aggregates that Spark combines before the shuffle; everything
-    that depends only on the header is computed here, once per file."""
-    text = lines.withColumn("_text", record_text(F.col("line")))
+    (``map_pos``). Only line 1 of each file is read, by a filter that reaches
+    the scan; the aggregate merges repeated rows. Everything that depends only
+    on the header is computed here, once per file."""
+    text = lines.where("line_no = 1").withColumn("_text", record_text(F.col("line")))
     heads = text.groupBy("file_id").agg(
         F.min("line_no").alias("header_no"),
         F.min_by("_text", "line_no").alias("_header_text"),

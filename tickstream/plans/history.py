@@ -70,9 +70,9 @@ def history_publish(spark: SparkSession, folder: str) -> DataFrame:
     return history_messages(_lines(spark, folder))
 
 
-def timed_rows(lines: DataFrame) -> DataFrame:
+def timed_rows(lines: DataFrame, **preferred: str) -> DataFrame:
     """Typed history ticks with their event time, parsed once per row."""
-    typed = history.typed_rows(lines)
+    typed = history.typed_rows(lines, **preferred)
     return evaluate_once(typed, typed.columns, event_time=event_time(F.col("timestamp")))
 
 
@@ -84,16 +84,17 @@ def history_silver(lines: DataFrame) -> DataFrame:
     )
 
 
-def backfill(spark: SparkSession, lines: DataFrame, layout: Layout, clock=None) -> DataFrame:
+def backfill(spark: SparkSession, lines: DataFrame, layout: Layout, clock=None, **preferred: str) -> DataFrame:
     """Load history into its own layout: bronze, silver and gold tables, plus
     a ``missing_columns`` report of files whose header lacks a field.
 
     There is no lateness cut-off: out-of-order bars are all kept. Bars
     repeated within or across files count once in silver. The tables are
-    built anew each time, so a second run leaves the same rows. Returns the
-    missing-columns report.
+    built anew each time, so a second run leaves the same rows. ``time``,
+    ``price`` and ``volume`` name the columns to prefer in files with unusual
+    headers. Returns the missing-columns report.
     """
-    mapping = history.column_mapping(history.headers(lines))
+    mapping = history.column_mapping(history.headers(lines), **preferred)
     missing = mapping.where(F.size("missing") > 0).select("file_id", "header", "missing")
     replace_batch(missing, layout.table("missing_columns"), layout.fmt)
     report = read_table(spark, layout.table("missing_columns"), layout.fmt)
@@ -102,7 +103,7 @@ def backfill(spark: SparkSession, lines: DataFrame, layout: Layout, clock=None)
         log.warning("%d history files lack a column; see %s", lacking, layout.table("missing_columns"))
 
     bronze_rows = ticks.stamp_ingest(
-        ticks.require_fields(timed_rows(lines)).select("timestamp", "price", "volume", "event_time"), clock
+        ticks.require_fields(timed_rows(lines, **preferred)).select("timestamp", "price", "volume", "event_time"), clock
     )
     replace_batch(bronze_rows, layout.table("bronze"), layout.fmt)
     bronze = read_table(spark, layout.table("bronze"), layout.fmt, BRONZE)
@@ -129,10 +130,10 @@ def history_and_live_gold(spark: SparkSession, folder: str) -> DataFrame:
     return summarize(ticks.dedupe(pooled))
 
 
-def backfill_files(spark: SparkSession, path: str, layout: Layout, clock=None) -> DataFrame:
+def backfill_files(spark: SparkSession, path: str, layout: Layout, clock=None, **preferred: str) -> DataFrame:
     """Backfill bar files stored under ``path`` (plain or gzip, chosen by file
-    extension) into ``layout``; returns the missing-columns report."""
-    return backfill(spark, read_lines(spark, path), layout, clock)
+    extension) into ``layout``, as :func:`backfill` does; returns its report."""
+    return backfill(spark, read_lines(spark, path), layout, clock, **preferred)
 
 
 # Expected-result SQL (DuckDB dialect) for the column mapping over the view
