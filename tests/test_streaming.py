@@ -126,8 +126,13 @@ def test_gold_stream_equals_batch_gold(spark, sf0001, tmp_path):
     assert joined.where(~F.coalesce(close, F.lit(False))).count() == 0
 
 
-def test_table_roundtrip_copies_every_row(spark, sf0001):
-    copy = streams.table_stream_roundtrip(spark, sf0001)
+def test_table_roundtrip_copies_every_row_of_several_batches(spark, sf0001, tmp_path):
+    archive, layout = str(tmp_path / "archive"), Layout(str(tmp_path / "layers"))
+    _write_batches(archive, _archive_batches(sf0001))
+    copy = streams.copy_through_table(stream_archive(spark, archive, maxFilesPerTrigger=1), layout)
+    stored = spark.read.parquet(layout.table("bronze"))
+    assert stored.select("batch_id").distinct().count() == 3
+    assert copy.exceptAll(stored.select(copy.columns)).count() == 0
     bronze = _core(ticks.bronze(topic_archive(spark, sf0001)))
     assert copy.count() == bronze.count()
     assert _core(copy).exceptAll(bronze).count() == 0

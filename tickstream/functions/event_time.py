@@ -76,19 +76,22 @@ def event_time(raw: Column, epoch_unit: str = "auto") -> Column:
     """Event time of the raw time text ``raw``.
 
     ``epoch_unit`` is ``"auto"`` (choose seconds or milliseconds by
-    magnitude), ``"s"`` or ``"ms"``.
+    magnitude), ``"auto_us"`` (the same, and microseconds from 1e14 to below
+    1e17), ``"s"`` or ``"ms"``.
     """
-    if epoch_unit not in ("auto", "s", "ms"):
-        raise ValueError(f"epoch_unit must be 'auto', 's' or 'ms', not {epoch_unit!r}")
+    if epoch_unit not in ("auto", "auto_us", "s", "ms"):
+        raise ValueError(f"epoch_unit must be 'auto', 'auto_us', 's' or 'ms', not {epoch_unit!r}")
     text = F.btrim(raw, F.lit(" \t\n\r\v\f"))
     number = _decimal(text)
-    if epoch_unit == "auto":
+    if epoch_unit.startswith("auto"):
         # Exact decimal bounds: as doubles, numbers just below 1e14 round up
         # to it.
         size = F.abs(number)
         seconds = F.when(size < _exact(10**11), number).when(
             size < _exact(10**14), number / F.lit(1000)
         )
+        if epoch_unit == "auto_us":
+            seconds = seconds.when(size < _exact(10**17), number / F.lit(1_000_000))
     elif epoch_unit == "s":
         seconds = number
     else:

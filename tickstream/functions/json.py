@@ -44,11 +44,12 @@ def _value(depth: int) -> str:
 _BEFORE = r'(?s)^\s*\{(?:[^\[\]{}",]*+"(?:[^"\\]++|\\.)*+"\s*:\s*(?:[^\[\]{}",\s]++|' + _value(4) + r")\s*,)*?\s*"
 
 
-def _raw_token(text: Column, field: str) -> Column:
+def _raw_token(text: Column, field: str, string: str = '"') -> Column:
     """Raw value token of a top-level ``field`` of the JSON text: a number, a
     literal, an opening quote, bracket or brace; empty when the field is
-    absent or follows values nested more than four deep."""
-    pattern = _BEFORE + r'"' + field + r'"\s*:\s*(' + _NUMBER + r'|true|false|null|NaN|-?Infinity|"|\[|\{)'
+    absent or follows values nested more than four deep. ``field`` and
+    ``string``, what to take of a string, are patterns."""
+    pattern = _BEFORE + r'"' + field + r'"\s*:\s*(' + _NUMBER + r"|true|false|null|NaN|-?Infinity|\[|\{|" + string + ")"
     return F.regexp_extract(text, pattern, 1)
 
 
@@ -122,6 +123,23 @@ def decode_ticks(df, column: str = "value", keep: list[str] | None = None):
     )
 
 
+def lenient_token(text: Column, field: str) -> Column:
+    """The value of a JSON object's field as it is spelled, strings with their quotes.
+
+    If the object lacks ``field``, a name that equals it ignoring case stands in.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    exact = _raw_token(text, field, string)
+    return F.when(exact != "", exact).otherwise(_raw_token(text, f"(?i:{field})", string))
+
+
+def token_text(token: Column) -> Column:
+    """A string's characters, or a number or number literal as it is spelled; null for anything else."""
+    unquoted = F.from_json(F.concat(F.lit('{"x":'), token, F.lit("}")), "x string")["x"]
+    plain = F.when(token.rlike(f"^(?:{_NUMBER}|NaN|-?Infinity)$"), token)
+    return F.when(token.startswith('"'), unquoted).otherwise(plain)
+
+
 def json_number(x: Column) -> Column:
     """JSON text of a double: NaN and the infinities as bare literals, null as
     ``null``. Spark's own JSON writer quotes the non-finite values."""

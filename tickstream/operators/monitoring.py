@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.time import utc_floor
+from tickstream.operators.ticks import is_valid
 from tickstream.schema import RECORD_KEY
 from tickstream.session import scratch_path
 
@@ -152,6 +153,29 @@ def resume_point(topic: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
+def stream_late_drops(records: DataFrame, interval: str = "3 hours", lateness: str = "10 minutes") -> DataFrame:
+    """Valid records that the streaming silver job drops as late.
+
+    ``records`` are complete, with ``arrived``. The stream takes them in one
+    micro-batch per ``interval`` of arrival. A micro-batch's watermark comes
+    from the valid ticks up to the one before the last: their newest event
+    time, in whole milliseconds, less ``lateness``, and never before 1970.
+    """
+    rows = records.select(
+        *RECORD_KEY, "event_time", is_valid().alias("valid"), F.window("arrived", interval)["start"].alias("batch_start")
+    )
+    newest = rows.groupBy("batch_start").agg(F.max(F.when(F.col("valid"), F.col("event_time"))).alias("newest"))
+    # One row per interval: the calendar bounds it, not the feed.
+    before_last = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -2)
+    seen = F.date_trunc("millisecond", F.max("newest").over(before_last))
+    epoch = F.timestamp_micros(F.lit(0))
+    limits = newest.select(
+        "batch_start", F.coalesce(F.greatest(seen - F.expr(f"INTERVAL {lateness}"), epoch), epoch).alias("late_limit")
+    )
+    late = rows.where("valid").join(limits, "batch_start").where(F.col("event_time") <= F.col("late_limit"))
+    return late.select(*RECORD_KEY, "batch_start", "event_time", "late_limit").distinct()
+
+
 def gold_gaps(gold: DataFrame) -> DataFrame:
     """Stretches without a window between consecutive gold windows.
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.functions.event_time import event_time
 from tickstream.functions.fence import evaluate_once
-from tickstream.functions.json import parse_object, payload_text
+from tickstream.functions.json import lenient_token, parse_object, payload_text, token_text
 from tickstream.functions.time import utc_floor
-from tickstream.operators.ticks import complete, decode_records, is_valid
+from tickstream.operators.history import to_double
+from tickstream.operators.ticks import complete, decode_records, is_valid, require_fields, valid_ticks
 from tickstream.schema import RECORD_KEY, TICK_KEY
 from tickstream.session import scratch_path
 
@@ -55,6 +57,40 @@ def quarantine(topic: DataFrame) -> DataFrame:
     return rejected.select(*RECORD_KEY, "value", "reason").dropDuplicates(RECORD_KEY)
 
 
+def readmissible(rejected: DataFrame) -> DataFrame:
+    """Rejected records that give a valid tick when read more leniently.
+
+    Field names may differ in case, prices and volumes may be decimal text in
+    quotes, and times may be epoch microseconds. A value that the strict
+    rules could read stays as it was.
+    """
+    objects = rejected.where("reason <> 'not_json'")
+    strict = decode_records(objects, keep=[*RECORD_KEY, "value", "reason"])
+    texts = evaluate_once(
+        strict.withColumn("_text", payload_text(F.col("value"))),
+        [*RECORD_KEY, "reason", "timestamp", "price", "volume"],
+        **{f"_{field}": lenient_token(F.col("_text"), field) for field in ("timestamp", "price", "volume")},
+    )
+
+    def number(field: str) -> F.Column:
+        token = F.col(f"_{field}")
+        text = token_text(token)
+        # In quotes, only decimal text counts as a number, not NaN or Infinity.
+        usable = ~token.startswith('"') | text.rlike(r"^[\s0-9.eE+-]+$")
+        return F.coalesce(F.col(field), F.when(usable, to_double(text)))
+
+    time = F.coalesce("timestamp", token_text(F.col("_timestamp")))
+    read = evaluate_once(
+        texts,
+        [*RECORD_KEY, "reason"],
+        timestamp=time,
+        price=number("price"),
+        volume=number("volume"),
+        event_time=event_time(time, "auto_us"),
+    )
+    return valid_ticks(require_fields(read))
+
+
 def quality_by_arrival_minute(topic: DataFrame) -> DataFrame:
     """Per minute of broker arrival: records, incomplete, invalid, duplicates
     and kept.

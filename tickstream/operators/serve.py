@@ -45,13 +45,17 @@ def merge_gold(source: DataFrame, target_path: str, fmt: str = "parquet") -> Non
     touches are rewritten (dynamic partition overwrite); the new content of
     those days is staged in the checkpoint folder first, because a table
     cannot be overwritten by a job that reads it. Merging the same source
-    again leaves the table unchanged. A missing table is created.
+    again leaves the table unchanged. A missing table is created. The source
+    is computed once and stored, since the merge reads it three times.
     """
     spark = source.sparkSession
     src = source.select("window", "avg_price", "total_volume").withColumn("day", _day(F.col("window")))
     if not path_exists(spark, target_path):
         src.write.format(fmt).partitionBy("day").save(target_path)
         return
+    source_path = scratch_path(spark, "gold-source")
+    src.write.parquet(source_path)
+    src = spark.read.schema(src.schema).parquet(source_path)
     touched = src.select("day").distinct()
     current = spark.read.format(fmt).load(target_path).join(touched, "day", "left_semi")
     keys = src.select(

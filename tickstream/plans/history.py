@@ -55,13 +55,15 @@ def history_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_messages(lines: DataFrame) -> DataFrame:
-    """History ticks as JSON topic messages, in file and line order.
+    """History ticks as JSON topic messages, each file's in line order.
 
-    The order is a range-partitioned sort, so every task writes a contiguous
-    run of lines and no file has to fit in one task.
+    A task sends its rows one after the other, but tasks run side by side. So
+    all lines of a file are in one task; it sorts them on disk if need be.
     """
     typed = history.typed_rows(lines)
-    return encode_ticks(typed, keep=["file_id", "line_no"]).orderBy("file_id", "line_no")
+    return encode_ticks(typed, keep=["file_id", "line_no"]).repartition("file_id").sortWithinPartitions(
+        "file_id", "line_no"
+    )
 
 
 def history_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +72,10 @@ def history_publish(spark: SparkSession, folder: str) -> DataFrame:
     return history_messages(_lines(spark, folder))
 
 
-def timed_rows(lines: DataFrame, **preferred: str) -> DataFrame:
+def timed_rows(lines: DataFrame, epoch_unit: str = "auto", **preferred: str) -> DataFrame:
     """Typed history ticks with their event time, parsed once per row."""
     typed = history.typed_rows(lines, **preferred)
-    return evaluate_once(typed, typed.columns, event_time=event_time(F.col("timestamp")))
+    return evaluate_once(typed, typed.columns, event_time=event_time(F.col("timestamp"), epoch_unit))
 
 
 def history_silver(lines: DataFrame) -> DataFrame:
@@ -84,6 +86,18 @@ def history_silver(lines: DataFrame) -> DataFrame:
     )
 
 
+def report_missing_columns(lines: DataFrame, layout: Layout, **preferred: str) -> DataFrame:
+    """Write and return the table ``missing_columns``: files whose header lacks a field."""
+    mapping = history.column_mapping(history.headers(lines), **preferred)
+    missing = mapping.where(F.size("missing") > 0).select("file_id", "header", "missing")
+    replace_batch(missing, layout.table("missing_columns"), layout.fmt)
+    report = read_table(lines.sparkSession, layout.table("missing_columns"), layout.fmt)
+    lacking = report.count()
+    if lacking:
+        log.warning("%d history files lack a column; see %s", lacking, layout.table("missing_columns"))
+    return report
+
+
 def backfill(spark: SparkSession, lines: DataFrame, layout: Layout, clock=None, **preferred: str) -> DataFrame:
     """Load history into its own layout: bronze, silver and gold tables, plus
     a ``missing_columns`` report of files whose header lacks a field.
@@ -94,14 +108,7 @@ def backfill(spark: SparkSession, lines: DataFrame, layout: Layout, clock=None,
     ``price`` and ``volume`` name the columns to prefer in files with unusual
     headers. Returns the missing-columns report.
     """
-    mapping = history.column_mapping(history.headers(lines), **preferred)
-    missing = mapping.where(F.size("missing") > 0).select("file_id", "header", "missing")
-    replace_batch(missing, layout.table("missing_columns"), layout.fmt)
-    report = read_table(spark, layout.table("missing_columns"), layout.fmt)
-    lacking = report.count()
-    if lacking:
-        log.warning("%d history files lack a column; see %s", lacking, layout.table("missing_columns"))
-
+    report = report_missing_columns(lines, layout, **preferred)
     bronze_rows = ticks.stamp_ingest(
         ticks.require_fields(timed_rows(lines, **preferred)).select("timestamp", "price", "volume", "event_time"), clock
     )

@@ -10,12 +10,26 @@ input leaves the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream.operators.aggregate import summarize
+from tickstream.operators.quality import readmissible
+from tickstream.operators.serve import path_exists
 from tickstream.operators.monitoring import resume_point
-from tickstream.operators.ticks import bronze, silver
-from tickstream.schema import BRONZE, SILVER
-from tickstream.sources.tables import LAYER_SCHEMAS, Layout, append_batch, read_table, replace_batch
+from tickstream.operators.ticks import bronze, silver, stamp_ingest
+from tickstream.schema import BRONZE, BRONZE_RECORD, RECORD_KEY, SILVER
+from tickstream.session import scratch_path
+from tickstream.sources.tables import (
+    LAYER_SCHEMAS,
+    Layout,
+    append_batch,
+    read_table,
+    replace_batch,
+    replace_partitions,
+)
+
+# Micro-batch number of readmitted records in the streaming job's bronze table.
+READMITTED = -1
 
 
 def run_bronze(topic: DataFrame, layout: Layout, clock=None, epoch_unit: str = "auto") -> None:
@@ -58,3 +72,28 @@ def resume_bronze(topic: DataFrame, offsets_log: DataFrame, layout: Layout, cloc
     from offset 0 for partitions the log does not know."""
     pending = resume_point(topic, offsets_log)
     append_batch(bronze(pending, clock), layout.table("bronze"), layout.fmt, layout.partition_by)
+
+
+def readmit(spark: SparkSession, layout: Layout, clock=None) -> DataFrame:
+    """Move readable records from ``dead_letters`` to the bronze table of the streaming job.
+
+    Returns the records readmitted by this run, with the reason they were
+    rejected for. In bronze they have a partition of their own, which is
+    written before the dead letters shrink and holds a record once, so a run
+    that was stopped halfway can be repeated.
+    """
+    letters, bronze_path = layout.table("dead_letters"), layout.table("bronze")
+    base = scratch_path(spark, "readmitted")
+    rejected = read_table(spark, letters, layout.fmt)
+    readmissible(rejected).write.parquet(f"{base}/new")
+    new = spark.read.parquet(f"{base}/new")
+    rejected.join(new, RECORD_KEY, "left_anti").write.parquet(f"{base}/rest")
+
+    rows = stamp_ingest(new.drop("reason"), clock).withColumn("batch_id", F.lit(READMITTED).cast("long"))
+    if path_exists(spark, bronze_path):
+        held = read_table(spark, bronze_path, layout.fmt, BRONZE_RECORD).where(F.col("batch_id") == READMITTED)
+        rows = rows.unionByName(held.join(new, RECORD_KEY, "left_anti"))
+    rows.write.parquet(f"{base}/bronze")
+    replace_partitions(spark.read.parquet(f"{base}/bronze"), bronze_path, ["batch_id", *layout.partition_by], layout.fmt)
+    replace_batch(spark.read.schema(rejected.schema).parquet(f"{base}/rest"), letters, layout.fmt)
+    return new

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.operators import monitoring, quality, ticks
 from tickstream.plans.feed import gold_direct
+from tickstream.plans.layers import readmit
 from tickstream.session import scratch_path
 from tickstream.sources.catalog import OFFSETS_LOG, load, topic_archive
 from tickstream.sources.tables import Layout, append_batch, read_table, replace_batch
@@ -47,8 +48,9 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows of the records a stopped bronze query has not committed."""
-    pending = monitoring.resume_point(topic_archive(spark, folder), load(spark, folder, OFFSETS_LOG))
-    rows = ticks.distinct_records(ticks.require_fields(ticks.decode_records(pending)))
+    # Decoded first, so that payloads stay out of the join.
+    decoded = ticks.require_fields(ticks.decode_records(topic_archive(spark, folder)))
+    rows = ticks.distinct_records(monitoring.resume_point(decoded, load(spark, folder, OFFSETS_LOG)))
     path = Layout(scratch_path(spark, "resumed")).table("bronze")
     append_batch(rows, path)
     return read_table(spark, path)
@@ -60,6 +62,12 @@ def late_arrival_audit(spark: SparkSession, folder: str, lateness: str = "10 min
     return monitoring.late_arrivals(valid, lateness)
 
 
+def silver_stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks that the streaming silver job drops as late, with their micro-batch and its limit."""
+    records = quality.decode_ticks_with_arrival(topic_archive(spark, folder))
+    return monitoring.stream_late_drops(ticks.require_fields(records))
+
+
 def window_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival minute: records, incomplete, invalid, duplicates and kept."""
     return quality.quality_by_arrival_minute(topic_archive(spark, folder))
@@ -73,6 +81,13 @@ def bronze_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def deadletter_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the feed's rejected records, then readmit those that lenient rules can read."""
+    layout = Layout(scratch_path(spark, "reprocess"))
+    replace_batch(quality.quarantine(topic_archive(spark, folder)), layout.table("dead_letters"))
+    return readmit(spark, layout)
+
+
 def gold_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of minutes with no gold window between consecutive windows."""
     return monitoring.gold_gaps(gold_direct(spark, folder))

@@ -56,13 +56,11 @@ def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/ticks")
 
 
-def table_stream_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def copy_through_table(topic_stream: DataFrame, layout: Layout) -> DataFrame:
     """Append bronze in micro-batches, stream that table into a second
     table, and return the second table."""
-    layout = Layout(scratch_path(spark, "roundtrip"))
-    jobs.run_to_end(
-        jobs.start_bronze(archive_stream(spark, folder), layout, jobs.AVAILABLE_NOW)
-    )
+    spark = topic_stream.sparkSession
+    jobs.run_to_end(jobs.start_bronze(topic_stream, layout, jobs.AVAILABLE_NOW))
     copy = layout.table("bronze_copy")
     jobs.run_to_end(
         jobs.start_copy(spark, layout.table("bronze"), BRONZE, copy, layout.checkpoint("bronze_copy"),
