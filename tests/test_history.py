@@ -253,9 +253,14 @@ def test_backfill_gold_matches_python(spark, data_dir, folder):
             assert (math.isnan(a) and math.isnan(b)) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
 
 
-def test_publish_is_in_file_and_line_order(spark, sf001):
-    keys = [(r.file_id, r.line_no) for r in plans.history_publish(spark, sf001).select("file_id", "line_no").collect()]
-    assert keys == sorted(keys) and len(keys) == len(set(keys))
+def test_publish_sends_a_file_in_line_order_from_one_task(spark, sf001):
+    sent = plans.history_publish(spark, sf001).select(F.spark_partition_id(), "file_id", "line_no").collect()
+    lines, tasks = {}, {}
+    for task, file_id, line_no in sent:
+        lines.setdefault(file_id, []).append(line_no)
+        tasks.setdefault(file_id, set()).add(task)
+    assert all(own == sorted(set(own)) for own in lines.values())
+    assert all(len(own) == 1 for own in tasks.values())
 
 
 def test_a_line_with_ten_thousand_quoted_fields_splits(spark):
