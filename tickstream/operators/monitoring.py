@@ -233,7 +233,7 @@ def late_arrivals(valid: DataFrame, lateness: str = "10 minutes") -> DataFrame:
         .write.parquet(path)
     )
     ordered = spark.read.parquet(path)
-    # One row per range partition: a bound fixed by the partition count.
+    # One row per range partition.
     carry = (
         ordered.groupBy("pid")
         .agg(F.max("e_us").alias("part_max"))
@@ -245,7 +245,7 @@ def late_arrivals(valid: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     )
     earlier = Window.partitionBy("pid").orderBy("a_us").rangeBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("local_hw", F.max("e_us").over(earlier))
-    out = local.join(F.broadcast(carry), "pid", "left").withColumn(
+    out = local.join(carry, "pid", "left").withColumn(
         "hw_us", F.greatest("local_hw", "carry")
     )
     out = out.where(

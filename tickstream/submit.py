@@ -1,8 +1,10 @@
 """Run one of the streaming jobs with ``spark-submit``.
 
-    spark-submit submit.py bronze --base PATH --topic ticks --servers HOST:PORT
-    spark-submit submit.py silver --base PATH
-    spark-submit submit.py gold --base PATH
+    spark-submit tickstream/submit.py bronze --base PATH --topic ticks --servers HOST:PORT
+    spark-submit tickstream/submit.py silver --base PATH
+    spark-submit tickstream/submit.py gold --base PATH
+
+``tickstream`` must be importable, through PYTHONPATH or ``--py-files``.
 
 Every job reads the table that the one before it writes. A job runs until it is
 stopped and then resumes from its checkpoint; with ``--once`` it ends when all
