@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tickstream.llm import topk
+from tickstream.llm import queries, topk
 
 SCHEMA = "id long, vector array<double>"
 
@@ -32,3 +32,14 @@ def test_few_and_no_vectors(spark):
     found = topk.top_inner_products(df, df.where("id = 0")).collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 2.0), (0, 2, 2, 0.0)]
     assert topk.top_inner_products(df.limit(0), df.limit(0)).collect() == []
+
+
+def test_embeddings_with_non_finite_components_take_no_part(spark, tmp_path):
+    # Made-up vectors; the last four are broken on purpose.
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    rows += [(40, [float("nan"), 900.0]), (41, [float("nan"), 900.0]), (42, [float("inf"), 1.0]), (43, [None, 900.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.nearest_vectors(spark, str(tmp_path)).collect()
+    wanted = [(0, rank, i, 4096) for rank, i in enumerate(range(1, 21), 1)]
+    wanted += [(20, rank, i, 4096 * (20 * i + 1)) for rank, i in enumerate([i for i in range(29, 8, -1) if i != 20], 1)]
+    assert sorted(tuple(r) for r in found) == wanted

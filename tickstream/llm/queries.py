@@ -131,8 +131,13 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 best inner products of every twentieth embedding, in steps of 1/64."""
-    vectors = load(spark, folder, "embeddings").select(
+    """The 20 best inner products of every twentieth embedding, in steps of 1/64.
+
+    Embeddings with null or non-finite components take no part. They go before
+    the rounding, which would turn NaN and infinity into ordinary numbers.
+    """
+    finite = load(spark, folder, "embeddings").where(topk.is_finite(F.col("embedding")))
+    vectors = finite.select(
         F.col("vec_id").alias("id"),
         F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector"),
     )

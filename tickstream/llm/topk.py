@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,6 +30,11 @@ PAIRS = 1 << 16  # pairs multiplied out at once
 PACKED = "ids array<long>, vectors array<double>"
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether an array has neither null nor non-finite components; null for a null array."""
+    return F.forall(vector.cast("array<double>"), lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+
+
 def _matrix(flat: pa.ListScalar, rows: int) -> np.ndarray:
     return flat.values.to_numpy().reshape(rows, -1)
 
@@ -85,9 +90,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     spark = vectors.sparkSession
 
     def usable(df: DataFrame) -> DataFrame:
-        component = F.col("vector").cast("array<double>")
-        finite = F.forall(component, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-        return df.where(F.col("id").isNotNull() & finite).select(F.col("id").cast("long"), component.alias("vector"))
+        good = df.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
+        return good.select(F.col("id").cast("long"), F.col("vector").cast("array<double>").alias("vector"))
 
     vectors, queries = usable(vectors), usable(queries)
     width = max(1, vectors.union(queries).agg(F.max(F.size("vector"))).first()[0] or 0)
