@@ -1,19 +1,24 @@
-"""A language model of word pairs with interpolated modified Kneser-Ney smoothing.
+"""A language model of three words with interpolated modified Kneser-Ney smoothing.
 
-Counting and storage use the same form: sorted arrays of hashes with their
+Counting and storage use the same form: sorted arrays of keys with their
 counts, cut into slices by hash. Every task sorts and counts what it reads and
 sends each slice its part; one task per slice merges the parts and writes the
-slice to the shared folder. Workers map the slices into memory and look words
-and pairs up by binary search, so no worker ever holds the model as a whole,
-and texts are scored where they are read, without a shuffle.
+slice to the shared folder. Workers map the slices into memory and look words,
+pairs and triples up by binary search, so no worker ever holds the model as a
+whole, and texts are scored where they are read, without a shuffle.
 
 A word's number is its place in the sorted vocabulary, so pairs of numbers
-stand for pairs of words without collisions beyond those of 64-bit hashes.
+stand for pairs of words without collisions beyond those of 64-bit hashes. A
+triple lies in the slice of its first two words, its history. There its key is
+the history's place in the slice and the number of the last word.
+
+Only triples are counted in the texts. A pair counts as often as different
+words stand before it, and a word likewise, as the smoothing asks for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +36,9 @@ LEAST_SLICES = 64
 SLICE_TOKENS = 4_000_000
 CHUNK_TOKENS = 1_000_000  # tokens worked on at once
 UNKNOWN = np.int64(-1)
+LOW = np.uint64(0xFFFFFFFF)
+
+HELD_TRIPLES = 2_000_000  # distinct triples that a task holds before it sends them on
 
 PART = "slice long, keys binary, counts binary"
 
@@ -52,11 +60,13 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray
         first = last
 
 
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
+def _merged(keys: np.ndarray, counts: np.ndarray, *carried: np.ndarray, kind: str = "stable") -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, the sums of their counts, and what goes with each key."""
+    order = np.argsort(keys, kind=kind)
     keys, counts = keys[order], counts[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
-    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+    sums = np.add.reduceat(counts, starts, dtype=counts.dtype) if len(starts) else counts
+    return keys[starts], sums, *(c[order[starts]] for c in carried)
 
 
 def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -65,41 +75,92 @@ def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def _count(docs: DataFrame, slices: int, keys_of: Callable) -> DataFrame:
-    """Sorted keys and their counts, per task and slice."""
+def _parts(slices: int, keys: np.ndarray, *columns: np.ndarray) -> list[tuple]:
+    """(slice, keys, columns) as bytes, for every slice that has keys."""
+    own = _slice_of(keys, slices)
+    order = np.argsort(own, kind="stable")
+    cuts = np.searchsorted(own[order], np.arange(slices + 1))
+    columns = [c[order] for c in (keys, *columns)]
+    return [(i, *(_planes(c[a:b]) for c in columns)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+
+
+def _count_words(docs: DataFrame, slices: int) -> DataFrame:
+    """Sorted words and their counts, per task and slice."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_keys, held_counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        held = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
-            for _, tokens, lengths in _chunks(batch):
-                keys, counts = np.unique(keys_of(tokens, lengths), return_counts=True)
-                held_keys, held_counts = _merged(
-                    np.concatenate([held_keys, keys]), np.concatenate([held_counts, counts])
-                )
-                if len(held_keys) > SLICE_TOKENS:
-                    yield parts(held_keys, held_counts)
-                    held_keys, held_counts = held_keys[:0], held_counts[:0]
-        yield parts(held_keys, held_counts)
+            for _, tokens, _ in _chunks(batch):
+                new = np.unique(tokens, return_counts=True)
+                held = _merged(*map(np.concatenate, zip(held, new)))
+                if len(held[0]) > SLICE_TOKENS:
+                    yield parts(*held)
+                    held = held[0][:0], held[1][:0]
+        yield parts(*held)
 
     def parts(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        own = _slice_of(keys, slices)
-        order = np.argsort(own, kind="stable")
-        keys, counts = keys[order], counts[order].astype(np.uint32)
-        cuts = np.searchsorted(own[order], np.arange(slices + 1))
-        return _packed(
-            [(i, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a],
-            ["slice", "keys", "counts"],
-        )
+        return _packed(_parts(slices, keys, counts.astype(np.uint32)), ["slice", "keys", "counts"])
 
     return docs.mapInArrow(count, PART)
 
 
-def _gathered(table: pa.Table, column: str, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
+def _count_triples(docs: DataFrame, model: TrigramModel) -> DataFrame:
+    """Histories, the words after them and their counts, per task and slice."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.empty(0, np.uint64), np.empty(0, np.uint32), np.empty(0, np.uint64), np.empty(0, np.uint32)
+        held = none
+        for batch in batches:
+            for _, tokens, lengths in _chunks(batch):
+                numbers = model.word_numbers(tokens)
+                _, pairs, histories = _pairs(numbers, lengths, numbers[-1])  # every chunk ends with END
+                words = numbers.astype(np.uint32)
+                new = _merged(_mixed(histories, words), np.ones(len(words), np.uint32), histories, words, kind="quicksort")
+                held = _merged(*map(np.concatenate, zip(held, new))) if len(held[0]) else new
+                if len(held[0]) > HELD_TRIPLES:
+                    yield parts(*held)
+                    held = none
+        yield parts(*held)
+
+    def parts(_: np.ndarray, counts: np.ndarray, histories: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(histories)  # neighbours that are alike take less room in the shuffle
+        rows = _parts(model.slices, histories[order], words[order], counts[order])
+        return _packed(rows, ["slice", "keys", "words", "counts"])
+
+    return docs.mapInArrow(count, "slice long, keys binary, words binary, counts binary")
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on; the many high zeros lie together and shrink in the shuffle."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _gathered(table: pa.Table, column: str, dtype: type, columns: int = 1) -> np.ndarray:
+    width = np.dtype(dtype).itemsize * columns
+    parts = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in table[column].to_pylist()]
+    return np.concatenate(parts).ravel().view(dtype)
+
+
+def _write_counts(uri: str, counts: np.ndarray) -> None:
+    """Store counts as single bytes; the few from 255 on stand in a second array, with their places."""
+    counts = counts.ravel()
+    write_array(uri, np.minimum(counts, 255).astype(np.uint8))
+    large = np.flatnonzero(counts >= 255)
+    if len(large):
+        write_array(f"{uri}-large", np.concatenate([large, counts[large]]).astype(np.uint64))
+
+
+def _read_counts(uri: str, rows: np.ndarray, columns: int = 1) -> np.ndarray:
+    found = read_array(uri, "u1").reshape(-1, columns)[rows].astype(np.int64)
+    at, column = np.nonzero(found == 255)
+    if len(at):
+        places, counts = read_array(f"{uri}-large", "u8").reshape(2, -1)
+        found[at, column] = counts[np.searchsorted(places, (rows[at] * columns + column).astype(np.uint64))]
+    return found
 
 
 @dataclass(frozen=True)
-class BigramModel:
+class TrigramModel:
     """A stored model: its folder and the few numbers that all lookups need."""
 
     path: str
@@ -107,7 +168,7 @@ class BigramModel:
     offsets: np.ndarray  # number of the first word of each vocabulary slice
     tokens: int  # training tokens
     pairs: int  # distinct word pairs
-    discounts: np.ndarray  # of words by 0, 1, 2, 3 or more contexts; the same of pairs by count
+    discounts: np.ndarray  # of words by 0, 1, 2, 3 or more words before them; the same of pairs; of triples by count
     spare: float  # probability mass that the word discounts free
 
     @property
@@ -115,8 +176,9 @@ class BigramModel:
         return int(self.offsets[-1])
 
     def _slices(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        own = _slice_of(keys, self.slices)
-        order = np.lexsort((keys, own))
+        own = _slice_of(keys, self.slices).astype(np.min_scalar_type(self.slices))
+        order = np.argsort(keys)
+        order = order[np.argsort(own[order], kind="stable")]
         cuts = np.searchsorted(own[order], np.arange(self.slices + 1))
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
@@ -140,28 +202,61 @@ class BigramModel:
     def word_table(self, kind: str, numbers: np.ndarray, columns: int) -> np.ndarray:
         """Stored counts of words given by number; zeros for unknown ones."""
         found = np.zeros((len(numbers), columns), np.int64)
-        order = np.argsort(numbers, kind="stable")
+        order = np.argsort(numbers)
         cuts = np.searchsorted(numbers[order], self.offsets)
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
                 rows = order[a:b]
-                table = read_array(f"{self.path}/{kind}/{i}", "u4").reshape(-1, columns)
-                found[rows] = table[numbers[rows] - self.offsets[i]]
+                found[rows] = _read_counts(f"{self.path}/{kind}/{i}", numbers[rows] - self.offsets[i], columns)
         return found
 
     def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
         found = np.zeros(len(pairs), np.int64)
         for i, rows in self._slices(pairs):
             at, known = self._find("pairs", i, pairs[rows])
-            found[rows[known]] = read_array(f"{self.path}/pairs-counts/{i}", "u4")[at[known]]
+            found[rows[known]] = _read_counts(f"{self.path}/pairs-counts/{i}", at[known])[:, 0]
         return found
 
+    def triple_counts(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Counts of each triple, and of its history: words after it with count 1, 2 and more; their total."""
+        found = np.zeros((len(histories), 5), np.int64)
+        for i, rows in self._slices(histories):
+            at, known = self._find("histories", i, histories[rows])
+            rows, at = rows[known], at[known]
+            if len(rows):
+                found[rows, 1:] = _read_counts(f"{self.path}/histories/{i}", at, 4)
+                at, known = self._find("triples", i, _joined(at, words[rows]))
+                found[rows[known], 0] = _read_counts(f"{self.path}/triples-counts/{i}", at[known])[:, 0]
+        return found
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key of two numbers below 2**32."""
+    return (first.astype(np.uint64) << np.uint64(32)) | (second.astype(np.uint64) & LOW)
+
+
+def _mixed(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each triple."""
+    keys = (histories ^ (histories >> np.uint64(31))) * SPREAD
+    keys = (keys ^ (keys >> np.uint64(29))) + words.astype(np.uint64) * END
+    return (keys ^ (keys >> np.uint64(32))) * SPREAD
 
-def _pairs(numbers: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each word (END before the first), and keys of both."""
+
+def _pairs(numbers: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each word, keys of both, and keys of the two words before; END stands before a text."""
+    starts = np.cumsum(lengths) - lengths
     before = np.roll(numbers, 1)
-    before[np.cumsum(lengths) - lengths] = end
-    return before, (before.astype(np.uint64) << np.uint64(32)) | (numbers.astype(np.uint64) & np.uint64(0xFFFFFFFF))
+    before[starts] = end
+    pairs = _joined(before, numbers)
+    histories = np.roll(pairs, 1)
+    histories[starts] = _joined(end, end)
+    return before, pairs, histories
+
+
+def _followers(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each stretch of counts: how many are 1, 2 and more, and their total."""
+    sums = [np.add.reduceat(x.astype(np.int64), starts) for x in (counts == 1, counts == 2, counts > 2, counts)]
+    return np.stack(sums, axis=1)
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -181,14 +276,18 @@ def _histogram(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in (1, 2, 3, 4)]
 
 
-def train(texts: DataFrame, path: str | None = None) -> BigramModel:
-    """Count word pairs over all rows of ``texts`` (its column ``words``) and store the model.
+def _summed(histograms: pa.ChunkedArray, size: int = 4) -> list[int]:
+    return np.sum([[0] * size, *(x for x in histograms.to_pylist() if x)], axis=0).tolist()
+
+
+def train(texts: DataFrame, path: str | None = None) -> TrigramModel:
+    """Count word triples over all rows of ``texts`` (its column ``words``) and store the model.
 
     ``words`` has one hash for each word, as from ``word_hashes``. ``path``
     defaults to a new folder in the shared scratch area; it is the model, so
     it must stay while the model is in use.
     """
-    path = path or scratch_path(texts.sparkSession, "bigrams")
+    path = path or scratch_path(texts.sparkSession, "trigrams")
     texts = texts.select("words")
     size = texts.agg(F.sum(F.size("words") + 1)).first()[0] or 0
     slices = max(LEAST_SLICES, 1 << max(0, size // SLICE_TOKENS).bit_length())
@@ -197,42 +296,55 @@ def train(texts: DataFrame, path: str | None = None) -> BigramModel:
         i = part["slice"][0].as_py()
         keys, counts = _merged(_gathered(part, "keys", np.uint64), _gathered(part, "counts", np.uint32).astype(np.int64))
         write_array(f"{path}/words-keys/{i}", keys)
-        write_array(f"{path}/words-counts/{i}", counts.astype(np.uint32))
+        _write_counts(f"{path}/words-counts/{i}", counts)
         return pa.table({"slice": [i], "entries": [len(keys)], "total": [int(counts.sum())]})
 
-    words = _count(texts, slices, lambda tokens, lengths: tokens).groupBy("slice")
+    words = _count_words(texts, slices).groupBy("slice")
     rows = words.applyInArrow(store_words, "slice long, entries long, total long").toPandas()
     entries = np.zeros(slices, np.int64)
     entries[rows["slice"].to_numpy(dtype=np.int64)] = rows["entries"]
     offsets = np.r_[0, np.cumsum(entries)]
     tokens = int(rows["total"].sum())
-    bare = BigramModel(path, slices, offsets, tokens, 0, np.zeros((2, 4)), 1.0)
+    bare = TrigramModel(path, slices, offsets, tokens, 0, np.zeros((3, 4)), 1.0)
     if not tokens:
         return bare
 
-    def pair_keys(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        numbers = bare.word_numbers(tokens)
-        return _pairs(numbers, lengths, numbers[-1])[1]  # every chunk ends with END
+    def store_triples(part: pa.Table) -> pa.Table:
+        i = part["slice"][0].as_py()
+        histories, words, counts = (_gathered(part, c, t) for c, t in (("keys", np.uint64), ("words", np.uint32), ("counts", np.uint32)))
+        known, places = np.unique(histories, return_inverse=True)
+        keys, counts = _merged(_joined(places, words), counts.astype(np.int64), kind="quicksort")
+        places = keys >> np.uint64(32)
+        write_array(f"{path}/histories-keys/{i}", known)
+        starts = np.searchsorted(places, np.arange(len(known), dtype=np.uint64))
+        _write_counts(f"{path}/histories/{i}", _followers(counts, starts))
+        write_array(f"{path}/triples-keys/{i}", keys)
+        _write_counts(f"{path}/triples-counts/{i}", counts)
+        # How many of this slice's histories lead to each pair.
+        pairs, before = np.unique(_joined(known[places.astype(np.int64)] & LOW, keys & LOW), return_counts=True)
+        rows = _parts(slices, pairs, before.astype(np.uint32))
+        own = [_histogram(counts)] + [None] * (len(rows) - 1)
+        packed = pa.Table.from_batches([_packed(rows, ["slice", "keys", "counts"])])
+        return packed.append_column("histogram", pa.array(own, pa.list_(pa.int64())))
 
     def store_pairs(part: pa.Table) -> pa.Table:
         i = part["slice"][0].as_py()
         keys, counts = _merged(_gathered(part, "keys", np.uint64), _gathered(part, "counts", np.uint32).astype(np.int64))
         write_array(f"{path}/pairs-keys/{i}", keys)
-        write_array(f"{path}/pairs-counts/{i}", counts.astype(np.uint32))
+        _write_counts(f"{path}/pairs-counts/{i}", counts)
         # What this slice adds to each word: contexts before it; pairs after it with count 1, 2 and more; their total.
-        after, contexts = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
+        after, contexts = np.unique(keys & LOW, return_counts=True)
         before, starts = np.unique(keys >> np.uint64(32), return_index=True)
-        sums = [np.add.reduceat(x, starts) for x in ((counts == 1), (counts == 2), (counts > 2), counts)]
-        sums = [x.astype(np.int64) for x in sums]
         numbers = np.concatenate([after, before]).astype(np.int64)
         added = np.zeros((len(numbers), 5), np.uint32)
         added[: len(after), 0] = contexts
-        added[len(after) :, 1:] = np.stack(sums, axis=1)
+        added[len(after) :, 1:] = _followers(counts, starts)
         order = np.argsort(numbers, kind="stable")
         numbers, added = numbers[order], added[order]
         cuts = np.searchsorted(numbers, offsets)
+        histogram = _summed(part["histogram"]) + _histogram(counts)  # of triples and of pairs
         found = [
-            (j, numbers[a:b].astype(np.uint32).tobytes(), added[a:b].T.tobytes(), _histogram(counts) if first else None)
+            (j, _planes(numbers[a:b].astype(np.uint32)), _planes(added[a:b]), histogram if first else None)
             for first, (j, (a, b)) in zip([True] + [False] * slices, ((j, ab) for j, ab in enumerate(zip(cuts, cuts[1:])) if ab[1] > ab[0]))
         ]
         return pa.table(
@@ -247,30 +359,38 @@ def train(texts: DataFrame, path: str | None = None) -> BigramModel:
     def store_tables(part: pa.Table) -> pa.Table:
         i = part["slice"][0].as_py()
         table = np.zeros((int(offsets[i + 1] - offsets[i]), 5), np.int64)
-        for numbers, added in zip(part["numbers"].to_pylist(), part["added"].to_pylist()):
-            at = np.frombuffer(numbers, np.uint32).astype(np.int64) - offsets[i]
-            np.add.at(table, at, np.frombuffer(added, np.uint32).reshape(5, -1).T)
-        write_array(f"{path}/contexts/{i}", table.astype(np.uint32))
-        pairs = np.sum([x for x in part["histogram"].to_pylist() if x] or [[0] * 4], axis=0).tolist()
+        at = _gathered(part, "numbers", np.uint32).astype(np.int64) - offsets[i]
+        np.add.at(table, at, _gathered(part, "added", np.uint32, 5).reshape(-1, 5))
+        _write_counts(f"{path}/contexts/{i}", table)
+        longer = _summed(part["histogram"], 8)
         words = _histogram(table[:, 0]) + [int((table[:, 0] > 2).sum()), int(table[:, 0].sum())]
-        return pa.table({"pairs": [pairs], "words": [words]})
+        return pa.table({"longer": [longer], "words": [words]})
 
     stats = (
-        _count(texts, slices, pair_keys)
+        _count_triples(texts, bare)
+        .groupBy("slice")
+        .applyInArrow(store_triples, f"{PART}, histogram array<long>")
         .groupBy("slice")
         .applyInArrow(store_pairs, "slice long, numbers binary, added binary, histogram array<long>")
         .groupBy("slice")
-        .applyInArrow(store_tables, "pairs array<long>, words array<long>")
+        .applyInArrow(store_tables, "longer array<long>, words array<long>")
         .toPandas()
     )
-    of_pairs, of_words = (np.sum(np.vstack(stats[c].to_list()), axis=0) for c in ("pairs", "words"))
-    discounts = np.stack([_discounts(*of_words[:4]), _discounts(*of_pairs)])
+    longer, of_words = (np.sum(np.vstack(stats[c].to_list()), axis=0) for c in ("longer", "words"))
+    discounts = np.stack([_discounts(*of_words[:4]), _discounts(*longer[4:]), _discounts(*longer[:4])])
     distinct = int(of_words[5])
     spare = float(discounts[0, 1:] @ [of_words[0], of_words[1], of_words[4]]) / distinct
-    return BigramModel(path, slices, offsets, tokens, distinct, discounts, spare)
+    return TrigramModel(path, slices, offsets, tokens, distinct, discounts, spare)
+
+
+def _smoothed(counts: np.ndarray, followers: np.ndarray, discounts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chances of words after a context; what the discounts free is dealt by the chances after a shorter one."""
+    total = followers[:, 3]
+    chance = counts - discounts[np.minimum(counts, 3)] + (followers[:, :3] @ discounts[1:]) * shorter
+    return np.where(total > 0, chance / np.maximum(total, 1), shorter)
 
 
-def score(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """``docs`` with the log10 probability of each text, from its column ``words``.
 
     Replaces ``words`` by ``n_tokens`` (with the end of the text), ``n_known``
@@ -288,21 +408,20 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
             results = [np.zeros((0, 4))]
             for _, tokens, lengths in _chunks(batch):
                 numbers = model.word_numbers(tokens)
-                before, pairs = _pairs(numbers, lengths, numbers[-1])
+                before, pairs, histories = _pairs(numbers, lengths, numbers[-1])
                 count = model.word_table("words-counts", numbers, 1)[:, 0]
                 base = np.log10((count + 0.1) / (model.tokens + 0.1 * places))
                 if model.tokens:
                     own = model.word_table("contexts", numbers, 5)[:, 0]
                     context = model.word_table("contexts", before, 5)
-                    lower, upper = model.discounts
-                    word = (own - lower[np.minimum(own, 3)]) / model.pairs + model.spare / places
+                    of_words, of_pairs, of_triples = model.discounts
+                    word = (own - of_words[np.minimum(own, 3)]) / model.pairs + model.spare / places
                     both = np.zeros(len(pairs), np.int64)
                     known = (numbers >= 0) & (before >= 0)
                     both[known] = model.pair_counts(pairs[known])
-                    left = context[:, 1:4] @ upper[1:]
-                    total = np.maximum(context[:, 4], 1)
-                    chance = (both - upper[np.minimum(both, 3)] + left * word) / total
-                    chance = np.where(context[:, 4] > 0, chance, word)
+                    chance = _smoothed(both, context[:, 1:], of_pairs, word)
+                    triples = model.triple_counts(histories, numbers)
+                    chance = _smoothed(triples[:, 0], triples[:, 1:], of_triples, chance)
                 else:
                     chance = np.ones(len(tokens))
                 starts = np.cumsum(lengths) - lengths
