@@ -4,8 +4,9 @@ Known forms are assignments to names such as ``password``, access key ids and
 long hexadecimal strings. For anything else, a window slides over every long
 string and the Shannon entropy of its characters is held against a threshold
 for the window's character class; the counts change by one character in and
-one out, so a string costs one pass. Strings on the allow-list, such as UUIDs
-and examples, are not reported for their entropy.
+one out, so a string costs one pass. Values on the allow-list, such as UUIDs
+and examples, are not reported for their entropy; the name before an equals
+sign does not put its value on the list.
 """
 
 from __future__ import annotations
@@ -30,14 +31,14 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
 # Least entropy of a window in bits, by its characters. Windows of letters
-# only, or with few digits, are words or names and have no threshold.
-THRESHOLDS = {"hex": 3.1, "lower": 3.6, "mixed": 3.7}
+# only, or with few digits, are mostly words or names and must reach more.
+THRESHOLDS = {"hex": 3.1, "lower": 3.6, "mixed": 3.7, "letters": 3.8}
 LEAST_DIGITS = 3
 
 # Strings that look random but give nothing away.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?i:.*(example|sample|placeholder|changeme|xxxx).*)"
-    r"|.*(0123456789|1234567890|abcdefghij).*"
+    r"|.*(0123456789|1234567890|abcdefghij|ABCDEFGHIJ).*"
 )
 
 # x * log2(x), for character counts in a window.
@@ -46,7 +47,7 @@ _PARTS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 def _character_class(digits: int, hexadecimal: int, upper: int, lower: int) -> str | None:
     if digits < LEAST_DIGITS:
-        return None
+        return "letters" if upper or lower else None
     if hexadecimal == WINDOW:
         return "hex"
     if upper and lower:
@@ -84,14 +85,22 @@ def random_parts(string: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _unknown_part(string: str) -> str:
+    """``string`` without values on the allow-list at its end; a value follows an equals sign or is the whole."""
+    while True:
+        names, _, value = string.rstrip("=").rpartition("=")
+        if not ALLOWED.fullmatch(value):
+            return string
+        string = names
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a text, by start and then kind."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        if not m[0].isalpha() and not ALLOWED.fullmatch(m[0]):
-            found += [("entropy", m.start() + a, m.start() + b) for a, b in random_parts(m[0])]
+        found += [("entropy", m.start() + a, m.start() + b) for a, b in random_parts(_unknown_part(m[0]))]
     kinds = ["assign", "access", "hex", "entropy"]
     return sorted(found, key=lambda x: (x[1], kinds.index(x[0])))
 
