@@ -11,17 +11,36 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import bpe, decontaminate, jaccard_join, line_dedup, ngram_lm, pii, secret_scan as scan, sharding, topk, toxicity
+from tickstream.llm import (
+    bpe,
+    chat_format,
+    decontaminate,
+    jaccard_join,
+    line_dedup,
+    ngram_lm,
+    pii,
+    prefix_trie,
+    secret_scan as scan,
+    sharding,
+    source_divergence,
+    topk,
+    toxicity,
+)
 from tickstream.llm.text import fold_of
 from tickstream.sources.catalog import load
 
 SHARDS = 16
+TOKENIZER = "word_bpe_49k.json"
 
 
 def _sha256(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def _joined(spans: Column) -> Column:
     """Spans with ``kind``, ``start`` and ``end`` as kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -40,7 +59,7 @@ def site_lines(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
     docs = load(spark, folder, "documents").select("doc_id", "text")
-    tokens = bpe.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokens = bpe.tokenize(docs, _tokenizer_file())
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -143,3 +162,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     )
     found = topk.top_inner_products(vectors, vectors.where("id % 20 = 0"), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words typical of each."""
+    return source_divergence.source_divergence(load(spark, folder, "documents"))
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Digests of what the training windows of all conversations hold, read back from them."""
+    return chat_format.read_back(chat_format.format_chats(conversations, _tokenizer_file()))
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of conversations that fork from the first of their hundred.
+
+    Up to five turns, by the id's CRC-32, come from that conversation.
+    """
+    conv_id = F.col("conv_id")
+    head = F.crc32(F.encode(conv_id.cast("string"), "UTF-8")) % 6
+    conversations = load(spark, folder, "conversations")
+    return prefix_trie.prefix_trie(conversations, base=conv_id - F.pmod(conv_id, F.lit(100)), head=head)
