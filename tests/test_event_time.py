@@ -8,6 +8,10 @@ from tickstream.functions.event_time import event_time
 CASES = [
     ("2024-01-01 00:00:07.179575", datetime(2024, 1, 1, 0, 0, 7, 179575)),
     ("2024-01-01T02:00:00+02:00", datetime(2024, 1, 1)),
+    ("2024-03-04T09:00Z", datetime(2024, 3, 4, 9)),
+    ("2024-03-04 09:00+05:30", datetime(2024, 3, 4, 3, 30)),
+    ("2024-03-04 09:00 -0100", datetime(2024, 3, 4, 10)),
+    ("2024-03-04 09:00", datetime(2024, 3, 4, 9)),
     ("2024-01-01", datetime(2024, 1, 1)),
     ("2024-03-05T14:52:30.150Z", datetime(2024, 3, 5, 14, 52, 30, 150000)),
     ("1700000000", datetime(2023, 11, 14, 22, 13, 20)),

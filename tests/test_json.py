@@ -101,8 +101,13 @@ def test_encode_roundtrip_on_feed(spark, sf0001):
         ("{'timestamp':'1','price':1,'volume':2}", (None, None, None)),
         ('{"x":{"timestamp":5},"timestamp":1700000000.0,"price":1,"volume":2}', ("1700000000.0", 1.0, 2.0)),
         ('{"x":[{"price":"NaN"}],"timestamp":"1","price":Infinity,"volume":2}', ("1", math.inf, 2.0)),
+        ('{"timestamp":"1","price":1,"volume":2},"x":{}', (None, None, None)),
+        ('{"timestamp":"1","price":1,"volume":2},{"end of text":1}],[{}', (None, None, None)),
+        (' {"a":[[[[[[{"b":"]}"}]]],[]]]],"timestamp":1700000000.0,"price":1,"volume":2}', ("1700000000.0", 1.0, 2.0)),
+        ('{"a":"{[,\\"","timestamp":1.70e9,"b":[{"timestamp":3}],"price":NaN,"volume":"NaN"}', ("1.70e9", math.nan, None)),
     ],
 )
 def test_only_one_object_and_only_its_own_fields_count(spark, payload, wanted):
     df = spark.createDataFrame([(bytearray(payload.encode()),)], "value binary")
-    assert tuple(decode_ticks(df).first()) == wanted
+    found = tuple(decode_ticks(df).first())
+    assert all(_same(a, b) for a, b in zip(found, wanted)), found

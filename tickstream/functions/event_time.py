@@ -64,7 +64,8 @@ def _micros_from_seconds(seconds: Column) -> Column:
 
 def _iso(text: Column) -> Column:
     """ISO date or date-time text; UTC unless the text carries an offset."""
-    with_offset = text.try_cast("timestamp")
+    # Spark reads an offset only after seconds.
+    with_offset = F.regexp_replace(text, r"^([^:]*:[0-9]{1,2})(\s*(?:Z|z|[+-].*))$", "$1:00$2").try_cast("timestamp")
     # Without an offset, read the wall clock as zone-free and place it at UTC,
     # so the result does not depend on the session time zone.
     wall = text.try_cast("timestamp_ntz")

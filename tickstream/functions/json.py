@@ -34,23 +34,33 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _value(depth: int) -> str:
-    """Pattern of a JSON value with objects and arrays nested up to ``depth``."""
-    nested = "" if depth == 0 else r"|[\[{](?:[^\[\]{}\"]++|" + _value(depth - 1) + r")*+[\]}]"
-    return r'(?:"(?:[^"\\]++|\\.)*+"' + (nested or "|(?!)") + ")"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+# A string, or an object or array that holds no other and is not the payload itself.
+_INNERMOST = rf'(?s)({_STRING})|(?!^)[\[{{](?:[^\[\]{{}}"]++|{_STRING})*+[\]}}]'
 
-# Everything before a top-level field: an opening brace, then whole fields.
-_BEFORE = r'(?s)^\s*\{(?:[^\[\]{}",]*+"(?:[^"\\]++|\\.)*+"\s*:\s*(?:[^\[\]{}",\s]++|' + _value(4) + r")\s*,)*?\s*"
+# Everything before a field of an object without nested values.
+_BEFORE = rf'(?s)^\{{(?:\s*{_STRING}\s*:\s*(?:[^\[\]{{}}",\s]++|{_STRING})?\s*,)*?\s*'
+
+
+def _without_nested(text: Column) -> Column:
+    """A JSON object's text with nothing in place of its nested values, however deep."""
+    text = F.ltrim(text, F.lit(" \t\n\r"))
+    inner = F.length(F.regexp_replace(text, r"[^\[{]", "")) - 1
+    # Each pass takes the innermost values out, so their number is always enough.
+    emptied = F.aggregate(F.sequence(F.lit(1), inner), text, lambda t, _: F.regexp_replace(t, _INNERMOST, "$1"))
+    return F.when(inner > 0, emptied).otherwise(text)
 
 
 def _raw_token(text: Column, field: str, string: str = '"') -> Column:
     """Raw value token of a top-level ``field`` of the JSON text: a number, a
-    literal, an opening quote, bracket or brace; empty when the field is
-    absent or follows values nested more than four deep. ``field`` and
-    ``string``, what to take of a string, are patterns."""
-    pattern = _BEFORE + r'"' + field + r'"\s*:\s*(' + _NUMBER + r"|true|false|null|NaN|-?Infinity|\[|\{|" + string + ")"
-    return F.regexp_extract(text, pattern, 1)
+    literal, an opening quote, or ``[`` for any object or array; empty when the
+    field is absent. ``field`` and ``string``, what to take of a string, are
+    patterns."""
+    pattern = _BEFORE + r'"' + field + r'"\s*(:\s*(?:' + _NUMBER + r"|true|false|null|NaN|-?Infinity|(?=[,}])|" + string + "))"
+    found = F.regexp_extract(_without_nested(text), pattern, 1)
+    token = F.regexp_replace(found, r"^:\s*", "")
+    return F.when((found != "") & (token == ""), "[").otherwise(token)
 
 
 def _time_text(parsed: Column, text: Column) -> Column:
@@ -68,7 +78,7 @@ def _time_text(parsed: Column, text: Column) -> Column:
     tok = _raw_token(text, "timestamp")
     is_number = tok.rlike("^" + _NUMBER + "$")
     same_number = is_number & (tok.try_cast("double") == parsed.try_cast("double"))
-    non_string = tok.isin("true", "false", "[", "{")
+    non_string = tok.isin("true", "false", "[")
     fixed = (
         F.when(same_number, tok)
         .when(non_string & ~parsed.rlike(r"^-?[0-9]"), F.lit(None).cast("string"))
@@ -86,40 +96,39 @@ def _number_field(parsed: Column, text: Column, field: str) -> Column:
     )
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The fields of a text that is one JSON object, else null.
-
-    Spark's parser stops at the end of the first value and ignores the rest.
-    Here the text stands inside an outer object, between which and a last
-    field nothing else fits.
-    """
-    outer = F.from_json(
-        F.concat(F.lit('[{"payload":'), text, F.lit(',"end":1}]')),
-        f"array<struct<payload:struct<{fields}>,end:int>>",
-        {"allowSingleQuotes": "false"},
-    )
-    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(outer) == 1) & (F.get(outer, F.lit(0))["end"] == 1)
-    return F.when(whole, F.get(outer, F.lit(0))["payload"])
-
-
-def decode_ticks(df, column: str = "value", keep: list[str] | None = None):
+def decode_ticks(df, column: str = "value", keep: list[str] | None = None, is_object: str | None = None):
     """Decode the JSON payload in ``column`` into ``timestamp``, ``price`` and
-    ``volume``; the payload column itself is dropped.
+    ``volume``; the payload column itself is dropped unless kept.
 
     ``keep`` lists input columns carried through (for example the record's
-    partition and offset); by default none are kept. The payload is parsed
-    once per row, however many later expressions use the fields.
+    partition and offset); by default none are kept. ``is_object`` names a
+    boolean column to add, true where the payload is one JSON object. The
+    payload is parsed once per row, however many later expressions use the
+    fields.
+
+    Spark's parser stops at the end of the first value and ignores the rest.
+    Here the text stands in an array before an end marker, so that it must be
+    one whole value. The marker holds the text's own hash, so no text can
+    bring a marker along.
     """
     keep = list(keep or [])
     texts = evaluate_once(df, keep, _text=payload_text(F.col(column)))
-    parsed = evaluate_once(texts, keep + ["_text"], _wire=parse_object(F.col("_text"), _WIRE_FIELDS))
-    t = F.col("_text")
+    text = F.col("_text")
+    marked = F.concat(F.lit("["), text, F.lit(',{"end of text":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    values = F.from_json(marked, f"array<struct<{_WIRE_FIELDS},`end of text`:long>>", {"allowSingleQuotes": "false"})
+    parsed = evaluate_once(texts, keep + ["_text"], _values=values)
+    marker = F.get("_values", F.lit(1))["end of text"]
+    whole = F.coalesce((F.size("_values") == 2) & (marker == F.xxhash64(text)) & text.rlike(r"^\s*\{"), F.lit(False))
+    first = F.get("_values", F.lit(0))
+    wire = {f.name: F.when(F.col("_whole"), first[f.name]) for f in WIRE.fields}
+    flag = {is_object: F.col("_whole")} if is_object else {}
     return evaluate_once(
-        parsed,
+        parsed.withColumn("_whole", whole),
         keep,
-        timestamp=_time_text(F.col("_wire.timestamp"), t),
-        price=_number_field(F.col("_wire.price"), t, "price"),
-        volume=_number_field(F.col("_wire.volume"), t, "volume"),
+        timestamp=_time_text(wire["timestamp"], text),
+        price=_number_field(wire["price"], text, "price"),
+        volume=_number_field(wire["volume"], text, "volume"),
+        **flag,
     )
 
 
@@ -128,9 +137,8 @@ def lenient_token(text: Column, field: str) -> Column:
 
     If the object lacks ``field``, a name that equals it ignoring case stands in.
     """
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    exact = _raw_token(text, field, string)
-    return F.when(exact != "", exact).otherwise(_raw_token(text, f"(?i:{field})", string))
+    exact = _raw_token(text, field, _STRING)
+    return F.when(exact != "", exact).otherwise(_raw_token(text, f"(?i:{field})", _STRING))
 
 
 def token_text(token: Column) -> Column:

@@ -7,26 +7,16 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.event_time import event_time
 from tickstream.functions.fence import evaluate_once
-from tickstream.functions.json import lenient_token, parse_object, payload_text, token_text
+from tickstream.functions.json import lenient_token, payload_text, token_text
 from tickstream.functions.time import utc_floor
 from tickstream.operators.history import to_double
-from tickstream.operators.ticks import complete, decode_records, is_valid, require_fields, valid_ticks
+from tickstream.operators.ticks import complete, decode_records, distinct_records, is_valid, require_fields, valid_ticks
 from tickstream.schema import RECORD_KEY, TICK_KEY
 from tickstream.session import scratch_path
 
-# Structure-only view of a payload: every field as text, so a field of the
-# wrong type never marks the record corrupt; only malformed JSON or a payload
-# that is not one object does.
-_STRUCTURE = "timestamp:string,price:string,volume:string"
-
 REASONS = ["not_json", "no_price", "no_volume", "no_event_time", "bad_price", "bad_volume"]
 
 
-def is_json_object(value) -> F.Column:
-    """True when the binary payload holds one JSON object."""
-    return F.coalesce(parse_object(payload_text(value), _STRUCTURE).isNotNull(), F.lit(False))
-
-
 def rejection_reason() -> F.Column:
     """First rule a decoded record breaks, in layer order, or null if none.
 
@@ -47,14 +37,11 @@ def quarantine(topic: DataFrame) -> DataFrame:
     """Records the bronze and silver rules reject, with the raw payload and
     the first reason. Duplicates are not rejections.
 
-    The payload is decoded once and the reason computed before the record
-    de-duplication, so the shuffle carries only rejected rows (with their
-    payload), which are a small share of the feed.
     """
-    checked = evaluate_once(topic, RECORD_KEY + ["value"], is_object=is_json_object(F.col("value")))
-    decoded = decode_records(checked, keep=RECORD_KEY + ["value", "is_object"])
+    records = distinct_records(topic.select(*RECORD_KEY, "value"))
+    decoded = decode_records(records, keep=RECORD_KEY + ["value"], is_object="is_object")
     rejected = decoded.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    return rejected.select(*RECORD_KEY, "value", "reason").dropDuplicates(RECORD_KEY)
+    return rejected.select(*RECORD_KEY, "value", "reason")
 
 
 def readmissible(rejected: DataFrame) -> DataFrame:
@@ -103,10 +90,7 @@ def quality_by_arrival_minute(topic: DataFrame) -> DataFrame:
     minute are then the minute's valid records less the first copies that
     arrived in it.
     """
-    rows = decode_ticks_with_arrival(topic)
-    per_record = rows.dropDuplicates(RECORD_KEY).withColumn(
-        "minute_start", utc_floor("arrived", "minute")
-    )
+    per_record = decode_ticks_with_arrival(topic).withColumn("minute_start", utc_floor("arrived", "minute"))
     per_record = per_record.withColumn("is_complete", complete(per_record)).withColumn(
         "is_valid", F.col("is_complete") & F.coalesce(is_valid(), F.lit(False))
     )
@@ -145,7 +129,6 @@ def quality_by_arrival_minute(topic: DataFrame) -> DataFrame:
 
 
 def decode_ticks_with_arrival(topic: DataFrame) -> DataFrame:
-    """Decoded ticks with record key and broker arrival time ``arrived``."""
-    return decode_records(
-        topic.withColumnRenamed("timestamp", "arrived"), keep=RECORD_KEY + ["arrived"]
-    )
+    """Decoded ticks, one for each record, with record key and broker arrival time ``arrived``."""
+    records = topic.select(*RECORD_KEY, F.col("timestamp").alias("arrived"), "value")
+    return decode_records(distinct_records(records), keep=RECORD_KEY + ["arrived"])

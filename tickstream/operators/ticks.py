@@ -19,15 +19,16 @@ from tickstream.schema import RECORD_KEY, TICK_KEY
 _INF = float("inf")
 
 
-def decode_records(topic: DataFrame, epoch_unit: str = "auto", keep=RECORD_KEY) -> DataFrame:
+def decode_records(topic: DataFrame, epoch_unit: str = "auto", keep=RECORD_KEY, is_object: str | None = None) -> DataFrame:
     """Topic records to wire fields plus ``event_time``.
 
     ``keep`` names record columns carried through (partition and offset by
     default). Only the payload and those columns are read, so a Parquet scan
-    of the topic archive prunes everything else.
+    of the topic archive prunes everything else. ``is_object`` names a column
+    to add that tells whether the payload is a JSON object.
     """
-    decoded = decode_ticks(topic, "value", keep=list(keep))
-    cols = list(keep) + ["timestamp", "price", "volume"]
+    decoded = decode_ticks(topic, "value", keep=list(keep), is_object=is_object)
+    cols = [*keep, *([is_object] if is_object else []), "timestamp", "price", "volume"]
     return evaluate_once(decoded, cols, event_time=event_time(F.col("timestamp"), epoch_unit))
 
 
@@ -37,7 +38,9 @@ def distinct_records(df: DataFrame) -> DataFrame:
     An at-least-once sink can land a record twice as identical rows, so all
     columns take part: that gives a hash aggregate before and after the
     shuffle, where the key alone would sort the feed. Callers should narrow
-    ``df`` to the columns they need first.
+    ``df`` to the columns they need first. Jobs that decode every record do so
+    afterwards: each is decoded once, on all cores, also where the archive
+    is a single file that one task reads.
     """
     return df.distinct()
 
@@ -96,12 +99,11 @@ def dedupe(df: DataFrame, keys=TICK_KEY) -> DataFrame:
 def bronze(topic: DataFrame, clock=None, epoch_unit: str = "auto", dedupe_records: bool = True):
     """Bronze rows of topic records: decoded, timed, complete and stamped.
 
-    With ``dedupe_records`` landed copies of a record count once; the
-    de-duplication runs on the narrow decoded rows, never on raw payloads.
+    With ``dedupe_records`` landed copies of a record count once.
     """
-    rows = require_fields(decode_records(topic, epoch_unit))
     if dedupe_records:
-        rows = distinct_records(rows)
+        topic = distinct_records(topic.select(*RECORD_KEY, "value"))
+    rows = require_fields(decode_records(topic, epoch_unit))
     return stamp_ingest(rows.select("timestamp", "price", "volume", "event_time"), clock)
 
 

@@ -33,15 +33,19 @@ def fresh_layout(spark: SparkSession, name: str) -> Layout:
     return Layout(scratch_path(spark, name))
 
 
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Key and payload of every topic record, without landed copies."""
+    return ticks.distinct_records(topic_archive(spark, folder).select(*RECORD_KEY, "value"))
+
+
 def _records(spark, folder, epoch_unit="auto") -> DataFrame:
     """Decoded, timed topic records, one row per (partition, offset)."""
-    return ticks.distinct_records(ticks.decode_records(topic_archive(spark, folder), epoch_unit))
+    return ticks.decode_records(_payloads(spark, folder), epoch_unit)
 
 
 def json_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Wire fields of every topic record; nulls for malformed payloads."""
-    decoded = decode_ticks(topic_archive(spark, folder), keep=RECORD_KEY)
-    return ticks.distinct_records(decoded)
+    return decode_ticks(_payloads(spark, folder), keep=RECORD_KEY)
 
 
 def event_time_normalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +66,7 @@ def ingest_stamp(spark: SparkSession, folder: str, clock=None) -> DataFrame:
 
 def required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose price, volume and event time are all present."""
-    return ticks.distinct_records(
-        ticks.require_fields(ticks.decode_records(topic_archive(spark, folder)))
-    )
+    return ticks.require_fields(_records(spark, folder))
 
 
 def valid_ticks(spark: SparkSession, folder: str) -> DataFrame:

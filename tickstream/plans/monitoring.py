@@ -27,8 +27,7 @@ def ingest_throughput(spark: SparkSession, folder: str) -> DataFrame:
 
 def _timed_records(spark, folder) -> DataFrame:
     """Complete records with their arrival time, one row per record."""
-    rows = quality.decode_ticks_with_arrival(topic_archive(spark, folder))
-    return ticks.distinct_records(ticks.require_fields(rows))
+    return ticks.require_fields(quality.decode_ticks_with_arrival(topic_archive(spark, folder)))
 
 
 def arrival_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +63,7 @@ def late_arrival_audit(spark: SparkSession, folder: str, lateness: str = "10 min
 
 def silver_stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks that the streaming silver job drops as late, with their micro-batch and its limit."""
-    records = quality.decode_ticks_with_arrival(topic_archive(spark, folder))
-    return monitoring.stream_late_drops(ticks.require_fields(records))
+    return monitoring.stream_late_drops(_timed_records(spark, folder))
 
 
 def window_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
