@@ -18,6 +18,7 @@ from tickstream.sources.catalog import table_path
     "query, sql, tables",
     [
         (monitoring.consumer_lag, monitoring.CONSUMER_LAG_SQL, ["tick_messages", "stream_progress"]),
+        (monitoring.commit_lag_history, monitoring.COMMIT_LAG_SQL, ["tick_messages", "stream_progress"]),
         (monitoring.batch_progress_report, monitoring.BATCH_PROGRESS_SQL, ["stream_progress"]),
         (monitoring.ingest_throughput, monitoring.INGEST_THROUGHPUT_SQL, ["tick_messages"]),
         (monitoring.duplicate_delivery_report, monitoring.DUPLICATE_DELIVERY_SQL, ["tick_messages"]),

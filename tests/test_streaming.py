@@ -2,17 +2,22 @@ import os
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tickstream.operators import ticks
+from tickstream.operators.aggregate import summarize
+from tickstream.operators.monitoring import stream_late_drops
+from tickstream.operators.quality import decode_ticks_with_arrival, quarantine
 from tickstream.plans import feed, streams
-from tickstream.plans.layers import run_bronze, run_silver
+from tickstream.plans.layers import readmit, run_bronze, run_silver
 from tickstream.schema import BRONZE, TOPIC_RECORD
 from tickstream.sources.catalog import table_path, topic_archive
-from tickstream.sources.tables import Layout, append_stream, read_table, stream_table
-from tickstream.sources.topic import stream_archive
+from tickstream.sources.keys import store_keys, without_held
+from tickstream.sources.tables import Layout, append_stream, publish_batch, read_table, replace_batch, stream_table
+from tickstream.sources.topic import read_archive, stream_archive
 from tickstream.streaming import jobs
 
 NOW = jobs.AVAILABLE_NOW
@@ -232,3 +237,86 @@ def test_bronze_stream_keeps_records_that_arrive_hours_behind(spark, tmp_path):
         jobs.run_to_end(jobs.start_bronze(stream, layout, NOW))
     bronze = read_table(spark, layout.table("bronze"), "parquet", BRONZE)
     assert sorted(int(r.timestamp) - 1_709_000_000 for r in bronze.collect()) == list(range(10))
+
+
+def test_a_batch_done_twice_reaches_later_tables_once(spark, sf0001, tmp_path):
+    archive, layout = str(tmp_path / "archive"), Layout(str(tmp_path / "layers"))
+    _write_batches(archive, _archive_batches(sf0001))
+
+    def run() -> tuple[int, int]:
+        copied = streams.copy_through_table(stream_archive(spark, archive, maxFilesPerTrigger=1), layout)
+        return spark.read.parquet(layout.table("bronze")).count(), copied.count()
+
+    first = run()
+    # Without its commit record, a finished batch looks as if the job had been stopped before the end of it.
+    commits = os.path.join(layout.checkpoint("bronze"), "commits")
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(commits, name))
+    assert run() == first
+    assert os.path.exists(os.path.join(commits, "2"))
+
+
+def test_half_written_batches_are_not_seen(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1,), (2,)], "offset long")
+
+    def stop(_rows):
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        publish_batch(rows, path, 0, before_showing=stop)
+    assert read_table(spark, path, schema=rows.schema).isEmpty()
+    for _ in range(2):
+        publish_batch(rows, path, 0)
+    publish_batch(rows.where("offset > 5"), path, 1)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, 0), (2, 0)]
+
+
+def test_keys_are_looked_up_by_range(spark, tmp_path):
+    path = str(tmp_path / "keys")
+    rows = spark.createDataFrame([(p, o) for p in (0, 1) for o in (1, 9, 10, 25)], "partition int, offset long")
+    store_keys(rows.where("partition = 0"), path, 0, offsets=10)
+    store_keys(rows.where("offset = 25"), path, 1, offsets=10)
+    assert sorted(os.listdir(path))[-3:] == ["range=0", "range=1", "range=2"]
+    left = [tuple(r) for r in without_held(rows, rows, path, 2, offsets=10).collect()]
+    assert sorted(left) == [(1, 1), (1, 9), (1, 10)]
+    again = [tuple(r) for r in without_held(rows, rows, path, 1, offsets=10).collect()]
+    assert (1, 25) in again and len(again) == 4
+    high = spark.createDataFrame([(0, 99)], rows.schema)
+    assert without_held(high, high, path, 2, offsets=10).count() == 1
+
+
+def test_live_run_drops_exactly_the_late_ticks(spark, sf0001, tmp_path):
+    table = pq.read_table(table_path(sf0001, "tick_messages"))
+    half_day = 12 * 3600 * 1_000_000
+    interval = pc.divide(table["timestamp"].cast(pa.timestamp("us")).cast(pa.int64()), half_day)
+    landed = str(tmp_path / "landed")
+    _write_batches(landed, [table.filter(pc.equal(interval, i)) for i in sorted(set(interval.to_pylist()))])
+    stream = stream_archive(spark, landed, maxFilesPerTrigger=1)
+    gold = streams.run_live(stream, Layout(str(tmp_path / "layers")))
+
+    records = ticks.require_fields(decode_ticks_with_arrival(topic_archive(spark, sf0001)))
+    late = stream_late_drops(records, "12 hours")
+    assert not late.isEmpty()
+    wanted = summarize(ticks.dedupe(ticks.valid_ticks(records).join(late, ["partition", "offset"], "left_anti")))
+    values = lambda df: {r.window.start: pytest.approx((r.avg_price, r.total_volume), nan_ok=True) for r in df.collect()}
+    found = {r.window.start: (r.avg_price, r.total_volume) for r in gold.collect()}
+    assert found == values(wanted)
+
+
+def test_readmitted_records_pass_through_silver_of_a_kafka_fed_table(spark, tmp_path):
+    """Made-up records: a good tick, one with a quoted price, and junk."""
+    payloads = [b'{"timestamp":"1709500000","price":1,"volume":1}', b'{"timestamp":"1709500100","price":"2","volume":1}', b"junk"]
+    rows = [(None, value, "ticks", 0, i, datetime(2024, 3, 4), 1) for i, value in enumerate(payloads)]
+    archive = str(tmp_path / "archive")
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(archive)
+    layout = Layout(str(tmp_path / "layers"))
+    jobs.run_to_end(jobs.start_bronze(stream_archive(spark, archive), layout, NOW, landed_copies=False))
+    jobs.run_to_end(jobs.start_silver(spark, layout, "1 hour", trigger=NOW))
+    replace_batch(quarantine(read_archive(spark, archive)), layout.table("dead_letters"))
+    for added in (1, 0):
+        assert readmit(spark, layout).count() == added
+        jobs.run_to_end(jobs.start_silver(spark, layout, "1 hour", trigger=NOW))
+        silver = read_table(spark, layout.table("silver"), schema=BRONZE)
+        assert sorted(r.price for r in silver.collect()) == [1.0, 2.0]
+    assert [r.offset for r in read_table(spark, layout.table("dead_letters")).collect()] == [2]

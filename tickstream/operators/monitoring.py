@@ -8,7 +8,7 @@ nothing is ranked or ordered over the whole feed in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.time import utc_floor
@@ -153,6 +153,95 @@ def resume_point(topic: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
+def _running_max(rows: DataFrame, value: str, order: str, block: Column) -> DataFrame:
+    """``rows`` with the greatest ``value`` of their partition up to and with their ``order``.
+
+    Ordered block by block, so that no task gets a whole partition; a table
+    of one row per block carries the maximum on.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "running-max")
+    rows.withColumn("block", block).write.parquet(path)
+    rows = spark.read.parquet(path)
+    earlier = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("partition", "block").agg(F.max(value).alias("greatest"))
+    carried = blocks.select("partition", "block", F.max("greatest").over(earlier).alias("carried"))
+    within = Window.partitionBy("partition", "block").orderBy(order)
+    found = rows.withColumn("here", F.max(value).over(within)).join(carried, ["partition", "block"])
+    return found.withColumn(value, F.greatest("here", "carried")).drop("here", "carried", "block")
+
+
+def commit_lag(topic: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per committed micro-batch: how long its records had waited at the
+    broker, and how many more were waiting when it was committed.
+
+    A batch's records lie between offsets, so this is a range join. Offsets are
+    cut into stretches as long as the average batch's, and the join runs on
+    these. For the log's end at a commit, records are first reduced to one row
+    per partition and time between commits, and only these are put in order.
+    """
+    records = topic.select(*RECORD_KEY, F.col("timestamp").alias("arrived")).distinct()
+    commits = (
+        progress.groupBy("batch_id")
+        .agg(F.max("committed_at").alias("committed_at"), F.count_if(F.col("committed_at").isNull()).alias("open"))
+        .where("open = 0")
+        .drop("open")
+    )
+    ranges = progress.where("end_offset > start_offset").drop("planned_at", "committed_at").join(commits, "batch_id")
+    average = ranges.agg(F.avg(F.col("end_offset") - F.col("start_offset"))).first()[0]
+    stretch = F.lit(max(1, int(average or 1)))
+
+    def stretch_of(offset: Column) -> Column:
+        return F.floor(offset / stretch)
+
+    touched = F.sequence(stretch_of(F.col("start_offset")), stretch_of(F.col("end_offset") - 1))
+    wait = (F.unix_micros("committed_at") - F.unix_micros("arrived")) / F.lit(1e6)
+    waits = (
+        records.withColumn("stretch", stretch_of(F.col("offset")))
+        .join(ranges.withColumn("stretch", F.explode(touched)), ["partition", "stretch"])
+        .where("offset >= start_offset and offset < end_offset")
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("records"), F.avg(wait).alias("mean_wait"), F.max(wait).alias("max_wait"))
+    )
+
+    # As many rows as the log has: one for each batch and partition.
+    states = commits.crossJoin(topic.select("partition").distinct())
+    minute = utc_floor(F.col("arrived"), "minute")
+    times = commits.groupBy(utc_floor("committed_at", "minute").alias("minute")).agg(F.collect_set("committed_at").alias("times"))
+    counted_from = F.coalesce(
+        F.array_min(F.filter("times", lambda t: t >= F.col("arrived"))), F.col("minute") + F.expr("INTERVAL 1 MINUTE")
+    )
+    log_ends = (
+        records.withColumn("minute", minute)
+        .join(times, "minute", "left")
+        .groupBy("partition", counted_from.alias("committed_at"))
+        .agg((F.max("offset") + 1).alias("log_end"))
+    )
+    ends = _running_max(
+        log_ends.unionByName(states, allowMissingColumns=True), "log_end", "committed_at", utc_floor("committed_at", "day")
+    )
+    done = progress.where("committed_at is not null").select("partition", "batch_id", F.col("end_offset").alias("committed"))
+    committed = _running_max(
+        done.unionByName(states.withColumn("state", F.lit(True)), allowMissingColumns=True),
+        "committed",
+        "batch_id",
+        F.floor(F.col("batch_id") / 10_000),
+    )
+    waiting = F.coalesce("log_end", F.lit(0)) - F.coalesce("committed", F.lit(0))
+    lags = (
+        ends.where("batch_id is not null")
+        .join(committed.where("state").select("partition", "batch_id", "committed"), ["partition", "batch_id"])
+        .groupBy("batch_id")
+        .agg(F.sum(F.greatest(waiting, F.lit(0))).alias("lag"))
+    )
+    return (
+        commits.join(waits, "batch_id", "left")
+        .join(lags, "batch_id", "left")
+        .fillna(0, ["records", "lag"])
+        .select("batch_id", "committed_at", "records", "mean_wait", "max_wait", "lag")
+    )
+
+
 def stream_late_drops(records: DataFrame, interval: str = "3 hours", lateness: str = "10 minutes") -> DataFrame:
     """Valid records that the streaming silver job drops as late.
 

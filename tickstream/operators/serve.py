@@ -10,6 +10,7 @@ from tickstream.functions.time import utc_date, utc_floor
 from tickstream.operators.aggregate import summarize
 from tickstream.operators.ticks import dedupe
 from tickstream.session import checkpoint_root, scratch_path
+from tickstream.sources.tables import path_exists
 
 
 def series(gold: DataFrame, *measures: str) -> DataFrame:
@@ -81,11 +82,6 @@ def merge_gold(source: DataFrame, target_path: str, fmt: str = "parquet") -> Non
     )
 
 
-def path_exists(spark, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def write_partitioned_gold(gold: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a gold table partitioned by the day of its windows."""
     gold.withColumn("day", _day(F.col("window"))).write.format(fmt).mode("overwrite").partitionBy(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.aggregate import summarize
 from tickstream.operators.quality import readmissible
-from tickstream.operators.serve import path_exists
 from tickstream.operators.monitoring import resume_point
 from tickstream.operators.ticks import bronze, silver, stamp_ingest
 from tickstream.schema import BRONZE, BRONZE_RECORD, RECORD_KEY, SILVER
@@ -23,14 +22,13 @@ from tickstream.sources.tables import (
     LAYER_SCHEMAS,
     Layout,
     append_batch,
+    batch_exists,
+    path_exists,
+    publish_batch,
     read_table,
     replace_batch,
-    replace_partitions,
 )
 
-# Micro-batch number of readmitted records in the streaming job's bronze table.
-READMITTED = -1
-
 
 def run_bronze(topic: DataFrame, layout: Layout, clock=None, epoch_unit: str = "auto") -> None:
     """Build the bronze table from all records of the topic archive."""
@@ -78,9 +76,9 @@ def readmit(spark: SparkSession, layout: Layout, clock=None) -> DataFrame:
     """Move readable records from ``dead_letters`` to the bronze table of the streaming job.
 
     Returns the records readmitted by this run, with the reason they were
-    rejected for. In bronze they have a partition of their own, which is
-    written before the dead letters shrink and holds a record once, so a run
-    that was stopped halfway can be repeated.
+    rejected for. Each run appends a batch of its own to bronze, numbered
+    downwards from -1, before the dead letters shrink. A run that was stopped
+    in between can be repeated: records that bronze holds aren't added again.
     """
     letters, bronze_path = layout.table("dead_letters"), layout.table("bronze")
     base = scratch_path(spark, "readmitted")
@@ -89,11 +87,13 @@ def readmit(spark: SparkSession, layout: Layout, clock=None) -> DataFrame:
     new = spark.read.parquet(f"{base}/new")
     rejected.join(new, RECORD_KEY, "left_anti").write.parquet(f"{base}/rest")
 
-    rows = stamp_ingest(new.drop("reason"), clock).withColumn("batch_id", F.lit(READMITTED).cast("long"))
-    if path_exists(spark, bronze_path):
-        held = read_table(spark, bronze_path, layout.fmt, BRONZE_RECORD).where(F.col("batch_id") == READMITTED)
-        rows = rows.unionByName(held.join(new, RECORD_KEY, "left_anti"))
-    rows.write.parquet(f"{base}/bronze")
-    replace_partitions(spark.read.parquet(f"{base}/bronze"), bronze_path, ["batch_id", *layout.partition_by], layout.fmt)
+    rows, last = new.drop("reason"), 0
+    while batch_exists(spark, bronze_path, last - 1):
+        last -= 1
+    if last or (layout.fmt == "delta" and path_exists(spark, bronze_path)):
+        readmitted = read_table(spark, bronze_path, layout.fmt, BRONZE_RECORD).where("batch_id < 0")
+        rows = rows.join(readmitted, RECORD_KEY, "left_anti")
+        last = min(last, readmitted.agg(F.min("batch_id")).first()[0] or 0)
+    publish_batch(stamp_ingest(rows, clock), bronze_path, last - 1, layout.fmt, layout.partition_by, writer="readmission")
     replace_batch(spark.read.schema(rejected.schema).parquet(f"{base}/rest"), letters, layout.fmt)
     return new

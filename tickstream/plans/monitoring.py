@@ -20,6 +20,11 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.consumer_lag(topic_archive(spark, folder), load(spark, folder, OFFSETS_LOG))
 
 
+def commit_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting time of the records of every committed micro-batch, and the lag left behind it."""
+    return monitoring.commit_lag(topic_archive(spark, folder), load(spark, folder, OFFSETS_LOG))
+
+
 def ingest_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Records and payload bytes per partition and arrival minute."""
     return monitoring.throughput(topic_archive(spark, folder))
@@ -147,3 +152,31 @@ FROM recs
 GROUP BY value
 HAVING count(*) >= 2
 """
+
+COMMIT_LAG_SQL = """
+WITH records AS (SELECT DISTINCT "partition", "offset", "timestamp" AS arrived FROM tick_messages),
+batches AS (
+  SELECT batch_id, max(committed_at) AS committed_at FROM stream_progress
+  GROUP BY batch_id HAVING count(*) = count(committed_at)),
+waits AS (
+  SELECT batch_id, count(*) AS records, avg(epoch_us(committed_at) - epoch_us(arrived)) / 1e6 AS mean_wait,
+         max(epoch_us(committed_at) - epoch_us(arrived)) / 1e6 AS max_wait
+  FROM batches JOIN (SELECT batch_id, "partition", start_offset, end_offset FROM stream_progress) USING (batch_id)
+  JOIN records USING ("partition")
+  WHERE "offset" >= start_offset AND "offset" < end_offset
+  GROUP BY batch_id),
+log_ends AS (
+  SELECT batch_id, "partition", max("offset") + 1 AS log_end
+  FROM batches JOIN records ON arrived <= committed_at GROUP BY ALL),
+committed AS (
+  SELECT b.batch_id, "partition", max(end_offset) AS committed
+  FROM batches b JOIN stream_progress p ON p.batch_id <= b.batch_id AND p.committed_at IS NOT NULL GROUP BY ALL),
+lags AS (
+  SELECT batch_id, sum(greatest(coalesce(log_end, 0) - coalesce(committed, 0), 0)) AS lag
+  FROM batches CROSS JOIN (SELECT DISTINCT "partition" FROM records)
+  LEFT JOIN log_ends USING (batch_id, "partition") LEFT JOIN committed USING (batch_id, "partition")
+  GROUP BY batch_id)
+SELECT batch_id, timezone('UTC', committed_at) AS committed_at, coalesce(records, 0) AS records, mean_wait, max_wait,
+       coalesce(lag, 0) AS lag
+FROM batches LEFT JOIN waits USING (batch_id) LEFT JOIN lags USING (batch_id)
+"""

@@ -82,3 +82,18 @@ def silver_transform_stream(spark: SparkSession, folder: str, lateness: str = "1
     jobs.run_to_end(jobs.start_bronze(archive_stream(spark, folder), layout, jobs.AVAILABLE_NOW))
     jobs.run_to_end(jobs.start_silver(spark, layout, lateness, trigger=jobs.AVAILABLE_NOW))
     return read_layer(spark, layout, "silver")
+
+
+def run_live(
+    topic_stream: DataFrame, layout: Layout, lateness: str = "10 minutes", landed_copies: bool = False
+) -> DataFrame:
+    """Bronze, silver and gold as chained streams, each to the end of its input; return the gold table.
+
+    Silver takes bronze's batches one by one, so the ticks it drops as late are
+    those that it drops when it runs beside the bronze job, batch for batch.
+    """
+    spark = topic_stream.sparkSession
+    jobs.run_to_end(jobs.start_bronze(topic_stream, layout, jobs.AVAILABLE_NOW, landed_copies=landed_copies, one_file=True))
+    jobs.run_to_end(jobs.start_silver(spark, layout, lateness, jobs.AVAILABLE_NOW, files_per_batch=1))
+    jobs.run_to_end(jobs.start_gold(spark, layout, trigger=jobs.AVAILABLE_NOW))
+    return read_layer(spark, layout, "gold")

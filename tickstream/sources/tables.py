@@ -9,9 +9,12 @@ atomic).
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -101,6 +104,71 @@ def replace_partitions(df: DataFrame, path: str, columns: list[str], fmt: str =
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).save(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and ``path`` as one of its paths."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, jvm_path = _file_system(spark, path)
+    return files.exists(jvm_path)
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch_id={batch_id}"
+
+
+def batch_exists(spark: SparkSession, path: str, batch_id: int, fmt: str = "parquet") -> bool:
+    """Whether a Parquet table already shows a batch; a Delta table sorts out repeated batches itself."""
+    return fmt != "delta" and path_exists(spark, batch_path(path, batch_id))
+
+
+def publish_batch(
+    df: DataFrame,
+    path: str,
+    batch_id: int,
+    fmt: str = "parquet",
+    partition_by=(),
+    writer: str = "stream",
+    before_showing: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Append a numbered batch to a table so that readers see it whole and once.
+
+    The batch is written to a hidden folder, which then takes its place in the
+    table by a rename. If the batch is already there, nothing happens, so a
+    writer that was stopped at any point can do its batch again without a
+    stream over the table reading rows twice. A stopped writer leaves its
+    hidden folder behind. An empty batch isn't shown.
+
+    ``before_showing`` gets the written rows before readers do. In a Delta
+    table, ``writer`` and the batch's number make the append happen once.
+    Renames must be atomic, as on HDFS and local disks; in an object store
+    without that, use Delta.
+    """
+    spark = df.sparkSession
+    rows = with_partition_columns(df, partition_by)
+    if fmt == "delta":
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if before_showing:
+            before_showing(numbered)
+        once = {"txnAppId": f"{writer} {path}", "txnVersion": str(abs(batch_id))}
+        numbered.write.format(fmt).mode("append").options(**once).partitionBy("batch_id", *partition_by).save(path)
+        return
+    if batch_exists(spark, path, batch_id):
+        return
+    hidden = f"{path.rstrip('/')}/_unfinished/{batch_id}-{uuid.uuid4().hex[:12]}"
+    rows.write.format(fmt).partitionBy(*partition_by).save(hidden)
+    written = spark.read.schema(rows.schema).format(fmt).load(hidden)
+    if written.isEmpty():
+        return
+    if before_showing:
+        before_showing(written)
+    files, source = _file_system(spark, hidden)
+    if not files.rename(source, _file_system(spark, batch_path(path, batch_id))[1]):
+        raise OSError(f"could not show batch {batch_id} of {path}")
+
+
 def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger=None,
                   partition_by=()):
     """Start a streaming query appending each micro-batch to a table,
@@ -146,9 +214,7 @@ def read_gold(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     A path that does not exist means "no data": zero rows with the gold
     schema. Any other read error is raised.
     """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], GOLD)
     try:
         return spark.read.format(fmt).load(path)

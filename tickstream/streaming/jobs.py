@@ -17,18 +17,18 @@ that processes all available input and stops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators.aggregate import summarize
 from tickstream.operators.serve import merge_gold
-from tickstream.operators.ticks import decode_records, dedupe, require_fields, stamp_ingest, valid_ticks
-from tickstream.schema import BRONZE, BRONZE_RECORD, RECORD_KEY, SILVER, TICK_KEY
+from tickstream.operators.ticks import decode_records, dedupe, distinct_records, require_fields, stamp_ingest, valid_ticks
+from tickstream.schema import BRONZE, RECORD_KEY, SILVER, TICK_KEY
+from tickstream.sources.keys import store_keys, without_held
 from tickstream.sources.tables import (
     Layout,
     append_stream,
-    read_table,
-    replace_partitions,
+    batch_exists,
+    publish_batch,
     replace_stream,
     stream_table,
 )
@@ -37,48 +37,48 @@ EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def bronze_rows(topic_stream: DataFrame) -> DataFrame:
-    """Complete ticks of a stream of topic records, with the record's key."""
-    return require_fields(decode_records(topic_stream, keep=RECORD_KEY))
-
-
 def start_bronze(
-    topic_stream: DataFrame, layout: Layout, trigger=None, clock=None, landed_copies: bool = True
+    topic_stream: DataFrame,
+    layout: Layout,
+    trigger=None,
+    clock=None,
+    landed_copies: bool = True,
+    one_file: bool = False,
 ) -> StreamingQuery:
-    """Start the bronze job: topic records appended to the bronze table.
-
-    An archive landed by an at-least-once sink can hold a record twice. With
-    ``landed_copies``, copies in a micro-batch are dropped, and so are records
-    that the table already holds; the table keeps the record keys for that.
-    Nothing is dropped for being late and no state grows with the archive.
-    Each micro-batch has its own partition, which a repeated batch replaces.
-    A Kafka source never repeats a record and can do without.
+    """Start the bronze job: complete ticks of topic records appended to the bronze table.
+
+    Every micro-batch that has such ticks becomes a numbered batch of the
+    table, which later streams see whole and once, even if the job was stopped
+    while writing it. An archive landed by an at-least-once sink can hold a
+    record twice, also hours apart. With ``landed_copies``, records of earlier
+    batches are dropped; nothing is dropped for being late and no state grows
+    with the archive. A Kafka source never repeats a record and can do without.
+
+    ``one_file`` writes a batch as a single file, so that the silver job can
+    take the batches one by one. One task writes it; decoding stays parallel.
     """
-    rows = bronze_rows(topic_stream)
-    path = layout.table("bronze")
-    if not landed_copies:
-        return append_stream(
-            stamp_ingest(rows.drop(*RECORD_KEY), clock),
+    path, keys = layout.table("bronze"), layout.table("bronze_keys")
+
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        if batch_exists(records.sparkSession, path, batch_id, layout.fmt):
+            return
+        rows = require_fields(decode_records(distinct_records(records)))
+        if landed_copies:
+            rows = without_held(rows, records, keys, batch_id)
+        if one_file:
+            rows = rows.repartition(1)
+        publish_batch(
+            stamp_ingest(rows, clock),
             path,
-            layout.checkpoint("bronze"),
+            batch_id,
             layout.fmt,
-            trigger or EVERY_10_SECONDS,
             layout.partition_by,
+            before_showing=(lambda written: store_keys(written, keys, batch_id)) if landed_copies else None,
         )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        first, last = batch.agg(F.min("offset"), F.max("offset")).first()
-        if batch_id > 0 and first is not None:
-            # Only the files that overlap the batch's offsets are read.
-            held = read_table(batch.sparkSession, path, layout.fmt, BRONZE_RECORD)
-            held = held.where(F.col("offset").between(first, last) & (F.col("batch_id") < batch_id))
-            new = new.join(held.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        stamped = stamp_ingest(new, clock).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        replace_partitions(stamped, path, ["batch_id", *layout.partition_by], layout.fmt)
-
     return (
-        rows.writeStream.foreachBatch(write_batch)
+        topic_stream.select(*RECORD_KEY, "value")
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", layout.checkpoint("bronze"))
         .trigger(**(trigger or EVERY_10_SECONDS))
         .start()
@@ -95,9 +95,17 @@ def silver_rows(bronze_stream: DataFrame, lateness: str = "10 minutes") -> DataF
     return dedupe(valid_ticks(bronze_stream).withWatermark("event_time", lateness), TICK_KEY)
 
 
-def start_silver(spark: SparkSession, layout: Layout, lateness: str = "10 minutes", trigger=None):
-    """Start the silver job over the bronze table."""
-    bronze = stream_table(spark, layout.table("bronze"), BRONZE, layout.fmt)
+def start_silver(
+    spark: SparkSession, layout: Layout, lateness: str = "10 minutes", trigger=None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Start the silver job over the bronze table.
+
+    The watermark moves between micro-batches, so what counts as late depends
+    on how they are cut. With ``files_per_batch=1`` over a bronze table written
+    with ``one_file``, each is one bronze batch, however far silver is behind.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    bronze = stream_table(spark, layout.table("bronze"), BRONZE, layout.fmt, **limit)
     return append_stream(
         silver_rows(bronze, lateness),
         layout.table("silver"),
