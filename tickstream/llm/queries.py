@@ -26,7 +26,7 @@ from tickstream.llm import (
     topk,
     toxicity,
 )
-from tickstream.llm.text import fold_of
+from tickstream.llm.text import fold_of, stored
 from tickstream.sources.catalog import load
 
 SHARDS = 16
@@ -53,7 +53,8 @@ def site_lines(spark: SparkSession, folder: str) -> DataFrame:
         line_dedup.host(F.col("url")).alias("host"),
         line_dedup.visible_text(F.col("html")).alias("text"),
     )
-    return line_dedup.drop_boilerplate(pages, site="host")
+    # Stored, as counting and cleaning both read the text and HTML takes long to strip.
+    return line_dedup.drop_boilerplate(stored(pages, "page-text"), site="host")
 
 
 def bpe_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
