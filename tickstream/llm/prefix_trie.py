@@ -161,11 +161,17 @@ def _nodes(prefixes: DataFrame, monoid: Fingerprints) -> tuple[DataFrame, bool]:
 def _hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One SHA-256 for each node from its blocks of ids, which follow each other."""
     rows = (row for batch in batches for row in batch.to_pylist())
+    schema = pa.schema({**dict.fromkeys(NODE, pa.int64()), "ends_sha256": pa.string()})
+    done = []
     for node, blocks in itertools.groupby(rows, key=lambda row: [row[c] for c in NODE]):
         digest = hashlib.sha256()
         for i, block in enumerate(blocks):
             digest.update((("," if i else "") + block["ids"]).encode())
-        yield pa.RecordBatch.from_pylist([{**dict(zip(NODE, node)), "ends_sha256": digest.hexdigest()}])
+        done.append({**dict(zip(NODE, node)), "ends_sha256": digest.hexdigest()})
+        if len(done) == 10_000:
+            yield pa.RecordBatch.from_pylist(done, schema)
+            done = []
+    yield pa.RecordBatch.from_pylist(done, schema)
 
 
 def _ends(prefixes: DataFrame) -> DataFrame:
