@@ -124,8 +124,18 @@ def revealing_terms(texts: DataFrame, threshold: float, support: int) -> DataFra
         .where(F.col("n_both") >= support),
         "pairs",
     )
-    candidates = stored(pairs.select("term").distinct(), "candidates")
     all_lines = lines.select(F.xxhash64("text").alias("line"), "text")
+    total = all_lines.agg(F.approx_count_distinct("line", 0.01)).first()[0]
+    information = F.log2(F.greatest(F.lit(float(total)), F.col("n_entity") + 1) / F.col("n_entity"))
+
+    def disclosure(n_term: str) -> Column:
+        return (information + F.log2(F.col("n_both") / F.greatest(n_term, "n_both"))) / information
+
+    # A word stands on at least as many lines as hold it with an entity. Common words are out by that alone, and only
+    # the rest must be counted on all lines.
+    near_entities = entity_lines.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_least"))
+    pairs = stored(pairs.join(near_entities, "term").where(disclosure("n_least") >= threshold), "possible-pairs")
+    candidates = stored(pairs.select("term").distinct(), "candidates")
     counts = (
         all_lines.select("line", F.explode(_terms(F.col("text"))).alias("term"))
         .join(broadcast_up_to(candidates, BROADCAST_ROWS), "term")
@@ -134,13 +144,10 @@ def revealing_terms(texts: DataFrame, threshold: float, support: int) -> DataFra
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
     )
-    total = all_lines.agg(F.approx_count_distinct("line", 0.01)).first()[0]
-    information = F.log2(F.greatest(F.lit(float(total)), F.col("n_entity") + 1) / F.col("n_entity"))
-    mutual = information + F.log2(F.col("n_both") / F.greatest("n_term", "n_both"))
     return (
         pairs.join(counts, "term")
         .groupBy("term")
-        .agg(F.max(mutual / information).alias("disclosure"))
+        .agg(F.max(disclosure("n_term")).alias("disclosure"))
         .where(F.col("disclosure") >= threshold)
     )
 
