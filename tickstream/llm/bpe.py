@@ -15,6 +15,7 @@ border, without running the merges again.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import math
 import re
@@ -60,13 +61,14 @@ class PrefixEncoder:
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         self.halves = {a + b: (a, b) for a, b in reversed(pairs)}
         self.borders: dict[tuple[str, int], list[tuple[str, float]]] = {}
-        self.beside: dict[tuple[str, str], bool] = {}
+        self.beside: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
         for token in self.ids:
             if token not in self.halves or self._first_merge(*self.halves[token]) == self.halves[token]:
-                self.automaton.add_word(self._spelled(token), (len(self._spelled(token)), token))
+                self.automaton.add_word(self._spelled(token), (len(self._spelled(token)), self.ids[token]))
         self.automaton.make_automaton()
         self.chunks: dict[str, list[int]] = {}
+        self.pieces: dict[str, list[int]] = {}
 
     def _spelled(self, token: str) -> str:
         if self.suffix and token.endswith(self.suffix):
@@ -106,40 +108,77 @@ class PrefixEncoder:
             else:
                 j += 1
 
-    def _can_follow(self, left: str, right: str) -> bool:
-        known = self.beside.get((left, right))
-        if known is None:
-            if len(self.beside) > CACHED_PAIRS:
-                self.beside.clear()
-            known = self.beside[left, right] = self._first_merge(left, right) is None
-        return known
+    def _can_follow(self, left: int, right: int) -> bool:
+        if len(self.beside) > CACHED_PAIRS:
+            self.beside.clear()
+        found = self._first_merge(self.tokens[left], self.tokens[right]) is None
+        self.beside[left << 32 | right] = found
+        return found
 
     def encode_piece(self, piece: str) -> list[int]:
         """Token ids of one pre-tokenized piece, spelled in the byte alphabet."""
         spelled = piece + WORD_END if self.suffix else piece
-        last: list[str | None] = [None] * (len(spelled) + 1)
+        # The last token of every prefix and where it starts; the empty prefix has none.
+        last: list[int | None] = [None] * (len(spelled) + 1)
         start = [0] * (len(spelled) + 1)
+        beside = self.beside
         for end, (length, token) in self.automaton.iter(spelled):
             end += 1
             if last[end] is None:
                 before = end - length
-                if before == 0 or (last[before] and self._can_follow(last[before], token)):
-                    last[end], start[end] = token, before
+                if before:
+                    left = last[before]
+                    if left is None:
+                        continue
+                    fits = beside.get(left << 32 | token)
+                    if fits is None:
+                        fits = self._can_follow(left, token)
+                    if not fits:
+                        continue
+                last[end], start[end] = token, before
         ids, at = [], len(spelled)
         while at:
-            ids.append(self.ids[last[at]])
+            ids.append(last[at])
             at = start[at]
         return ids[::-1]
 
+    def _encode_known(self, piece: str) -> list[int]:
+        known = self.pieces.get(piece)
+        if known is None:
+            known = self.encode_piece(piece)
+            if len(piece) < 100:
+                if len(self.pieces) >= CACHED_CHUNKS:
+                    self.pieces.clear()
+                self.pieces[piece] = known
+        return known
+
+    def _encode_plain(self, text: str) -> list[int]:
+        """Token ids of a text without added tokens."""
+        plain = self.normalizer.normalize_str(text) if self.normalizer else text
+        return [i for piece, _ in self.splitter.pre_tokenize_str(plain) for i in self._encode_known(piece)]
+
+    def _encode_all(self, chunks: list[str]) -> list[list[int]]:
+        """Token ids of chunks that white space separates, split into pieces in one go."""
+        joined = " ".join(chunks)
+        plain = self.normalizer.normalize_str(joined) if self.normalizer else joined
+        ends = list(itertools.accumulate(len(part) + 1 for part in plain.split(" ")))
+        if len(ends) != len(chunks):  # the normalizer sees other white space in a chunk
+            return [self._encode_plain(chunk) for chunk in chunks]
+        found: list[list[int]] = [[] for _ in chunks]
+        at = 0
+        for piece, (begin, _) in self.splitter.pre_tokenize_str(plain):
+            while begin >= ends[at]:
+                at += 1
+            found[at] += self._encode_known(piece)
+        return found
+
     def _encode_chunk(self, chunk: str) -> list[int]:
         ids: list[int] = []
         for part in self.added_pattern.split(chunk) if self.added_pattern else [chunk]:
             if part in self.added:
                 ids.append(self.added[part])
             elif part:
-                plain = self.normalizer.normalize_str(part) if self.normalizer else part
-                for piece, _ in self.splitter.pre_tokenize_str(plain):
-                    ids.extend(self.encode_piece(piece))
+                ids += self._encode_plain(part)
         return ids
 
     def encode(self, text: str | None) -> list[int]:
@@ -152,17 +191,23 @@ class PrefixEncoder:
             return []
         if not self.suffix:
             return self._encode_chunk(text)
+        if self.added_pattern and self.added_pattern.search(text):
+            encode = lambda new: [self._encode_chunk(chunk) for chunk in new]
+        else:
+            encode = self._encode_all
+        chunks = re.split("[ \n\t\r]+", text)
+        if len(self.chunks) >= CACHED_CHUNKS:
+            self.chunks.clear()
+        known = self.chunks
+        new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in known]
+        if new:
+            known.update(zip(new, encode(new)))
         ids: list[int] = []
-        chunks = self.chunks
-        for chunk in re.split("[ \n\t\r]+", text):
-            known = chunks.get(chunk)
-            if known is None:
-                if len(chunks) >= CACHED_CHUNKS:
-                    chunks.clear()
-                known = self._encode_chunk(chunk)
-                if len(chunk) < 100:
-                    chunks[chunk] = known
-            ids += known
+        for chunk in chunks:
+            ids += known[chunk]
+        for chunk in new:
+            if len(chunk) >= 100:
+                del known[chunk]
         return ids
 
     def decode(self, ids) -> str:
