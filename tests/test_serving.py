@@ -104,3 +104,31 @@ def test_spot_check_never_takes_a_non_finite_value_for_a_finite_one(spark):
     df = spark.createDataFrame(values, "a double, b double")
     same = [r[0] for r in df.select(serve._same(F.col("a"), F.col("b"), 1e-9)).collect()]
     assert same == [False, False, False, True, True, True]
+
+
+def test_a_reader_keeps_one_whole_version_of_a_snapshot(spark, tmp_path):
+    from tickstream.sources.tables import read_table, replace_snapshot
+
+    path = str(tmp_path / "gold")
+    replace_snapshot(spark.range(3), path)
+    before = read_table(spark, path)
+    replace_snapshot(spark.range(5).repartition(3), path)
+    (tmp_path / "gold" / "_unfinished" / "stopped").mkdir()
+    assert before.count() == 3
+    assert read_table(spark, path).count() == 5
+    # The new version may be made from the current one.
+    replace_snapshot(read_table(spark, path).where("id > 3"), path)
+    assert [r.id for r in read_table(spark, path).collect()] == [4]
+
+
+def test_a_snapshot_stream_keeps_two_versions(spark, tmp_path):
+    from tickstream.sources.tables import read_table, replace_stream
+    from tickstream.streaming.jobs import AVAILABLE_NOW, run_to_end
+
+    source, path = str(tmp_path / "source"), str(tmp_path / "counts")
+    for i in range(4):
+        spark.range(i + 1).coalesce(1).write.mode("append").parquet(source)
+    rows = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(source)
+    run_to_end(replace_stream(rows.groupBy("id").count(), path, str(tmp_path / "state"), trigger=AVAILABLE_NOW))
+    assert sorted(p.name for p in (tmp_path / "counts").glob("version=*")) == ["version=3", "version=4"]
+    assert {r.id: r["count"] for r in read_table(spark, path).collect()} == {0: 4, 1: 3, 2: 2, 3: 1}

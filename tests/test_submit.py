@@ -26,3 +26,13 @@ def test_three_jobs_in_order_fill_the_layers(spark, sf0001, tmp_path):
     # All input is one micro-batch here, so nothing is late.
     assert gold.count() == feed.window_summary_hourly(spark, sf0001).count()
     assert (tmp_path / "checkpoints" / "gold").exists()
+
+
+def test_settings_of_the_topic_reach_the_source(monkeypatch):
+    seen = []
+    monkeypatch.setattr(submit, "read_topic", lambda spark, topic, connection, *settings: seen.append((topic, connection.servers, *settings)))
+    monkeypatch.setattr(submit.jobs, "start_bronze", lambda *given, **named: None)
+    common = ["bronze", "--base", "x", "--topic", "t", "--servers", "h:1"]
+    submit.start(None, submit.arguments(common))
+    submit.start(None, submit.arguments([*common, "--records-per-batch", "500", "--fail-on-data-loss", "--start", "latest"]))
+    assert seen == [("t", "h:1", "earliest", False, None), ("t", "h:1", "latest", True, 500)]

@@ -27,6 +27,7 @@ from tickstream.sources.tables import (
     publish_batch,
     read_table,
     replace_batch,
+    replace_snapshot,
 )
 
 
@@ -47,7 +48,7 @@ def run_silver(spark: SparkSession, layout: Layout, finite_only: bool = False) -
 def run_gold(spark: SparkSession, layout: Layout, duration: str = "1 minute") -> None:
     """Replace the gold table with the window summary of silver."""
     rows = read_table(spark, layout.table("silver"), layout.fmt, SILVER)
-    replace_batch(summarize(rows, duration), layout.table("gold"), layout.fmt)
+    replace_snapshot(summarize(rows, duration), layout.table("gold"), layout.fmt)
 
 
 def run_layers(topic: DataFrame, layout: Layout, clock=None, duration: str = "1 minute") -> None:

@@ -2,9 +2,8 @@
 
 A layout names a base path, a checkpoint base and a table format. Tables are
 addressed by path. The format defaults to Parquet; ``"delta"`` works where
-the Delta Lake package is on the classpath, and is the choice when readers
-must never see a half-replaced gold table (a Parquet overwrite is not
-atomic).
+the Delta Lake package is on the classpath. Readers see appended batches and
+replaced snapshots whole in both.
 """
 
 from __future__ import annotations
@@ -58,7 +57,8 @@ def with_partition_columns(df: DataFrame, partition_by) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None):
-    """Batch read of a layer table."""
+    """Batch read of a layer table, in its newest version where it has several."""
+    path = current_path(spark, path, fmt)
     reader = spark.read.format(fmt)
     if schema is not None and fmt != "delta":
         reader = reader.schema(schema)
@@ -98,6 +98,42 @@ def replace_batch(df: DataFrame, path: str, fmt: str = "parquet", partition_by=(
     writer.save(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    files, pattern = _file_system(spark, f"{path.rstrip('/')}/version=*")
+    return sorted(int(found.getPath().getName().split("=")[1]) for found in files.globStatus(pattern) or [])
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/version={version}"
+
+
+def replace_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
+    """Replace a table that is always read whole; return the folder of the new version.
+
+    A Parquet table gets a new folder for each version, shown by a rename when
+    it is complete, and ``read_table`` takes the newest one. So a reader sees
+    all of one version, also while the next is being written. Delta does this
+    itself and has no such folder. Older versions stay.
+    """
+    if fmt == "delta":
+        replace_batch(df, path, fmt)
+        return None
+    spark = df.sparkSession
+    hidden = f"{path.rstrip('/')}/_unfinished/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(hidden)
+    shown = version_path(path, max(_versions(spark, path), default=0) + 1)
+    files, source = _file_system(spark, hidden)
+    if not files.rename(source, _file_system(spark, shown)[1]):
+        raise OSError(f"could not show {shown}")
+    return shown
+
+
+def current_path(spark: SparkSession, path: str, fmt: str = "parquet") -> str:
+    """The folder to read a table from: its newest version, or the table's own where it has none."""
+    versions = [] if fmt == "delta" else _versions(spark, path)
+    return version_path(path, versions[-1]) if versions else path
+
+
 def replace_partitions(df: DataFrame, path: str, columns: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` into a table partitioned by ``columns``, replacing the partitions it has rows for."""
     writer = with_partition_columns(df, columns).write.format(fmt).mode("overwrite")
@@ -193,11 +229,19 @@ def replace_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parque
     """Start a complete-mode streaming query that replaces the table with the
     full result after every micro-batch.
 
-    The batch id is ignored: a replayed batch rewrites the same result.
+    The batch id is ignored: a replayed batch rewrites the same result. Of the
+    versions written by this run, the last two stay, so that a reader can
+    finish with the one before the newest.
     """
+    written: list[str] = []
 
     def write_snapshot(batch: DataFrame, _batch_id: int) -> None:
-        replace_batch(batch, path, fmt)
+        version = replace_snapshot(batch, path, fmt)
+        if version:
+            written.append(version)
+        while len(written) > 2:
+            files, old = _file_system(batch.sparkSession, written.pop(0))
+            files.delete(old, True)
 
     return (
         df.writeStream.outputMode("complete")
@@ -217,7 +261,7 @@ def read_gold(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     if not path_exists(spark, path):
         return spark.createDataFrame([], GOLD)
     try:
-        return spark.read.format(fmt).load(path)
+        return spark.read.format(fmt).load(current_path(spark, path, fmt))
     except AnalysisException as err:
         # An existing folder with no data files yet (a first write in flight).
         if "UNABLE_TO_INFER_SCHEMA" in str(err):

@@ -35,6 +35,8 @@ def arguments(given: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--topic", help="topic to read")
     parser.add_argument("--servers", help="brokers, as host:port,host:port")
     parser.add_argument("--start", default="earliest", help="first offset of a new bronze job")
+    parser.add_argument("--records-per-batch", type=int, help="most records that bronze takes from the topic at once")
+    parser.add_argument("--fail-on-data-loss", action="store_true", help="stop if the topic has dropped unread records")
     parser.add_argument("--lateness", default="10 minutes", help="how late a tick may be for silver")
     parser.add_argument("--window", default="1 minute", help="length of gold's windows")
     parser.add_argument("--interval", default="10 seconds", help="time between micro-batches")
@@ -55,7 +57,8 @@ def start(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
         return jobs.start_gold(spark, layout, args.window, trigger)
     if args.archive:
         return jobs.start_bronze(stream_archive(spark, args.archive), layout, trigger)
-    topic = read_topic(spark, args.topic, Connection.from_settings(args.servers, os.environ), args.start)
+    connection = Connection.from_settings(args.servers, os.environ)
+    topic = read_topic(spark, args.topic, connection, args.start, args.fail_on_data_loss, args.records_per_batch)
     return jobs.start_bronze(topic, layout, trigger, landed_copies=False)
 
 
