@@ -16,7 +16,7 @@ from tickstream.operators import bars as ops
 from tickstream.operators.quality import quarantine
 from tickstream.plans import bars, feed, history, monitoring
 from tickstream.plans.layers import readmit
-from tickstream.schema import TOPIC_RECORD
+from tickstream.schema import TICK_KEY, TOPIC_RECORD
 from tickstream.sources.catalog import HISTORY_LINES, load, topic_archive
 from tickstream.sources.history import read_lines
 from tickstream.sources.tables import Layout, read_table, replace_batch
@@ -169,3 +169,22 @@ def test_readmitted_records_were_not_valid_before(spark, folder):
     got = monitoring.deadletter_reprocess(spark, folder)
     assert got.join(feed.valid_ticks(spark, folder), ["partition", "offset"]).count() == 0
     assert got.count() == got.select("partition", "offset").distinct().count()
+
+
+def test_repaired_ticks_reach_gold_once(spark, folder):
+    def keys(df):
+        # NaN is not equal to itself in Python, so values are compared as text.
+        return {tuple(map(str, r)): r for r in df.select(TICK_KEY).collect()}
+
+    valid = keys(feed.valid_ticks(spark, folder))
+    both = keys(monitoring.deadletter_reprocess(spark, folder)) | valid
+    minutes = defaultdict(list)
+    for key, r in both.items():
+        minutes[r.event_time.replace(second=0, microsecond=0)].append((r.price, r.volume, key not in valid))
+    found = {r.window_start: r for r in monitoring.deadletter_to_gold(spark, folder).collect()}
+    assert found.keys() == minutes.keys()
+    assert sum(r.readmitted for r in found.values()) > 0
+    for start, own in minutes.items():
+        prices, volumes, gained = zip(*own)
+        wanted = (sum(prices) / len(prices), sum(volumes), sum(gained))
+        assert tuple(found[start])[1:] == pytest.approx(wanted, nan_ok=True)

@@ -6,13 +6,19 @@ dead-letter table, gaps in gold, and resuming a stopped bronze query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickstream.functions.time import utc_floor
 from tickstream.operators import monitoring, quality, ticks
+from tickstream.operators.aggregate import flatten
 from tickstream.plans.feed import gold_direct
-from tickstream.plans.layers import readmit
+from tickstream.plans.layers import read_layer, readmit, run_gold, run_silver
+from tickstream.plans.streams import archive_stream
+from tickstream.schema import BRONZE_RECORD, TICK_KEY
 from tickstream.session import scratch_path
 from tickstream.sources.catalog import OFFSETS_LOG, load, topic_archive
 from tickstream.sources.tables import Layout, append_batch, read_table, replace_batch
+from tickstream.streaming import jobs
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +97,31 @@ def deadletter_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     return readmit(spark, layout)
 
 
+def deadletter_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold over valid and readmitted ticks, with the number of ticks each minute gained.
+
+    Readmitted ticks join the bronze table of the streaming job as a batch
+    below zero, and silver and gold are rebuilt from it. A tick that also came
+    in a valid record gains nothing.
+    """
+    layout = Layout(scratch_path(spark, "repaired"))
+    jobs.run_to_end(jobs.start_bronze(archive_stream(spark, folder), layout, jobs.AVAILABLE_NOW))
+    replace_batch(quality.quarantine(topic_archive(spark, folder)), layout.table("dead_letters"))
+    readmit(spark, layout)
+    run_silver(spark, layout)
+    run_gold(spark, layout)
+    bronze = ticks.valid_ticks(read_table(spark, layout.table("bronze"), layout.fmt, BRONZE_RECORD))
+    gained = (
+        bronze.groupBy(*TICK_KEY)
+        .agg(F.max("batch_id").alias("last_batch"))
+        .where("last_batch < 0")
+        .groupBy(utc_floor("event_time", "minute").alias("window_start"))
+        .agg(F.count("*").alias("readmitted"))
+    )
+    gold = flatten(read_layer(spark, layout, "gold")).drop("window_end")
+    return gold.join(gained, "window_start", "left").fillna(0, ["readmitted"])
+
+
 def gold_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of minutes with no gold window between consecutive windows."""
     return monitoring.gold_gaps(gold_direct(spark, folder))
