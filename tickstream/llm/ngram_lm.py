@@ -9,8 +9,10 @@ whole, and texts are scored where they are read, without a shuffle.
 
 A word's number is its place in the sorted vocabulary, so pairs of numbers
 stand for pairs of words without collisions beyond those of 64-bit hashes. A
-triple lies in the slice of its first two words, its history. There its key is
-the history's place in the slice and the number of the last word.
+triple lies in the slice of its first two words, its history: each history has
+a stretch of the numbers of the words after it, in order. Nearly every pair of
+words is also a history, so both share one array of keys; only pairs that end
+a text have keys of their own.
 
 Only triples are counted in the texts. A pair counts as often as different
 words stand before it, and a word likewise, as the smoothing asks for.
@@ -80,8 +82,8 @@ def _parts(slices: int, keys: np.ndarray, *columns: np.ndarray) -> list[tuple]:
     own = _slice_of(keys, slices)
     order = np.argsort(own, kind="stable")
     cuts = np.searchsorted(own[order], np.arange(slices + 1))
-    columns = [c[order] for c in (keys, *columns)]
-    return [(i, *(_planes(c[a:b]) for c in columns)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    keys, columns = keys[order], [c[order] for c in columns]
+    return [(i, _steps(keys[a:b]), *(_planes(c[a:b]) for c in columns)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
 
 
 def _count_words(docs: DataFrame, slices: int) -> DataFrame:
@@ -131,14 +133,28 @@ def _count_triples(docs: DataFrame, model: TrigramModel) -> DataFrame:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on; the many high zeros lie together and shrink in the shuffle."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    """Numbers, compressed: all first bytes, then all second bytes and so on, so that the many high zeros lie together."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _gathered(table: pa.Table, column: str, dtype: type, columns: int = 1) -> np.ndarray:
+def _steps(keys: np.ndarray) -> bytes:
+    """Keys as the steps from one to the next, which are small where keys are in order."""
+    return _planes(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _plain(packed: bytes, dtype: type, columns: int = 1) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
     width = np.dtype(dtype).itemsize * columns
-    parts = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in table[column].to_pylist()]
-    return np.concatenate(parts).ravel().view(dtype)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).ravel().view(dtype)
+
+
+def _gathered(table: pa.Table, column: str, dtype: type, columns: int = 1) -> np.ndarray:
+    return np.concatenate([_plain(x, dtype, columns) for x in table[column].to_pylist()])
+
+
+def _gathered_keys(table: pa.Table) -> np.ndarray:
+    return np.concatenate([np.cumsum(_plain(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()])
 
 
 def _write_counts(uri: str, counts: np.ndarray) -> None:
@@ -213,8 +229,10 @@ class TrigramModel:
     def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
         found = np.zeros(len(pairs), np.int64)
         for i, rows in self._slices(pairs):
-            at, known = self._find("pairs", i, pairs[rows])
-            found[rows[known]] = _read_counts(f"{self.path}/pairs-counts/{i}", at[known])[:, 0]
+            for kind in ("histories", "endings"):
+                at, known = self._find(kind, i, pairs[rows])
+                found[rows[known]] = _read_counts(f"{self.path}/{kind}-pairs/{i}", at[known])[:, 0]
+                rows = rows[~known]
         return found
 
     def triple_counts(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -224,12 +242,31 @@ class TrigramModel:
             at, known = self._find("histories", i, histories[rows])
             rows, at = rows[known], at[known]
             if len(rows):
-                found[rows, 1:] = _read_counts(f"{self.path}/histories/{i}", at, 4)
-                at, known = self._find("triples", i, _joined(at, words[rows]))
-                found[rows[known], 0] = _read_counts(f"{self.path}/triples-counts/{i}", at[known])[:, 0]
+                starts = read_array(f"{self.path}/histories-starts/{i}", "u4")
+                low, high = starts[at].astype(np.int64), starts[at + 1].astype(np.int64)
+                once, twice, total = _read_counts(f"{self.path}/histories/{i}", at, 3).T
+                found[rows, 1:] = np.stack([once, twice, high - low - once - twice, total], axis=1)
+                at, known = _search(read_array(f"{self.path}/followers/{i}", "u4"), low, high, words[rows])
+                found[rows[known], 0] = _read_counts(f"{self.path}/followers-counts/{i}", at[known])[:, 0]
         return found
 
 
+def _search(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in its own stretch, from low to before high, and whether it stands there.
+
+    Every stretch is in order and has at least one value.
+    """
+    place, last = low.copy(), high - 1
+    left = np.flatnonzero(place < last)
+    while len(left):
+        middle = (place[left] + last[left]) >> 1
+        less = values[middle] < wanted[left]
+        place[left[less]] = middle[less] + 1
+        last[left[~less]] = middle[~less]
+        left = left[place[left] < last[left]]
+    return place, values[place] == wanted
+
+
 def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One key of two numbers below 2**32."""
     return (first.astype(np.uint64) << np.uint64(32)) | (second.astype(np.uint64) & LOW)
@@ -294,7 +331,7 @@ def train(texts: DataFrame, path: str | None = None) -> TrigramModel:
 
     def store_words(part: pa.Table) -> pa.Table:
         i = part["slice"][0].as_py()
-        keys, counts = _merged(_gathered(part, "keys", np.uint64), _gathered(part, "counts", np.uint32).astype(np.int64))
+        keys, counts = _merged(_gathered_keys(part), _gathered(part, "counts", np.uint32).astype(np.int64))
         write_array(f"{path}/words-keys/{i}", keys)
         _write_counts(f"{path}/words-counts/{i}", counts)
         return pa.table({"slice": [i], "entries": [len(keys)], "total": [int(counts.sum())]})
@@ -308,18 +345,21 @@ def train(texts: DataFrame, path: str | None = None) -> TrigramModel:
     bare = TrigramModel(path, slices, offsets, tokens, 0, np.zeros((3, 4)), 1.0)
     if not tokens:
         return bare
+    if offsets[-1] > LOW:
+        raise ValueError(f"{offsets[-1]} different words; a key of two words has room for {LOW}")
 
     def store_triples(part: pa.Table) -> pa.Table:
         i = part["slice"][0].as_py()
-        histories, words, counts = (_gathered(part, c, t) for c, t in (("keys", np.uint64), ("words", np.uint32), ("counts", np.uint32)))
+        histories, words, counts = _gathered_keys(part), _gathered(part, "words", np.uint32), _gathered(part, "counts", np.uint32)
         known, places = np.unique(histories, return_inverse=True)
         keys, counts = _merged(_joined(places, words), counts.astype(np.int64), kind="quicksort")
         places = keys >> np.uint64(32)
         write_array(f"{path}/histories-keys/{i}", known)
-        starts = np.searchsorted(places, np.arange(len(known), dtype=np.uint64))
-        _write_counts(f"{path}/histories/{i}", _followers(counts, starts))
-        write_array(f"{path}/triples-keys/{i}", keys)
-        _write_counts(f"{path}/triples-counts/{i}", counts)
+        starts = np.searchsorted(places, np.arange(len(known) + 1, dtype=np.uint64))
+        write_array(f"{path}/histories-starts/{i}", starts.astype(np.uint32))
+        _write_counts(f"{path}/histories/{i}", _followers(counts, starts[:-1])[:, [0, 1, 3]])
+        write_array(f"{path}/followers/{i}", keys.astype(np.uint32))
+        _write_counts(f"{path}/followers-counts/{i}", counts)
         # How many of this slice's histories lead to each pair.
         pairs, before = np.unique(_joined(known[places.astype(np.int64)] & LOW, keys & LOW), return_counts=True)
         rows = _parts(slices, pairs, before.astype(np.uint32))
@@ -329,9 +369,14 @@ def train(texts: DataFrame, path: str | None = None) -> TrigramModel:
 
     def store_pairs(part: pa.Table) -> pa.Table:
         i = part["slice"][0].as_py()
-        keys, counts = _merged(_gathered(part, "keys", np.uint64), _gathered(part, "counts", np.uint32).astype(np.int64))
-        write_array(f"{path}/pairs-keys/{i}", keys)
-        _write_counts(f"{path}/pairs-counts/{i}", counts)
+        keys, counts = _merged(_gathered_keys(part), _gathered(part, "counts", np.uint32).astype(np.int64))
+        histories = read_array(f"{path}/histories-keys/{i}", "u8")
+        shared = np.isin(keys, histories, assume_unique=True)
+        of_histories = np.zeros(len(histories), np.int64)
+        of_histories[np.searchsorted(histories, keys[shared])] = counts[shared]
+        _write_counts(f"{path}/histories-pairs/{i}", of_histories)
+        write_array(f"{path}/endings-keys/{i}", keys[~shared])
+        _write_counts(f"{path}/endings-pairs/{i}", counts[~shared])
         # What this slice adds to each word: contexts before it; pairs after it with count 1, 2 and more; their total.
         after, contexts = np.unique(keys & LOW, return_counts=True)
         before, starts = np.unique(keys >> np.uint64(32), return_index=True)
