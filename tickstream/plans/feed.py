@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.json import decode_ticks, encode_ticks
 from tickstream.operators import ticks
 from tickstream.operators.aggregate import flatten, summarize
+from tickstream.operators.strays import summarize_without_strays
 from tickstream.plans.layers import read_layer, run_bronze, run_layers, run_silver
 from tickstream.plans.streams import bronze_ingest_stream
 from tickstream.schema import RECORD_KEY
@@ -141,6 +142,14 @@ def gold_aggregate_finite(spark: SparkSession, folder: str) -> DataFrame:
     return gold_direct(spark, folder, finite_only=True)
 
 
+def gold_without_strays(spark: SparkSession, folder: str, max_deviation: float = 0.1) -> DataFrame:
+    """Per-minute gold without ticks far from their hour's median price."""
+    rows = ticks.silver_from_topic(topic_archive(spark, folder), finite_only=True)
+    path = scratch_path(spark, "finite-ticks")
+    rows.select("price", "volume", "event_time").write.parquet(path)
+    return summarize_without_strays(spark.read.parquet(path), max_deviation)
+
+
 def window_summary_hourly(spark: SparkSession, folder: str, duration: str = "1 hour") -> DataFrame:
     """Silver summarised per one-hour window, with flat bounds."""
     return flatten(gold_direct(spark, folder, duration))
