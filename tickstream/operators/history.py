@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.functions.json import encode_ticks
+
 # Column names tried for each tick field when its preferred name is absent,
 # in priority order, compared ignoring case.
 TIME_ALIASES = ["Open time", "open_time", "timestamp", "time"]
@@ -21,9 +23,11 @@ VOLUME_ALIASES = ["Volume", "volume", "BaseVolume", "base_volume", "taker_buy_ba
 
 FIELDS = ("timestamp", "price", "volume")
 
-# A comma and the field after it: plain text and quoted parts, each taken once.
-# An unclosed quote runs to the end of the line.
-_FIELD = r',((?:[^",]++|"(?:[^"]++|"")*+(?:"|$))*+)'
+# A comma and the field after it. A quote opens a field only at its start; an
+# unclosed one runs to the end of the record.
+_FIELD = r',("(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^",][^,]*+|)'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
+_QUOTED_PART = r'^"((?:[^"]++|"")*+)"?'
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -36,12 +40,16 @@ def split_record(text: Column) -> Column:
     """CSV fields of one record, unquoted. Records without a double quote,
     the common case, split on plain commas; only quoted records pay for the
     quote-aware pattern."""
+
+    def undoubled(part: Column) -> Column:
+        return F.replace(part, F.lit('""'), F.lit('"'))
+
     quoted = F.transform(
         F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1)),
-        lambda f: F.when(
-            f.rlike('^".*"$') & (F.length(f) >= 2),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
+        lambda f: F.when(f.rlike(_QUOTED), undoubled(F.substring(f, F.lit(2), F.length(f) - 2)))
+        # Text after the closing quote belongs to the field.
+        .when(f.startswith('"'), F.concat(undoubled(F.regexp_extract(f, _QUOTED_PART, 1)), F.regexp_replace(f, _QUOTED_PART, "")))
+        .otherwise(f),
     )
     return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ","))
 
@@ -204,3 +212,15 @@ def rejected_rows(lines: DataFrame, **preferred) -> DataFrame:
     return c.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "file_id", "line_no", "line", "reason"
     )
+
+
+def messages(lines: DataFrame) -> DataFrame:
+    """History ticks as JSON topic messages, each file's in line order.
+
+    A task sends its rows one after the other, but tasks run side by side. So
+    all lines of a file are in one task; it sorts them on disk if need be.
+    """
+    typed = typed_rows(lines)
+    return encode_ticks(typed, keep=["file_id", "line_no"]).repartition("file_id").sortWithinPartitions(
+        "file_id", "line_no"
+    )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.event_time import event_time
 from tickstream.functions.fence import evaluate_once
-from tickstream.functions.json import encode_ticks
 from tickstream.operators import history, ticks
 from tickstream.operators.aggregate import summarize
 from tickstream.session import scratch_path
@@ -54,22 +53,10 @@ def history_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, layout.table("rejected"), layout.fmt)
 
 
-def history_messages(lines: DataFrame) -> DataFrame:
-    """History ticks as JSON topic messages, each file's in line order.
-
-    A task sends its rows one after the other, but tasks run side by side. So
-    all lines of a file are in one task; it sorts them on disk if need be.
-    """
-    typed = history.typed_rows(lines)
-    return encode_ticks(typed, keep=["file_id", "line_no"]).repartition("file_id").sortWithinPartitions(
-        "file_id", "line_no"
-    )
-
-
 def history_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The messages a replay of the history puts on the topic (publish them
     with :func:`tickstream.sources.topic.write_topic`)."""
-    return history_messages(_lines(spark, folder))
+    return history.messages(_lines(spark, folder))
 
 
 def timed_rows(lines: DataFrame, epoch_unit: str = "auto", **preferred: str) -> DataFrame:

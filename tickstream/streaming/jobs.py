@@ -5,7 +5,8 @@
 * silver: bronze table to silver table, with a 10-minute event-time
   watermark that drops late ticks and bounds the de-duplication state;
 * gold: silver table to a gold snapshot, a complete-mode window aggregate
-  whose every micro-batch replaces the table.
+  whose every micro-batch replaces the table;
+* replay: bar files to topic messages.
 
 Each job keeps its own checkpoint, so a restart resumes from saved offsets
 and state without losing or repeating rows. Triggers are mappings for
@@ -16,13 +17,17 @@ that processes all available input and stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators.aggregate import summarize
+from tickstream.operators.history import messages
 from tickstream.operators.serve import merge_gold
 from tickstream.operators.ticks import decode_records, dedupe, distinct_records, require_fields, stamp_ingest, valid_ticks
 from tickstream.schema import BRONZE, RECORD_KEY, SILVER, TICK_KEY
+from tickstream.sources.history import numbered_records, stream_files
 from tickstream.sources.keys import store_keys, without_held
 from tickstream.sources.tables import (
     Layout,
@@ -181,6 +186,35 @@ def start_copy(spark: SparkSession, source: str, schema, target: str, checkpoint
     )
 
 
+def start_replay(
+    spark: SparkSession,
+    files: str,
+    send: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    files_per_batch: int = 100,
+    trigger=None,
+) -> StreamingQuery:
+    """Start sending the ticks of bar files as topic messages; files added later follow.
+
+    ``send`` gets the messages of some whole files (``file_id``, ``line_no``
+    and ``value``, each file's in line order) and the batch's number. A replay
+    that was stopped goes on after the last batch that ``send`` finished. The
+    one it was in the middle of is sent again whole, so a topic may get some
+    messages twice; ``publish_batch`` with the number shows each batch once.
+    """
+
+    def send_batch(lines: DataFrame, batch_id: int) -> None:
+        send(messages(numbered_records(lines)), batch_id)
+
+    return (
+        stream_files(spark, files, files_per_batch)
+        .writeStream.foreachBatch(send_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for a bounded (``availableNow``) query to finish; re-raise its
     failure."""

@@ -3,10 +3,12 @@
     spark-submit tickstream/submit.py bronze --base PATH --topic ticks --servers HOST:PORT
     spark-submit tickstream/submit.py silver --base PATH
     spark-submit tickstream/submit.py gold --base PATH
+    spark-submit tickstream/submit.py replay --base PATH --files PATH --topic ticks --servers HOST:PORT
 
 ``tickstream`` must be importable, through PYTHONPATH or ``--py-files``.
 
-Every job reads the table that the one before it writes. A job runs until it is
+Every layer's job reads the table that the one before it writes. The replay sends
+the ticks of bar files to the topic. A job runs until it is
 stopped and then resumes from its checkpoint; with ``--once`` it ends when all
 input is processed. Security settings of the topic come from ``KAFKA_*``
 environment variables.
@@ -17,22 +19,23 @@ from __future__ import annotations
 import argparse
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.sources.tables import Layout
-from tickstream.sources.topic import Connection, read_topic, stream_archive
+from tickstream.sources.topic import Connection, read_topic, stream_archive, write_topic
 from tickstream.streaming import jobs
 
 
 def arguments(given: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(description="Run a streaming job of the tick layers.")
-    parser.add_argument("layer", choices=["bronze", "silver", "gold"])
+    parser.add_argument("layer", choices=["bronze", "silver", "gold", "replay"])
     parser.add_argument("--base", required=True, help="folder of the layer tables")
     parser.add_argument("--checkpoints", help="folder of the checkpoints (default: inside the base folder)")
     parser.add_argument("--format", default="parquet", help="table format: parquet or delta")
     parser.add_argument("--archive", help="landed topic archive to read in place of the topic")
-    parser.add_argument("--topic", help="topic to read")
+    parser.add_argument("--files", help="bar files to replay: a file, folder or glob")
+    parser.add_argument("--topic", help="topic to read, or to replay to")
     parser.add_argument("--servers", help="brokers, as host:port,host:port")
     parser.add_argument("--start", default="earliest", help="first offset of a new bronze job")
     parser.add_argument("--records-per-batch", type=int, help="most records that bronze takes from the topic at once")
@@ -44,6 +47,8 @@ def arguments(given: list[str] | None = None) -> argparse.Namespace:
     found = parser.parse_args(given)
     if found.layer == "bronze" and not (found.archive or (found.topic and found.servers)):
         parser.error("bronze needs --archive, or --topic and --servers")
+    if found.layer == "replay" and not (found.files and found.topic and found.servers):
+        parser.error("replay needs --files, --topic and --servers")
     return found
 
 
@@ -55,6 +60,13 @@ def start(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
         return jobs.start_silver(spark, layout, args.lateness, trigger)
     if args.layer == "gold":
         return jobs.start_gold(spark, layout, args.window, trigger)
+    if args.layer == "replay":
+        target = Connection.from_settings(args.servers, os.environ)
+
+        def send(messages: DataFrame, _batch_id: int) -> None:
+            write_topic(messages, args.topic, target)
+
+        return jobs.start_replay(spark, args.files, send, layout.checkpoint("replay"), trigger=trigger)
     if args.archive:
         return jobs.start_bronze(stream_archive(spark, args.archive), layout, trigger)
     connection = Connection.from_settings(args.servers, os.environ)
