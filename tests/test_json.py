@@ -111,3 +111,11 @@ def test_only_one_object_and_only_its_own_fields_count(spark, payload, wanted):
     df = spark.createDataFrame([(bytearray(payload.encode()),)], "value binary")
     found = tuple(decode_ticks(df).first())
     assert all(_same(a, b) for a, b in zip(found, wanted)), found
+
+
+def test_payloads_are_searched_once_for_each_raw_value(spark):
+    df = spark.createDataFrame([(b'{"timestamp":1.50,"price":1,"volume":1}',)], "value binary")
+    decoded = decode_ticks(df)
+    # One search each for the spelling of time, price and volume; a repeated one would run again for every row.
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 3
+    assert decoded.first().timestamp == "1.50"
