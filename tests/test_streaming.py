@@ -304,6 +304,18 @@ def test_live_run_drops_exactly_the_late_ticks(spark, sf0001, tmp_path):
     assert found == values(wanted)
 
 
+def test_live_run_keeps_state_in_one_partition_per_core(spark, sf0001, tmp_path):
+    landed = str(tmp_path / "landed")
+    table = pq.read_table(table_path(sf0001, "tick_messages"))
+    _write_batches(landed, [table.slice(0, 100), table.slice(100, 100)])
+    cores = spark.sparkContext.defaultParallelism
+    with jobs.shuffle_partitions(spark, cores + 3):
+        streams.run_live(stream_archive(spark, landed, maxFilesPerTrigger=1), Layout(str(tmp_path / "layers")))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    state = os.listdir(tmp_path / "layers/_checkpoints/silver/state/0")
+    assert sum(name.isdigit() for name in state) == cores
+
+
 def test_readmitted_records_pass_through_silver_of_a_kafka_fed_table(spark, tmp_path):
     """Made-up records: a good tick, one with a quoted price, and junk."""
     payloads = [b'{"timestamp":"1709500000","price":1,"volume":1}', b'{"timestamp":"1709500100","price":"2","volume":1}', b"junk"]

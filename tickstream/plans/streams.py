@@ -91,9 +91,15 @@ def run_live(
 
     Silver takes bronze's batches one by one, so the ticks it drops as late are
     those that it drops when it runs beside the bronze job, batch for batch.
+    These batches are many and small, so each shuffle has one task per core:
+    every further one would cost a start and a state file in every batch.
     """
     spark = topic_stream.sparkSession
-    jobs.run_to_end(jobs.start_bronze(topic_stream, layout, jobs.AVAILABLE_NOW, landed_copies=landed_copies, one_file=True))
-    jobs.run_to_end(jobs.start_silver(spark, layout, lateness, jobs.AVAILABLE_NOW, files_per_batch=1))
+    with jobs.shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+        bronze = jobs.start_bronze(topic_stream, layout, jobs.AVAILABLE_NOW, landed_copies=landed_copies, one_file=True)
+    jobs.run_to_end(bronze)
+    with jobs.shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+        silver = jobs.start_silver(spark, layout, lateness, jobs.AVAILABLE_NOW, files_per_batch=1)
+    jobs.run_to_end(silver)
     jobs.run_to_end(jobs.start_gold(spark, layout, trigger=jobs.AVAILABLE_NOW))
     return read_layer(spark, layout, "gold")

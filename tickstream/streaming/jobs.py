@@ -17,7 +17,8 @@ that processes all available input and stops.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -42,6 +43,22 @@ EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Streams that start in this block shuffle, and keep their state, in so many partitions.
+
+    A stream copies the session's settings when it starts, so the session gets
+    its own number back afterwards. A stream that resumes keeps its first one.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start_bronze(
     topic_stream: DataFrame,
     layout: Layout,
