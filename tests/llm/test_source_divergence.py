@@ -6,9 +6,10 @@ import random
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 
-from tickstream.llm.source_divergence import SOURCE_DIVERGENCE_SQL, source_divergence
+from tickstream.llm.source_divergence import SOURCE_DIVERGENCE_SQL, _batch_counts, source_divergence
 
 SCHEMA = "text string, lang string, source string, term string, n long"
 
@@ -38,6 +39,14 @@ def test_equals_sql_with_odd_rows(spark):
     assert any(part == "term" and item == "copy" for _, _, part, item, _, _ in found)
 
 
+def test_a_batch_gives_one_row_for_each_term_of_a_source():
+    texts = pa.array(["skipped", "Word word", "", "word é-É", "1 word"])[1:]
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(["en"] * 4), pa.array(["a", "a", "a", "b"])], ["text", "lang", "source"])
+    (found,) = _batch_counts(iter([batch]))
+    expected = [("a", "word", 3, 2), ("a", "É", 1, 1), ("a", "é", 1, 1), ("b", "word", 1, 1)]
+    assert sorted((r["source"], r["term"], r["n"], r["docs"]) for r in found.to_pylist()) == expected
+
+
 def test_empty_table(spark):
     assert source_divergence(spark.createDataFrame([], SCHEMA)).isEmpty()
 

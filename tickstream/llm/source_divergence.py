@@ -16,15 +16,18 @@ each. Sets of different words are independent, which spreads the work.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.llm.text import broadcast_up_to, fold_case, stored
+from tickstream.llm.text import broadcast_up_to, limit_batches, stored
 
-# Everything in ASCII that is not a letter separates terms.
-NOT_A_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# By byte of UTF-8: everything in ASCII that is not a letter separates terms.
+IS_LETTER = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
+FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 SCALE = 1_000_000_000
 # Sources up to which their table is broadcast.
 BROADCAST_SOURCES = 100_000
@@ -67,22 +70,61 @@ FROM found QUALIFY part = 'pair' OR rank <= 10
 """
 
 
-def terms(text: Column) -> Column:
-    """The runs of letters in the case-folded text; every character beyond ASCII counts as a letter."""
-    return F.array_remove(F.split(fold_case(F.coalesce(text, F.lit(""))), NOT_A_TERM), "")
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms of some texts, and the row that each stands in.
+
+    A term is a run of letters with A-Z in lower case; every character beyond
+    ASCII counts as a letter.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    letter = IS_LETTER[data]
+    first = letter.copy()
+    first[1:] &= ~letter[:-1]
+    rows = offsets[:-1][np.diff(offsets) > 0]
+    first[rows] = letter[rows]  # a term doesn't go on from one text to the next
+    starts = np.flatnonzero(first)
+    ends = np.append(np.cumsum(letter)[starts] - 1, letter.sum()).astype(np.int32)
+    found = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(FOLDED[data[letter]]))
+    return found, np.searchsorted(offsets, starts, side="right") - 1
+
+
+def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of each term in each language and source of a batch."""
+    for batch in batches:
+        terms, doc = _terms(batch.column("text").cast(pa.string()))
+        if not len(terms):
+            continue
+        terms = terms.dictionary_encode()
+        different = len(terms.dictionary)
+        lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        in_doc, n = np.unique(doc * different + terms.indices.to_numpy(), return_counts=True)
+        in_group, place, docs = np.unique(
+            group[in_doc // different] * different + in_doc % different, return_inverse=True, return_counts=True
+        )
+        group = in_group // different
+        columns = [
+            lang.dictionary.take(pa.array(group // len(source.dictionary))),
+            source.dictionary.take(pa.array(group % len(source.dictionary))),
+            terms.dictionary.take(pa.array(in_group % different)),
+            pa.array(np.bincount(place, n).astype(np.int64)),
+            pa.array(docs),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``n`` occurrences in ``docs`` documents for each ``lang``, ``source`` and ``term``."""
-    one = F.lit(1).cast("long")
-    none = F.lit(0).cast("long")
-    found = docs.select("lang", "source", terms(F.col("text")).alias("terms"))
-    uses = F.concat(
-        F.transform("terms", lambda t: F.struct(t.alias("term"), one.alias("n"), none.alias("docs"))),
-        F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), none.alias("n"), one.alias("docs"))),
-    )
+    """``n`` occurrences in ``docs`` documents for each ``lang``, ``source`` and ``term``.
+
+    Terms are counted within each batch of texts first, so that the shuffle's
+    aggregation sees a row for each different term and not for each use.
+    """
+    limit_batches(docs.sparkSession)
     return (
-        found.select("lang", "source", F.inline(uses))
+        docs.select("lang", "source", F.coalesce("text", F.lit("")).alias("text"))
+        .mapInArrow(_batch_counts, "lang string, source string, term string, n long, docs long")
         .groupBy("lang", "source", "term")
         .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     )
