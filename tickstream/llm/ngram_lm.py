@@ -114,7 +114,8 @@ def _count_triples(docs: DataFrame, model: TrigramModel) -> DataFrame:
         held = none
         for batch in batches:
             for _, tokens, lengths in _chunks(batch):
-                numbers = model.word_numbers(tokens)
+                different, place = np.unique(tokens, return_inverse=True)
+                numbers = model.word_numbers(different)[place]
                 _, pairs, histories = _pairs(numbers, lengths, numbers[-1])  # every chunk ends with END
                 words = numbers.astype(np.uint32)
                 new = _merged(_mixed(histories, words), np.ones(len(words), np.uint32), histories, words, kind="quicksort")
@@ -226,29 +227,38 @@ class TrigramModel:
                 found[rows] = _read_counts(f"{self.path}/{kind}/{i}", numbers[rows] - self.offsets[i], columns)
         return found
 
-    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(pairs), np.int64)
-        for i, rows in self._slices(pairs):
-            for kind in ("histories", "endings"):
-                at, known = self._find(kind, i, pairs[rows])
-                found[rows[known]] = _read_counts(f"{self.path}/{kind}-pairs/{i}", at[known])[:, 0]
-                rows = rows[~known]
-        return found
-
-    def triple_counts(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Counts of each triple, and of its history: words after it with count 1, 2 and more; their total."""
-        found = np.zeros((len(histories), 5), np.int64)
-        for i, rows in self._slices(histories):
-            at, known = self._find("histories", i, histories[rows])
-            rows, at = rows[known], at[known]
+    def longer_counts(
+        self, pairs: np.ndarray, histories: np.ndarray, words: np.ndarray, starts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of the pair and of the triple that end at each word of texts in a row.
+
+        With each triple's count come those of its history: words after it
+        with count 1, 2 and more; their total. A word's history is the pair
+        that ends before it, so one search finds both; only the histories of
+        the words at ``starts``, the first of each text, are looked up apart.
+        """
+        size = len(pairs)
+        of_pairs, of_triples = np.zeros(size, np.int64), np.zeros((size, 5), np.int64)
+        keys = np.concatenate([pairs, histories[starts]])
+        after = np.concatenate([np.arange(1, size + 1), starts])  # the word whose history a key is
+        after[np.append(starts[1:], size) - 1] = -1
+        for i, rows in self._slices(keys):
+            at, known = self._find("histories", i, keys[rows])
+            own = known & (rows < size)
+            of_pairs[rows[own]] = _read_counts(f"{self.path}/histories-pairs/{i}", at[own])[:, 0]
+            ending = rows[~known & (rows < size)]
+            place, found = self._find("endings", i, keys[ending])
+            of_pairs[ending[found]] = _read_counts(f"{self.path}/endings-pairs/{i}", place[found])[:, 0]
+            known &= after[rows] >= 0
+            rows, at = after[rows[known]], at[known]
             if len(rows):
-                starts = read_array(f"{self.path}/histories-starts/{i}", "u4")
-                low, high = starts[at].astype(np.int64), starts[at + 1].astype(np.int64)
+                begins = read_array(f"{self.path}/histories-starts/{i}", "u4")
+                low, high = begins[at].astype(np.int64), begins[at + 1].astype(np.int64)
                 once, twice, total = _read_counts(f"{self.path}/histories/{i}", at, 3).T
-                found[rows, 1:] = np.stack([once, twice, high - low - once - twice, total], axis=1)
+                of_triples[rows, 1:] = np.stack([once, twice, high - low - once - twice, total], axis=1)
                 at, known = _search(read_array(f"{self.path}/followers/{i}", "u4"), low, high, words[rows])
-                found[rows[known], 0] = _read_counts(f"{self.path}/followers-counts/{i}", at[known])[:, 0]
-        return found
+                of_triples[rows[known], 0] = _read_counts(f"{self.path}/followers-counts/{i}", at[known])[:, 0]
+        return of_pairs, of_triples
 
 
 def _search(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -452,24 +462,26 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
         for batch in batches:
             results = [np.zeros((0, 4))]
             for _, tokens, lengths in _chunks(batch):
-                numbers = model.word_numbers(tokens)
-                before, pairs, histories = _pairs(numbers, lengths, numbers[-1])
-                count = model.word_table("words-counts", numbers, 1)[:, 0]
-                base = np.log10((count + 0.1) / (model.tokens + 0.1 * places))
+                # Every different word is looked up once; ``place`` leads from a token to its word.
+                words, place = np.unique(tokens, return_inverse=True)
+                words = model.word_numbers(words)
+                numbers = words[place]
+                starts = np.cumsum(lengths) - lengths
+                count = model.word_table("words-counts", words, 1)[:, 0]
+                base = np.log10((count + 0.1) / (model.tokens + 0.1 * places))[place]
                 if model.tokens:
-                    own = model.word_table("contexts", numbers, 5)[:, 0]
-                    context = model.word_table("contexts", before, 5)
+                    _, pairs, histories = _pairs(numbers, lengths, numbers[-1])
+                    contexts = model.word_table("contexts", words, 5)
+                    own = contexts[place, 0]
+                    before = np.roll(place, 1)
+                    before[starts] = place[-1]  # END stands before a text
                     of_words, of_pairs, of_triples = model.discounts
                     word = (own - of_words[np.minimum(own, 3)]) / model.pairs + model.spare / places
-                    both = np.zeros(len(pairs), np.int64)
-                    known = (numbers >= 0) & (before >= 0)
-                    both[known] = model.pair_counts(pairs[known])
-                    chance = _smoothed(both, context[:, 1:], of_pairs, word)
-                    triples = model.triple_counts(histories, numbers)
+                    both, triples = model.longer_counts(pairs, histories, numbers, starts)
+                    chance = _smoothed(both, contexts[before, 1:], of_pairs, word)
                     chance = _smoothed(triples[:, 0], triples[:, 1:], of_triples, chance)
                 else:
                     chance = np.ones(len(tokens))
-                starts = np.cumsum(lengths) - lengths
                 columns = [numbers >= 0, base, np.log10(chance)]
                 sums = [np.add.reduceat(c.astype(float), starts) for c in columns]
                 results.append(np.stack([lengths, *sums], axis=1))

@@ -15,8 +15,13 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def fold_case(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """``text`` with A-Z in lower case and every other character as it is.
+
+    Texts all in ASCII take the faster way through ``lower``, which would also
+    change letters beyond ASCII.
+    """
+    in_ascii = F.octet_length(text) == F.length(text)
+    return F.when(in_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def words(text: Column) -> Column:
