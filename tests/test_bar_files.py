@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tickstream.operators.history import split_record
+from tickstream.operators.history import messages, split_record
 from tickstream.sources import history
 from tickstream.sources.history import read_lines
 from tickstream.sources.tables import publish_batch
@@ -69,6 +69,17 @@ def test_a_stray_quote_leaves_the_lines_apart(spark, tmp_path, monkeypatch):
     assert [(r.line_no, r.line) for r in rows] == list(enumerate(lines, 1))
 
 
+def test_messages_of_few_files_never_broadcast_the_lines(spark, tmp_path, capsys):
+    for name in "ab":
+        rows = [f"2024-01-01 00:{i % 60:02d}:00,{i}.5,{i}" for i in range(500)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(["timestamp,price,volume", *rows]) + "\n")
+    sent = messages(read_lines(spark, str(tmp_path)), few_files=True)
+    assert sent.count() == 1000
+    sent.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
+
+
 def test_a_stopped_replay_goes_on_after_the_last_finished_batch(spark, tmp_path):
     bars = tmp_path / "bars"
     bars.mkdir()

@@ -172,11 +172,13 @@ def _position(header: Column, name: Column) -> Column:
     return F.size(header) - F.array_position(F.reverse(header), name) + 1
 
 
-def typed_candidates(lines: DataFrame, **preferred) -> DataFrame:
+def typed_candidates(lines: DataFrame, few_files: bool = False, **preferred) -> DataFrame:
     """Records of files whose mapping misses no field, with raw field texts
-    (``time_text``, ``price_text``, ``volume_text``) and converted numbers."""
+    (``time_text``, ``price_text``, ``volume_text``) and converted numbers.
+    With ``few_files``, the files' headers are broadcast whatever sizes are
+    estimated; else Spark may choose to broadcast the lines."""
     mapping = column_mapping(file_headers(lines), **preferred).where(F.size("missing") == 0)
-    joined = _attach(lines, mapping)
+    joined = _attach(lines, F.broadcast(mapping) if few_files else mapping)
     h, v = F.col("header"), F.col("values")
 
     def field(col_name):
@@ -194,11 +196,11 @@ def typed_candidates(lines: DataFrame, **preferred) -> DataFrame:
     )
 
 
-def typed_rows(lines: DataFrame, **preferred) -> DataFrame:
+def typed_rows(lines: DataFrame, few_files: bool = False, **preferred) -> DataFrame:
     """Typed ticks of history records: raw time text, price and volume as
     double. Records whose price or volume is absent or not a number are
-    skipped."""
-    c = typed_candidates(lines, **preferred)
+    skipped. For ``few_files``, see :func:`typed_candidates`."""
+    c = typed_candidates(lines, few_files, **preferred)
     return c.where(F.col("price").isNotNull() & F.col("volume").isNotNull()).select(
         "file_id", "line_no", F.col("time_text").alias("timestamp"), "price", "volume"
     )
@@ -214,13 +216,14 @@ def rejected_rows(lines: DataFrame, **preferred) -> DataFrame:
     )
 
 
-def messages(lines: DataFrame) -> DataFrame:
+def messages(lines: DataFrame, few_files: bool = False) -> DataFrame:
     """History ticks as JSON topic messages, each file's in line order.
 
     A task sends its rows one after the other, but tasks run side by side. So
     all lines of a file are in one task; it sorts them on disk if need be.
+    For ``few_files``, see :func:`typed_candidates`.
     """
-    typed = typed_rows(lines)
+    typed = typed_rows(lines, few_files)
     return encode_ticks(typed, keep=["file_id", "line_no"]).repartition("file_id").sortWithinPartitions(
         "file_id", "line_no"
     )

@@ -221,7 +221,7 @@ def start_replay(
     """
 
     def send_batch(lines: DataFrame, batch_id: int) -> None:
-        send(messages(numbered_records(lines)), batch_id)
+        send(messages(numbered_records(lines), few_files=True), batch_id)
 
     return (
         stream_files(spark, files, files_per_batch)
