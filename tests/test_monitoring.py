@@ -262,3 +262,25 @@ def test_batch_records_sum_to_last_end_offsets(spark, sf001):
     last_ends = progress.groupBy("partition").agg(F.max("end_offset").alias("e")).agg(F.sum("e")).collect()[0][0]
     assert report.agg(F.sum("input_records")).collect()[0][0] == last_ends
     assert report.count() == progress.select("batch_id").distinct().count()
+
+
+@pytest.mark.parametrize("find", [ops.late_arrivals])
+def test_late_records_are_found_with_one_pass_over_the_records(spark, find):
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def price(i):
+        passed.add(1)
+        return float(i + 1)
+
+    # Every fourth record is a day old on arrival.
+    hours = F.expr("make_interval(0, 0, 0, 0, cast(id as int))")
+    arrived = F.timestamp_seconds(F.lit(1_700_000_000)) + hours
+    late = F.when(F.col("id") % 4 == 3, F.expr("interval 24 hours")).otherwise(F.expr("interval 0 hours"))
+    records = spark.range(0, 40, 1, 4).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), (arrived - late).alias("event_time"),
+        arrived.alias("arrived"), price.asNondeterministic()("id").alias("price"), F.lit(1.0).alias("volume"),
+    ).where("price > 0")
+    found = {r.offset for r in find(records).collect()}
+    assert found and all(offset % 4 == 3 for offset in found)
+    assert passed.value == 40

@@ -242,6 +242,13 @@ def commit_lag(topic: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
+def _computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the checkpoint folder, for a job that reads them more than once."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stream_late_drops(records: DataFrame, interval: str = "3 hours", lateness: str = "10 minutes") -> DataFrame:
     """Valid records that the streaming silver job drops as late.
 
@@ -301,27 +308,22 @@ def late_arrivals(valid: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     strictly earlier arrival: a prefix maximum over arrival order, computed
     as a distributed scan. Records are range-partitioned by arrival (equal
     arrivals share a partition, partition ids ascend with arrival) and
-    written once, narrow and compressed, to the checkpoint folder, which
-    cuts the lineage and fixes the partitioning for the two reads below.
+    written, narrow and compressed, to the checkpoint folder, which cuts the
+    lineage and fixes the partitioning for the two reads below.
     Within each range partition a window with the frame ``RANGE BETWEEN
     UNBOUNDED PRECEDING AND 1 PRECEDING`` on arrival microseconds gives the
     largest event time strictly earlier; the largest event time of all
     earlier partitions comes from a table of one row per partition.
     """
-    spark = valid.sparkSession
-    path = scratch_path(spark, "arrival-order")
-    (
-        valid.select(
-            "partition",
-            "offset",
-            F.unix_micros("event_time").alias("e_us"),
-            F.unix_micros("arrived").alias("a_us"),
-        )
-        .repartitionByRange("a_us")
-        .withColumn("pid", F.spark_partition_id())
-        .write.parquet(path)
+    times = valid.select(
+        "partition",
+        "offset",
+        F.unix_micros("event_time").alias("e_us"),
+        F.unix_micros("arrived").alias("a_us"),
     )
-    ordered = spark.read.parquet(path)
+    # Range partitioning reads its input twice, first for a sample of the arrivals.
+    ranges = _computed_once(times, "arrivals").repartitionByRange("a_us")
+    ordered = _computed_once(ranges.withColumn("pid", F.spark_partition_id()), "arrival-order")
     # One row per range partition.
     carry = (
         ordered.groupBy("pid")
