@@ -264,7 +264,7 @@ def test_batch_records_sum_to_last_end_offsets(spark, sf001):
     assert report.count() == progress.select("batch_id").distinct().count()
 
 
-@pytest.mark.parametrize("find", [ops.late_arrivals])
+@pytest.mark.parametrize("find", [ops.late_arrivals, ops.stream_late_drops])
 def test_late_records_are_found_with_one_pass_over_the_records(spark, find):
     passed = spark.sparkContext.accumulator(0)
 

@@ -257,8 +257,11 @@ def stream_late_drops(records: DataFrame, interval: str = "3 hours", lateness: s
     from the valid ticks up to the one before the last: their newest event
     time, in whole milliseconds, less ``lateness``, and never before 1970.
     """
-    rows = records.select(
-        *RECORD_KEY, "event_time", is_valid().alias("valid"), F.window("arrived", interval)["start"].alias("batch_start")
+    rows = _computed_once(
+        records.select(
+            *RECORD_KEY, "event_time", is_valid().alias("valid"), F.window("arrived", interval)["start"].alias("batch_start")
+        ),
+        "arrival-batches",
     )
     newest = rows.groupBy("batch_start").agg(F.max(F.when(F.col("valid"), F.col("event_time"))).alias("newest"))
     # One row per interval: the calendar bounds it, not the feed.
