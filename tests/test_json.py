@@ -119,3 +119,20 @@ def test_payloads_are_searched_once_for_each_raw_value(spark):
     # One search each for the spelling of time, price and volume; a repeated one would run again for every row.
     assert decoded._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 3
     assert decoded.first().timestamp == "1.50"
+
+
+@pytest.mark.parametrize(
+    "payload, wanted",
+    [
+        ('{"timestamp":1E400,"price":1,"volume":2}', ("1E400", 1.0, 2.0)),
+        ('{"volume" : 2 , "note":"price", "ok":true, "price":1e1,"timestamp":"null"}', ("null", 10.0, 2.0)),
+        ('{"price":1,"price":null,"volume":7}', (None, None, 7.0)),
+        ('{"timestamp":"","price":01,"volume":7}', (None, None, None)),
+        ('{"timestamp":"","price":1,}', (None, None, None)),
+        ("\x01a\x011\x012", (None, None, None)),
+    ],
+)
+def test_flat_objects_keep_their_spelling_and_the_rules(spark, payload, wanted):
+    # Payloads made up for the test.
+    got = decode_ticks(spark.createDataFrame([(bytearray(payload.encode()),)], "value binary")).first()
+    assert (got.timestamp, got.price, got.volume) == wanted
