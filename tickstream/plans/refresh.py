@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tickstream.functions.time import utc_date
 from tickstream.operators.aggregate import summarize
-from tickstream.operators.ticks import bronze, silver
+from tickstream.operators.ticks import bronze, silver, valid_ticks
 from tickstream.schema import BRONZE, GOLD, SILVER, TICK_KEY, WINDOW
 from tickstream.session import scratch_path
 from tickstream.sources.catalog import topic_archive
@@ -72,10 +72,12 @@ def refresh_day(topic: DataFrame, layout: Layout, day: date, clock: datetime | N
         arrived = topic.where((F.col("timestamp") >= start) & (F.col("timestamp") < start + timedelta(days=1)))
         publish_batch(bronze(arrived, clock), layout.table("bronze"), batch, layout.fmt)
 
-        ticks = silver(_read(spark, layout, "bronze", DAILY_BRONZE).where(F.col("batch_id") == batch).drop("batch_id"))
-        ticks = ticks.withColumn("event_date", utc_date("event_time"))
+        taken = _read(spark, layout, "bronze", DAILY_BRONZE).where(F.col("batch_id") == batch).drop("batch_id")
+        taken = taken.withColumn("event_date", utc_date("event_time"))
         earlier = _read(spark, layout, "silver", DAILY_SILVER).where(F.col("batch_id") < batch)
-        unseen = ticks.join(_on_dates_of(earlier, ticks).select(TICK_KEY), TICK_KEY, "left_anti")
+        # Repeated ticks share a date, so the dates need no de-duplication.
+        held = _on_dates_of(earlier, valid_ticks(taken)).select(TICK_KEY)
+        unseen = silver(taken).join(held, TICK_KEY, "left_anti")
         publish_batch(unseen.select(DAILY_SILVER.fieldNames()[:-1]), layout.table("silver"), batch, layout.fmt, ("event_date",))
 
         stored = _read(spark, layout, "silver", DAILY_SILVER)
