@@ -32,12 +32,32 @@ from tickstream.llm.text import free_memory, limit_batches
 # alphabets spell the line feed with another character.
 WORD_END = "\n"
 
-# Encodings of chunks, and of pieces, kept per Python worker before the store is emptied.
+# Encodings of chunks, and of pieces, kept per Python worker.
 CACHED_CHUNKS = 150_000
 # Pairs of tokens kept with whether they can stand side by side.
 CACHED_PAIRS = 300_000
 
 
+class _Recent(dict):
+    """A bounded store of encodings that keeps those in use.
+
+    Entries come in two halves. When the newer one is full, the older one goes;
+    what is found there before moves to the newer one.
+    """
+
+    def __init__(self, size: int) -> None:
+        self.half, self.older = size // 2, {}
+
+    def __missing__(self, key: str) -> list[int]:
+        found = self[key] = self.older[key]
+        return found
+
+    def make_room(self) -> None:
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+
+
 class PrefixEncoder:
     """Encoder and decoder for one tokenizer file with a byte-level BPE model."""
 
@@ -67,8 +87,7 @@ class PrefixEncoder:
             if token not in self.halves or self._first_merge(*self.halves[token]) == self.halves[token]:
                 self.automaton.add_word(self._spelled(token), (len(self._spelled(token)), self.ids[token]))
         self.automaton.make_automaton()
-        self.chunks: dict[str, list[int]] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.chunks, self.pieces = _Recent(CACHED_CHUNKS), _Recent(CACHED_CHUNKS)
 
     def _spelled(self, token: str) -> str:
         if self.suffix and token.endswith(self.suffix):
@@ -143,14 +162,13 @@ class PrefixEncoder:
         return ids[::-1]
 
     def _encode_known(self, piece: str) -> list[int]:
-        known = self.pieces.get(piece)
-        if known is None:
-            known = self.encode_piece(piece)
-            if len(piece) < 100:
-                if len(self.pieces) >= CACHED_CHUNKS:
-                    self.pieces.clear()
-                self.pieces[piece] = known
-        return known
+        if piece in self.pieces or piece in self.pieces.older:
+            return self.pieces[piece]
+        found = self.encode_piece(piece)
+        if len(piece) < 100:
+            self.pieces.make_room()
+            self.pieces[piece] = found
+        return found
 
     def _encode_plain(self, text: str) -> list[int]:
         """Token ids of a text without added tokens."""
@@ -195,16 +213,15 @@ class PrefixEncoder:
             encode = lambda new: [self._encode_chunk(chunk) for chunk in new]
         else:
             encode = self._encode_all
-        chunks = re.split("[ \n\t\r]+", text)
-        if len(self.chunks) >= CACHED_CHUNKS:
-            self.chunks.clear()
+        chunks = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         known = self.chunks
-        new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in known]
+        known.make_room()
+        known[""] = []
+        older = known.older
+        new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in known and chunk not in older]
         if new:
             known.update(zip(new, encode(new)))
-        ids: list[int] = []
-        for chunk in chunks:
-            ids += known[chunk]
+        ids = list(itertools.chain.from_iterable(map(known.__getitem__, chunks)))
         for chunk in new:
             if len(chunk) >= 100:
                 del known[chunk]
